@@ -32,6 +32,7 @@ from hirelens.operators.distribution import distribution
 from hirelens.operators.labels import label_column, labelled_counts, rules_from_table
 from hirelens.operators.ranking import count_by, ordered_top, rank_by_value, top_counts
 from hirelens.operators.tags import flag_columns, item_frequency
+from hirelens.plans import duckdb_sql as q
 
 # The scraping period covered by the exports, inclusive.
 PERIOD_START = "2022-11-04"
@@ -339,3 +340,170 @@ def busiest_days(jobs: DataFrame, n: int = 5) -> DataFrame:
     daily = count_by(jobs.select(listing_day("date").alias("single_day")), ["single_day"], "daily_job_count")
     ranked = rank_by_value(daily, "daily_job_count", "_rank", dense=True)
     return ranked.where(F.col("_rank") <= n).select("single_day", "daily_job_count")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# The same questions written independently in DuckDB's dialect; the tests
+# compare each report with its SQL on the sample tables.
+
+
+RECORD_COUNT_SQL = f"WITH {q.CLEANED} SELECT count(*) AS record_count FROM cleaned"
+
+UNIQUE_DESCRIPTIONS_SQL = (
+    f"WITH {q.CLEANED} SELECT count(DISTINCT description) AS total_unique_records FROM cleaned"
+)
+
+DAYS_WITHOUT_POSTINGS_SQL = f"""WITH {q.CLEANED},
+days AS (SELECT CAST(d AS DATE) AS post_date
+         FROM range(DATE '{PERIOD_START}', DATE '{PERIOD_END}' + INTERVAL 1 DAY, INTERVAL 1 DAY) t(d)),
+seen AS (SELECT DISTINCT {q.day()} AS post_date FROM cleaned WHERE date IS NOT NULL)
+SELECT post_date FROM days WHERE post_date NOT IN (SELECT post_date FROM seen)"""
+
+REPEATED_POSTINGS_SQL = f"""WITH {q.CLEANED}
+SELECT company_name, count(*) AS same_post_count FROM cleaned
+GROUP BY company_name, description HAVING count(*) >= 2
+ORDER BY same_post_count DESC, company_name ASC NULLS LAST, description ASC NULLS LAST LIMIT 20"""
+
+SALARY_COVERAGE_SQL = f"""WITH {q.CLEANED},
+t AS (SELECT count(*) AS a, count(*) FILTER (WHERE salary_standardized IS NULL) AS b FROM cleaned)
+SELECT a AS total_record_count, b AS no_salary_count, a - b AS record_diff,
+       {q.pct('b', 'a')} AS no_salary_percentage FROM t"""
+
+_HOURLY_ROWS = """SELECT {label} AS k, {units} AS u, salary_hourly AS m
+FROM cleaned c LEFT JOIN schedule_groups g ON c.schedule_type = g.schedule_type
+WHERE {test}"""
+
+HOURLY_PAY_STATS_SQL = q.pay_stats(
+    _HOURLY_ROWS.format(
+        label="coalesce(g.schedule_group, c.schedule_type, 'Uknown')",
+        units="CAST(salary_hourly AS BIGINT)",
+        test="regexp_full_match(salary_hourly, '[0-9]+')",
+    ),
+    "stats.k", "hourly", 0, text_max=True,
+)
+
+HOURLY_PAY_STATS_CORRECTED_SQL = q.pay_stats(
+    _HOURLY_ROWS.format(
+        label="coalesce(g.schedule_group, c.schedule_type, 'Unknown')",
+        units=f"CAST(CAST(salary_hourly AS DECIMAL(38,{PAY_SCALE})) * {10**PAY_SCALE} AS BIGINT)",
+        test=r"regexp_full_match(salary_hourly, '[0-9]+(\.[0-9]+)?')",
+    ),
+    "stats.k", "hourly", PAY_SCALE,
+)
+
+YEARLY_PAY_STATS_SQL = q.pay_stats(
+    """SELECT schedule_type AS k, CAST(salary_yearly AS BIGINT) AS u, NULL AS m FROM cleaned
+WHERE regexp_full_match(salary_yearly, '[0-9]+')""",
+    "coalesce(stats.k, 'Unknown')", "yearly", 0,
+)
+
+YEARLY_PAY_STATS_CORRECTED_SQL = q.pay_stats(
+    f"""SELECT coalesce(schedule_type, 'Unknown') AS k,
+  CAST(CAST(salary_yearly AS DECIMAL(38,{PAY_SCALE})) * {10**PAY_SCALE} AS BIGINT) AS u, NULL AS m FROM cleaned
+WHERE regexp_full_match(salary_yearly, '[0-9]+(\\.[0-9]+)?')""",
+    "stats.k", "yearly", PAY_SCALE,
+)
+
+
+def _top_skills_sql(items: str) -> str:
+    return f"""WITH {q.CLEANED},
+total AS (SELECT count(*) AS n FROM cleaned),
+skills AS (SELECT unnest({items}) AS technical_skills FROM cleaned WHERE idx IS NOT NULL),
+counted AS (SELECT technical_skills, count(*) AS frequency FROM skills GROUP BY technical_skills)
+SELECT technical_skills, frequency, {q.pct('frequency', '(SELECT n FROM total)')} AS freq_perc
+FROM counted ORDER BY frequency DESC, technical_skills ASC LIMIT 5"""
+
+
+TOP_SKILLS_SQL = _top_skills_sql(q.pieces("description_tokens"))
+TOP_SKILLS_CORRECTED_SQL = _top_skills_sql(q.quoted("description_tokens"))
+
+TOP_COMPANIES_SQL = f"""WITH {q.CLEANED},
+top AS (SELECT company_name, count(*) AS number_of_posts FROM cleaned GROUP BY company_name
+        ORDER BY number_of_posts DESC, company_name ASC NULLS LAST LIMIT 20)
+SELECT {q.title_case('company_name')} AS company_name, number_of_posts FROM top"""
+
+TOP_COMPANIES_CORRECTED_SQL = f"""WITH {q.CLEANED}
+SELECT {q.title_case('company_name')} AS company_name, count(*) AS number_of_posts FROM cleaned
+GROUP BY 1 ORDER BY number_of_posts DESC, company_name ASC NULLS LAST LIMIT 20"""
+
+
+def _top_titles_sql(corrected: bool) -> str:
+    probe = "lower(c.title)" if corrected else "c.title"
+    if corrected:
+        contains = (
+            rf"regexp_matches(' ' || {probe} || ' ', '[^\p{{L}}\p{{Nd}}]' || "
+            rf"regexp_escape(r.pattern) || '[^\p{{L}}\p{{Nd}}]')"
+        )
+    else:
+        contains = f"contains({probe}, r.pattern)"
+    return f"""WITH {q.CLEANED},
+titles AS (SELECT title, count(*) AS n FROM cleaned GROUP BY title),
+hits AS (SELECT c.title, min(r.rule_order) AS first_order FROM titles c JOIN title_rules r
+         ON (r.match_kind = 'contains' AND {contains}) OR (r.match_kind = 'equals' AND {probe} = r.pattern)
+         GROUP BY c.title),
+labels AS (SELECT rule_order, min(label) AS label FROM title_rules GROUP BY rule_order),
+labelled AS (SELECT coalesce(l.label, {q.title_case('t.title')}) AS job_titles, t.n
+             FROM titles t LEFT JOIN hits h ON t.title = h.title LEFT JOIN labels l ON h.first_order = l.rule_order)
+SELECT job_titles, sum(n)::BIGINT AS title_count FROM labelled GROUP BY job_titles
+ORDER BY title_count DESC, job_titles ASC NULLS LAST LIMIT 10"""
+
+
+TOP_TITLES_SQL = _top_titles_sql(False)
+TOP_TITLES_CORRECTED_SQL = _top_titles_sql(True)
+
+TOP_PLATFORMS_SQL = f"""WITH {q.CLEANED},
+top AS (SELECT via, count(via) AS web_count FROM cleaned GROUP BY via
+        ORDER BY web_count DESC, via ASC NULLS LAST LIMIT 10)
+SELECT ltrim(via, 'via ') AS platform, web_count FROM top"""
+
+TOP_PLATFORMS_CORRECTED_SQL = f"""WITH {q.CLEANED}
+SELECT {q.via_prefix_removed()} AS platform, count(via) AS web_count FROM cleaned
+GROUP BY 1 ORDER BY web_count DESC, platform ASC NULLS LAST LIMIT 10"""
+
+TOP_LOCATIONS_SQL = f"""WITH {q.CLEANED}
+SELECT trim(job_location, ' ') AS job_location, count(job_location) AS job_opportunities FROM cleaned
+GROUP BY 1 ORDER BY job_opportunities DESC, job_location ASC NULLS LAST LIMIT 10"""
+
+BENEFIT_FREQUENCY_SQL = f"""WITH {q.CLEANED},
+t AS (SELECT unnest({q.tags('extensions')}) AS benefits FROM cleaned)
+SELECT benefits, count(*) AS benefits_count FROM t
+WHERE benefits IN ('Health insurance', 'Dental insurance', 'Paid time off')
+GROUP BY benefits ORDER BY benefits_count DESC, benefits LIMIT 10"""
+
+_POSTING_BENEFITS_CTE = f"""pb AS (
+  SELECT data_job_id, {q.title_case('company_name')} AS company_name,
+         list_sort(list_filter({q.tags('extensions')}, lambda t: NOT regexp_matches(t, '[0-9]'))) AS benefits
+  FROM cleaned)"""
+
+POSTING_BENEFITS_SQL = f"""WITH {q.CLEANED}, {_POSTING_BENEFITS_CTE}
+SELECT data_job_id, company_name, benefits FROM pb WHERE len(benefits) > 0"""
+
+COMPANY_BENEFITS_PREVIEW_SQL = f"""WITH {q.CLEANED}, {_POSTING_BENEFITS_CTE}
+SELECT company_name, benefits FROM pb WHERE len(benefits) > 0
+ORDER BY data_job_id ASC NULLS LAST LIMIT 10"""
+
+BENEFIT_FLAGS_SQL = f"""WITH {q.CLEANED}, {_POSTING_BENEFITS_CTE},
+first AS (SELECT * FROM pb WHERE len(benefits) > 0 ORDER BY data_job_id ASC NULLS LAST LIMIT 10)
+SELECT company_name,
+  CASE WHEN list_contains(benefits, 'Health insurance') THEN 'Yes' ELSE 'No' END AS health_insurance,
+  CASE WHEN list_contains(benefits, 'Dental insurance') THEN 'Yes' ELSE 'No' END AS dental_insurance,
+  CASE WHEN list_contains(benefits, 'Paid time off') THEN 'Yes' ELSE 'No' END AS paid_time_off
+FROM first"""
+
+
+def _monthly_sql(year: int) -> str:
+    return f"""WITH {q.CLEANED},
+m AS (SELECT date_trunc('month', {q.day()}) AS month, count(*) AS job_count FROM cleaned
+      WHERE date IS NOT NULL AND year({q.day()}) = {year} GROUP BY 1),
+w AS (SELECT month, job_count, lag(job_count) OVER (ORDER BY month) AS prev FROM m)
+SELECT strftime(month, '%B') AS job_month, job_count, {q.pct('job_count - prev', 'prev')} AS month_over_month
+FROM w ORDER BY month"""
+
+
+MONTHLY_POSTINGS_2023_SQL = _monthly_sql(2023)
+MONTHLY_POSTINGS_2024_SQL = _monthly_sql(2024)
+
+BUSIEST_DAYS_SQL = f"""WITH {q.CLEANED},
+d AS (SELECT {q.day()} AS single_day, count(*) AS daily_job_count FROM cleaned GROUP BY 1),
+r AS (SELECT *, dense_rank() OVER (ORDER BY daily_job_count DESC) AS rk FROM d)
+SELECT single_day, daily_job_count FROM r WHERE rk <= 5"""
