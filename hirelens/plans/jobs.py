@@ -15,8 +15,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hirelens.operators.cleaning import drop_malformed as _clean
-from hirelens.plans import reports
-from hirelens.sources.tables import read_postings, read_schedule_groups, read_title_rules
+from hirelens.operators.cleaning import key_violations as _key_violations
+from hirelens.plans import employers, ingest, pay, quality, reports, trends, updates
+from hirelens.sources.store import store_path, write_table
+from hirelens.sources.tables import (
+    read_postings,
+    read_schedule_groups,
+    read_title_rules,
+    read_updates,
+)
 
 
 def cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -131,3 +138,161 @@ def busiest_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.top_locations(cleaned(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- load, check, clean, store
+
+
+def load_postings(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """Store the export unchanged as ``postings_export``."""
+    return ingest.store_postings(read_postings(spark, tables_dir), store_path(spark, "postings_export", store_root))
+
+
+def key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _key_violations(read_postings(spark, tables_dir), "data_job_id")
+
+
+def drop_malformed(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """Store the cleaned postings as ``postings_cleaned``."""
+    return ingest.store_cleaned(read_postings(spark, tables_dir), store_path(spark, "postings_cleaned", store_root))
+
+
+def malformed_postings(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """Store the rows cleaning removes as ``postings_malformed``."""
+    return ingest.store_malformed(
+        read_postings(spark, tables_dir), store_path(spark, "postings_malformed", store_root)
+    )
+
+
+def dedupe_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.dedupe_postings(read_postings(spark, tables_dir))
+
+
+def ingest_postings(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """The whole load into ``postings``; returns the stored rows, or no rows
+    when the key is broken (the violations go to
+    ``postings_key_violations`` and the stored table is left alone)."""
+    outcome = ingest.ingest_postings(
+        read_postings(spark, tables_dir),
+        store_path(spark, "postings", store_root),
+        store_path(spark, "postings_key_violations", store_root),
+    )
+    return outcome.table
+
+
+def write_postings_by_month(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """Store the cleaned postings partitioned by month as ``postings_by_month``."""
+    return ingest.store_by_month(read_postings(spark, tables_dir), store_path(spark, "postings_by_month", store_root))
+
+
+# ---------------------------------------------------------------- trends
+
+
+def monthly_postings_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.monthly_postings_all(cleaned(spark, tables_dir))
+
+
+def daily_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.daily_postings(cleaned(spark, tables_dir))
+
+
+def weekday_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.weekday_postings(cleaned(spark, tables_dir))
+
+
+def platform_monthly_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.platform_monthly_postings(cleaned(spark, tables_dir))
+
+
+def remote_share_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.remote_share_by_month(cleaned(spark, tables_dir))
+
+
+def skills_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.skills_by_month(cleaned(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- quality
+
+
+def column_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.column_null_profile(read_postings(spark, tables_dir))
+
+
+def duplicate_advert_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.duplicate_advert_groups(cleaned(spark, tables_dir))
+
+
+def extension_tag_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.extension_tag_frequency(cleaned(spark, tables_dir))
+
+
+def company_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.company_name_variants(read_postings(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- pay
+
+
+def salary_rate_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pay.salary_rate_mix(cleaned(spark, tables_dir))
+
+
+def pay_coverage_by_platform(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pay.pay_coverage_by_platform(cleaned(spark, tables_dir))
+
+
+def skill_pay_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pay.skill_pay_stats(cleaned(spark, tables_dir))
+
+
+def title_class_pay_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pay.title_class_pay_stats(cleaned(spark, tables_dir), read_title_rules(spark, tables_dir))
+
+
+def location_pay_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pay.location_pay_stats(cleaned(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- employers and skills
+
+
+def company_posting_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return employers.company_posting_share(cleaned(spark, tables_dir))
+
+
+def benefits_by_company(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return employers.benefits_by_company(cleaned(spark, tables_dir))
+
+
+def company_top_skills(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return employers.company_top_skills(cleaned(spark, tables_dir))
+
+
+def skill_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return employers.skill_cooccurrence(cleaned(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- update feed
+
+
+def merge_posting_updates(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """Store the merged state as ``postings_current``."""
+    merged = updates.merge_posting_updates(read_postings(spark, tables_dir), read_updates(spark, tables_dir))
+    return write_table(merged, store_path(spark, "postings_current", store_root))
+
+
+def update_field_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return updates.update_field_changes(read_postings(spark, tables_dir), read_updates(spark, tables_dir))
+
+
+def update_latency_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return updates.update_latency_stats(read_updates(spark, tables_dir))
+
+
+def late_update_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return updates.late_update_rows(read_updates(spark, tables_dir))
+
+
+def new_listings_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return updates.new_listings_per_day(read_postings(spark, tables_dir), read_updates(spark, tables_dir))
