@@ -12,6 +12,8 @@ warehouse folder) and return the stored table read back.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hirelens.operators.cleaning import drop_malformed as _clean
@@ -19,11 +21,14 @@ from hirelens.operators.cleaning import key_violations as _key_violations
 from hirelens.plans import employers, ingest, pay, quality, reports, trends, updates
 from hirelens.sources.store import store_path, write_table
 from hirelens.sources.tables import (
+    UPDATES,
     read_postings,
     read_schedule_groups,
     read_title_rules,
     read_updates,
+    table_path,
 )
+from hirelens.streaming import updates as streams
 
 
 def cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -296,3 +301,36 @@ def late_update_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def new_listings_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return updates.new_listings_per_day(read_postings(spark, tables_dir), read_updates(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- streams
+
+
+def _feed_table(spark: SparkSession, name: str, feed: str, store_root: str | None) -> str:
+    """A stream's output folder, one per feed, so progress recorded for one
+    feed is never applied to another."""
+    digest = hashlib.sha1(feed.encode("utf-8")).hexdigest()[:12]
+    return store_path(spark, f"{name}_{digest}", store_root)
+
+
+def _feed(tables_dir: str) -> tuple[str, str]:
+    return tables_dir.rstrip("/"), f"{UPDATES}.parquet"
+
+
+def stream_posting_updates(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """Stream the update feed into the live postings table ``postings_live_*``."""
+    feed_dir, glob = _feed(tables_dir)
+    table = _feed_table(spark, "postings_live", table_path(tables_dir, UPDATES), store_root)
+    return streams.stream_posting_updates(spark, read_postings(spark, tables_dir), feed_dir, table, glob)
+
+
+def streaming_daily_listings(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    feed_dir, glob = _feed(tables_dir)
+    table = _feed_table(spark, "daily_listings", table_path(tables_dir, UPDATES), store_root)
+    return streams.stream_daily_listings(spark, feed_dir, table, glob)
+
+
+def streaming_platform_counts(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    feed_dir, glob = _feed(tables_dir)
+    table = _feed_table(spark, "platform_listings", table_path(tables_dir, UPDATES), store_root)
+    return streams.stream_platform_counts(spark, feed_dir, table, glob)
