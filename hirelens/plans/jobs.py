@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hirelens.operators.cleaning import drop_malformed as _clean
 from hirelens.operators.cleaning import key_violations as _key_violations
-from hirelens.plans import employers, ingest, pay, quality, reports, trends, updates
+from hirelens.plans import employers, ingest, models, pay, quality, reports, similarity, sketches, suite, trends, updates
 from hirelens.sources.store import store_path, write_table
 from hirelens.sources.tables import (
     UPDATES,
@@ -334,3 +334,44 @@ def streaming_platform_counts(spark: SparkSession, tables_dir: str, store_root:
     feed_dir, glob = _feed(tables_dir)
     table = _feed_table(spark, "platform_listings", table_path(tables_dir, UPDATES), store_root)
     return streams.stream_platform_counts(spark, feed_dir, table, glob)
+
+
+# ---------------------------------------------------------------- reposts, estimates, models, suite
+
+
+def repost_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return similarity.repost_clusters(cleaned(spark, tables_dir))
+
+
+def near_duplicate_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return similarity.near_duplicate_postings(cleaned(spark, tables_dir))
+
+
+def approx_unique_descriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.approx_unique_descriptions(cleaned(spark, tables_dir))
+
+
+def approx_pay_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.approx_pay_quantiles(cleaned(spark, tables_dir))
+
+
+def approx_top_skills(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.approx_top_skills(cleaned(spark, tables_dir))
+
+
+def salary_estimates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.salary_estimates(cleaned(spark, tables_dir))
+
+
+def posting_volume_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.posting_volume_forecast(cleaned(spark, tables_dir))
+
+
+def posting_report_suite(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """Store the cleaned postings and all nineteen reports below ``report_suite``."""
+    return suite.run_report_suite(
+        read_postings(spark, tables_dir),
+        read_title_rules(spark, tables_dir),
+        read_schedule_groups(spark, tables_dir),
+        store_path(spark, "report_suite", store_root),
+    )
