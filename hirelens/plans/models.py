@@ -21,7 +21,10 @@ from hirelens.functions.text import (
 
 KEY = "data_job_id"
 CATEGORIES = ("title", "schedule_type", "location", "platform", "employer", "remote")
-HASHED_FEATURES = 1 << 18
+# Hashed feature space; kept under the 4,096 features the one-pass
+# normal-equation solver accepts.
+HASHED_FEATURES = 1 << 11
+SKILL_FEATURES = 1 << 8
 
 
 def pay_features(jobs: DataFrame) -> DataFrame:
@@ -46,14 +49,16 @@ def pay_model(reg_param: float = 0.05) -> Pipeline:
 
     Feature hashing needs no vocabulary, so nothing the size of the data
     is gathered on the driver, whatever the number of titles or employers.
+    The normal-equation solver fits in one distributed pass (a summed
+    Gram matrix of at most 4,096 features) instead of many gradient passes.
     """
     return Pipeline(
         stages=[
             FeatureHasher(inputCols=list(CATEGORIES), outputCol="_cat", numFeatures=HASHED_FEATURES,
                           categoricalCols=list(CATEGORIES)),
-            HashingTF(inputCol="skills", outputCol="_skills", numFeatures=1 << 10, binary=True),
+            HashingTF(inputCol="skills", outputCol="_skills", numFeatures=SKILL_FEATURES, binary=True),
             VectorAssembler(inputCols=["_cat", "_skills"], outputCol="features"),
-            LinearRegression(featuresCol="features", labelCol="pay", regParam=reg_param, maxIter=100),
+            LinearRegression(featuresCol="features", labelCol="pay", regParam=reg_param, solver="normal"),
         ]
     )
 

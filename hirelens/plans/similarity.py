@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import HashingTF, MinHashLSH
+from pyspark.ml.feature import HashingTF, MinHashLSH, NGram
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,14 +52,19 @@ def repost_clusters(jobs: DataFrame) -> DataFrame:
 SHINGLE_WORDS = 5
 
 
-def shingles(text: Column) -> Column:
-    """The distinct runs of ``SHINGLE_WORDS`` consecutive words of the
-    lower-cased text split at white space; a shorter text is one shingle of
-    all its words."""
-    words = F.filter(F.split(F.lower(text), r"\s+"), lambda w: F.length(w) > 0)
-    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - SHINGLE_WORDS + 1, F.lit(1)))
-    runs = F.transform(starts, lambda i: F.array_join(F.slice(words, i, SHINGLE_WORDS), " "))
-    return F.array_distinct(runs)
+def words(text: Column) -> Column:
+    """The lower-cased text split at white space, empty pieces dropped."""
+    return F.filter(F.split(F.lower(text), r"\s+"), lambda w: F.length(w) > 0)
+
+
+def with_shingles(df: DataFrame, words_col: str, out: str) -> DataFrame:
+    """Adds ``out``: the distinct runs of ``SHINGLE_WORDS`` consecutive
+    words (Spark ML's n-grams, linear in the text length); a text shorter
+    than that is one shingle of all its words."""
+    grams = NGram(n=SHINGLE_WORDS, inputCol=words_col, outputCol="_grams").transform(df)
+    short = F.array(F.array_join(F.col(words_col), " "))
+    chosen = F.when(F.size(words_col) < SHINGLE_WORDS, short).otherwise(F.col("_grams"))
+    return grams.withColumn(out, F.array_distinct(chosen)).drop("_grams")
 
 
 def jaccard(a: Column, b: Column) -> Column:
@@ -89,8 +94,9 @@ def near_duplicate_postings(
         jobs.where(F.col(KEY).isNotNull() & F.col("description").isNotNull())
         .groupBy(F.sha2("description", 256).alias("_text"))
         .agg(F.any_value("description").alias("_desc"))
-        .select("_text", shingles(F.col("_desc")).alias("_sh"))
+        .select("_text", words(F.col("_desc")).alias("_words"))
     )
+    texts = with_shingles(texts, "_words", "_sh").select("_text", "_sh")
     featured = HashingTF(inputCol="_sh", outputCol="_tf", numFeatures=1 << 22, binary=True).transform(texts)
     lsh = MinHashLSH(inputCol="_tf", outputCol="_mh", numHashTables=bands * rows_per_band, seed=seed).fit(featured)
     signed = lsh.transform(featured).select(
