@@ -1,77 +1,87 @@
 """Learned estimates: pay for listings that state none, and daily listing
-volume after the data ends. Both train Spark ML linear models, whose
-fitting is a distributed aggregation of gradients."""
+volume after the data ends.
+
+Pay is estimated from what the paid listings teach: how stated pay maps to
+a yearly figure per pay unit, and typical pay per employment type. (A
+regression on hashed title, employer, location, board and skill features
+did no better than the mean on held-out listings of the sample data, so it
+is not used.) Volume is a Spark ML linear model of trend and weekday.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import FeatureHasher, HashingTF, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirelens.functions.text import (
-    is_plain_decimal,
-    listing_day,
-    quoted_items,
-    strip_spaces,
-    title_case,
-    without_via_prefix,
-)
+from hirelens.functions.text import is_plain_decimal, listing_day
 
 KEY = "data_job_id"
-CATEGORIES = ("title", "schedule_type", "location", "platform", "employer", "remote")
-# Hashed feature space; kept under the 4,096 features the one-pass
-# normal-equation solver accepts.
-HASHED_FEATURES = 1 << 11
-SKILL_FEATURES = 1 << 8
+# A schedule's median is used once this many paid listings back it.
+MIN_GROUP = 20
 
 
-def pay_features(jobs: DataFrame) -> DataFrame:
-    """Per listing: id, pay (NULL when not a plain number) and the
-    categorical features the pay model uses."""
-    return jobs.select(
-        KEY,
-        F.when(is_plain_decimal("salary_standardized"), F.col("salary_standardized").cast("double")).alias("pay"),
-        F.col("salary_standardized").isNull().alias("_unpaid"),
-        F.coalesce(F.lower(strip_spaces("title")), F.lit("")).alias("title"),
-        F.coalesce("schedule_type", F.lit("")).alias("schedule_type"),
-        F.coalesce(strip_spaces("job_location"), F.lit("")).alias("location"),
-        F.coalesce(without_via_prefix("via"), F.lit("")).alias("platform"),
-        F.coalesce(title_case("company_name"), F.lit("")).alias("employer"),
-        F.coalesce(F.col("work_from_home"), F.lit("")).alias("remote"),
-        F.coalesce(F.array_distinct(quoted_items("description_tokens")), F.array()).alias("skills"),
-    )
+def _number(c: str):
+    return F.when(is_plain_decimal(c), F.col(c).cast("double"))
 
 
-def pay_model(reg_param: float = 0.05) -> Pipeline:
-    """Hashed one-hot categories and skills into a ridge regression.
+def fit_pay_estimator(known: DataFrame) -> tuple[DataFrame, DataFrame, Column]:
+    """Learn, from listings with a standardized yearly figure:
 
-    Feature hashing needs no vocabulary, so nothing the size of the data
-    is gathered on the driver, whatever the number of titles or employers.
-    The normal-equation solver fits in one distributed pass (a summed
-    Gram matrix of at most 4,096 features) instead of many gradient passes.
+    * the factor turning stated pay (``salary_avg``) into a yearly figure,
+      per pay unit (``salary_rate``): the median of yearly / stated;
+    * the median yearly pay per employment type, with its support;
+    * the overall median, as a scalar subquery.
+
+    Each is one grouped aggregation; the two tables have one row per pay
+    unit or employment type.
     """
-    return Pipeline(
-        stages=[
-            FeatureHasher(inputCols=list(CATEGORIES), outputCol="_cat", numFeatures=HASHED_FEATURES,
-                          categoricalCols=list(CATEGORIES)),
-            HashingTF(inputCol="skills", outputCol="_skills", numFeatures=SKILL_FEATURES, binary=True),
-            VectorAssembler(inputCols=["_cat", "_skills"], outputCol="features"),
-            LinearRegression(featuresCol="features", labelCol="pay", regParam=reg_param, solver="normal"),
-        ]
+    paid = known.select(
+        "salary_rate", "schedule_type", _number("salary_avg").alias("_avg"), _number("salary_standardized").alias("_pay")
+    ).where(F.col("_pay").isNotNull())
+    factors = (
+        paid.where(F.col("_avg") > 0)
+        .where(F.col("salary_rate").isNotNull())
+        .groupBy("salary_rate")
+        .agg(F.percentile(F.col("_pay") / F.col("_avg"), 0.5).alias("_factor"))
+    )
+    medians = paid.groupBy("schedule_type").agg(
+        F.percentile("_pay", 0.5).alias("_group_median"), F.count(F.lit(1)).alias("_group_n")
+    )
+    overall = paid.agg(F.percentile("_pay", 0.5)).scalar()
+    return factors, medians, overall
+
+
+def apply_pay_estimator(rows: DataFrame, fitted: tuple[DataFrame, DataFrame, Column]) -> DataFrame:
+    """Estimate yearly pay for ``rows``: stated pay times its unit's factor
+    where pay is stated, else the employment type's median when it has
+    enough support, else the overall median."""
+    factors, medians, overall = fitted
+    med = medians.withColumnRenamed("schedule_type", "_st")
+    joined = rows.join(factors, "salary_rate", "left").join(
+        med, rows["schedule_type"].eqNullSafe(med["_st"]), "left"
+    )
+    stated = _number("salary_avg") * F.col("_factor")
+    has_group = F.col("_group_n") >= MIN_GROUP
+    estimate = F.when(stated.isNotNull(), stated).when(has_group, F.col("_group_median")).otherwise(overall)
+    basis = (
+        F.when(stated.isNotNull(), F.lit("stated_pay"))
+        .when(has_group, F.lit("schedule_median"))
+        .otherwise(F.lit("overall_median"))
+    )
+    return joined.select(
+        KEY,
+        F.round(estimate, 2).cast("decimal(12,2)").alias("estimated_pay"),
+        basis.alias("basis"),
     )
 
 
 def salary_estimates(jobs: DataFrame) -> DataFrame:
     """Estimated standardized yearly pay for every listing with none,
     learned from the listings that state a plain figure."""
-    rows = pay_features(jobs)
-    model = pay_model().fit(rows.where(F.col("pay").isNotNull()))
-    scored = model.transform(rows.where(F.col("_unpaid")))
-    return scored.select(
-        KEY, F.round(F.greatest(F.col("prediction"), F.lit(0.0)), 2).cast("decimal(12,2)").alias("estimated_pay")
-    )
+    fitted = fit_pay_estimator(jobs)
+    return apply_pay_estimator(jobs.where(F.col("salary_standardized").isNull()), fitted)
 
 
 # ---------------------------------------------------------------- volume forecast
