@@ -81,8 +81,9 @@ def near_duplicate_postings(
     distinct text gets ``bands * rows_per_band`` MinHash values (Spark ML);
     two texts become candidates when all values of some band agree, which
     for 16 bands of 8 finds a pair of similarity 0.9 with probability
-    0.9999. Candidates are found by an equi-join on (band, band digest) and
-    every candidate is verified with its exact Jaccard similarity, computed
+    0.9999. Candidates are found by an equi-join on (band, band digest),
+    each pair kept at the first band its two texts share, and every
+    candidate is verified with its exact Jaccard similarity, computed
     on 64-bit hashes of the shingles. Verified text pairs are then expanded
     to the listings carrying them.
     """
@@ -105,18 +106,24 @@ def near_duplicate_postings(
         F.transform("_mh", lambda v: vector_to_array(v)[0]).alias("_sig"),
     ).checkpoint()
 
-    band_keys = signed.select(
+    digests = signed.select(
         "_text",
-        F.posexplode(
-            F.transform(
-                F.sequence(F.lit(0), F.lit(bands - 1)),
-                lambda b: F.xxhash64(F.slice("_sig", b * rows_per_band + 1, rows_per_band)),
-            )
-        ).alias("_band", "_bucket"),
+        F.transform(
+            F.sequence(F.lit(0), F.lit(bands - 1)),
+            lambda b: F.xxhash64(F.slice("_sig", b * rows_per_band + 1, rows_per_band)),
+        ).alias("_digests"),
+    )
+    band_keys = digests.select("_text", "_digests", F.posexplode("_digests").alias("_band", "_bucket"))
+    left = band_keys.select(F.col("_text").alias("_a"), F.col("_digests").alias("_da"), "_band", "_bucket")
+    right = band_keys.select(F.col("_text").alias("_b"), F.col("_digests").alias("_db"), "_band", "_bucket")
+    # a pair agreeing on several bands is kept only at the first of them,
+    # so every candidate pair appears once without a de-duplicating shuffle
+    earlier = F.zip_with(F.slice("_da", 1, F.col("_band")), F.slice("_db", 1, F.col("_band")), lambda x, y: x == y)
+    candidates = (
+        left.join(right, ["_band", "_bucket"])
+        .where((F.col("_a") < F.col("_b")) & ~F.exists(earlier, lambda same: same))
+        .select("_a", "_b")
     )
-    left = band_keys.select(F.col("_text").alias("_a"), "_band", "_bucket")
-    right = band_keys.select(F.col("_text").alias("_b"), "_band", "_bucket")
-    candidates = left.join(right, ["_band", "_bucket"]).where(F.col("_a") < F.col("_b")).select("_a", "_b").distinct()
 
     sets = signed.select("_text", "_set")
     scored = (
