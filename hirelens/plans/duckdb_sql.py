@@ -111,3 +111,11 @@ modes AS (SELECT k, arg_max(u, {{'c': c, 'v': -u}}) AS md FROM value_counts GROU
 SELECT {label} AS {prefix}_rate_schedule_type, n AS number_of_jobs,
   {shown}
 FROM stats JOIN modes ON stats.k IS NOT DISTINCT FROM modes.k"""
+
+
+def whole_word_match(text: str, pattern: str) -> str:
+    """``pattern`` found in ``text`` with no letter or digit right before or after."""
+    return (
+        rf"regexp_matches(' ' || {text} || ' ', '[^\p{{L}}\p{{Nd}}]' || regexp_escape({pattern}) || "
+        rf"'[^\p{{L}}\p{{Nd}}]')"
+    )

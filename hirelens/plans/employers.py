@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelens.functions.numbers import percent
-from hirelens.functions.text import quoted_items, title_case
+from hirelens.functions.text import listing_day, quoted_items, title_case
 from hirelens.operators.ranking import rank_by_value
 from hirelens.plans import duckdb_sql as q
 
@@ -89,6 +89,29 @@ def skill_cooccurrence(jobs: DataFrame) -> DataFrame:
     return pairs.groupBy("skill_a", "skill_b").agg(F.count(F.lit(1)).alias("together"))
 
 
+def company_share_trend(jobs: DataFrame) -> DataFrame:
+    """Per employer and month: dated listings and the employer's share of
+    the month, to see which employers grow or fade.
+
+    Spellings that differ only in letter case count together: employers are
+    grouped on the title-cased name (as the case-folded employer ranking
+    does), which is computed once per distinct (name, month) after partial
+    counts. NULL names form one group.
+    """
+    per_name = (
+        jobs.where(F.col("date").isNotNull())
+        .groupBy("company_name", F.trunc(listing_day("date"), "month").alias("month_start"))
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    counts = per_name.groupBy(title_case("company_name").alias("company_name"), "month_start").agg(
+        F.sum("_n").cast("bigint").alias("postings")
+    )
+    month_total = F.sum("postings").over(Window.partitionBy("month_start"))
+    return counts.select(
+        "company_name", "month_start", "postings", percent(F.col("postings"), month_total).alias("share_perc")
+    )
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 COMPANY_POSTING_SHARE_SQL = f"""WITH {q.CLEANED},
@@ -117,3 +140,9 @@ r AS (SELECT row_number() OVER () AS rid, list_distinct({q.quoted('description_t
 s AS (SELECT rid, unnest(skills) AS skill FROM r)
 SELECT a.skill AS skill_a, b.skill AS skill_b, count(*) AS together
 FROM s a JOIN s b ON a.rid = b.rid AND a.skill < b.skill GROUP BY 1, 2"""
+
+COMPANY_SHARE_TREND_SQL = f"""WITH {q.CLEANED},
+c AS (SELECT {q.title_case('company_name')} AS company_name, CAST(date_trunc('month', {q.day()}) AS DATE) AS month_start,
+             count(*) AS postings FROM cleaned WHERE date IS NOT NULL GROUP BY 1, 2),
+m AS (SELECT *, sum(postings) OVER (PARTITION BY month_start) AS total FROM c)
+SELECT company_name, month_start, postings, {q.pct('postings', 'total')} AS share_perc FROM m"""

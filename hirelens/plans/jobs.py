@@ -255,6 +255,10 @@ def title_class_pay_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pay.title_class_pay_stats(cleaned(spark, tables_dir), read_title_rules(spark, tables_dir))
 
 
+def title_class_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.title_class_monthly(cleaned(spark, tables_dir), read_title_rules(spark, tables_dir))
+
+
 def location_pay_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pay.location_pay_stats(cleaned(spark, tables_dir))
 
@@ -266,6 +270,10 @@ def company_posting_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     return employers.company_posting_share(cleaned(spark, tables_dir))
 
 
+def company_share_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return employers.company_share_trend(cleaned(spark, tables_dir))
+
+
 def benefits_by_company(spark: SparkSession, tables_dir: str) -> DataFrame:
     return employers.benefits_by_company(cleaned(spark, tables_dir))
 
@@ -299,6 +307,10 @@ def late_update_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return updates.late_update_rows(read_updates(spark, tables_dir))
 
 
+def update_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return updates.update_conflicts(read_updates(spark, tables_dir))
+
+
 def new_listings_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return updates.new_listings_per_day(read_postings(spark, tables_dir), read_updates(spark, tables_dir))
 

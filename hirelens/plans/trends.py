@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from hirelens.functions.numbers import percent
 from hirelens.functions.text import listing_day, quoted_items, without_via_prefix
 from hirelens.operators.calendar import change_from_previous, filled_daily_counts, month_range
+from hirelens.operators.labels import label_column, rules_from_table
 from hirelens.plans import duckdb_sql as q
 from hirelens.plans.reports import PERIOD_END, PERIOD_START
 
@@ -98,6 +99,29 @@ def skills_by_month(jobs: DataFrame) -> DataFrame:
     return shares.where(F.col("skill").isNotNull())
 
 
+def title_class_monthly(jobs: DataFrame, title_rules: DataFrame) -> DataFrame:
+    """Per title class (case-blind whole-word title rules, unmatched titles
+    in title case) and month: dated listings and their share of the month.
+
+    Listings are counted per distinct (title, month) first, so the rule
+    chain runs once per such pair, not per listing; the month totals come
+    from the same counts.
+    """
+    rules = rules_from_table(title_rules)
+    per_title = (
+        _dated(jobs, F.col("title"))
+        .groupBy("title", F.trunc("_day", "month").alias("month_start"))
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    counts = per_title.groupBy(
+        label_column(rules, "title", case_blind=True).alias("title_class"), "month_start"
+    ).agg(F.sum("_n").cast("bigint").alias("postings"))
+    month_total = F.sum("postings").over(Window.partitionBy("month_start"))
+    return counts.select(
+        "title_class", "month_start", "postings", percent(F.col("postings"), month_total).alias("share_perc")
+    )
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _DATED = f"dated AS (SELECT *, {q.day()} AS d FROM cleaned WHERE date IS NOT NULL)"
@@ -138,3 +162,17 @@ s AS (SELECT CAST(date_trunc('month', d) AS DATE) AS month_start,
 c AS (SELECT month_start, skill, count(*) AS postings FROM s GROUP BY 1, 2)
 SELECT c.month_start, skill, postings, {q.pct('postings', 'total')} AS share_perc
 FROM c JOIN totals USING (month_start)"""
+
+TITLE_CLASS_MONTHLY_SQL = f"""WITH {q.CLEANED}, {_DATED},
+t AS (SELECT title, CAST(date_trunc('month', d) AS DATE) AS month_start, count(*) AS n FROM dated GROUP BY 1, 2),
+titles AS (SELECT DISTINCT title FROM t),
+hits AS (SELECT x.title, min(r.rule_order) AS first_order FROM titles x JOIN title_rules r
+         ON (r.match_kind = 'contains' AND {q.whole_word_match('lower(x.title)', 'r.pattern')})
+            OR (r.match_kind = 'equals' AND lower(x.title) = r.pattern)
+         GROUP BY x.title),
+labels AS (SELECT rule_order, min(label) AS label FROM title_rules GROUP BY rule_order),
+c AS (SELECT coalesce(l.label, {q.title_case('t.title')}) AS title_class, t.month_start, sum(t.n)::BIGINT AS postings
+      FROM t LEFT JOIN hits h ON t.title = h.title LEFT JOIN labels l ON h.first_order = l.rule_order
+      GROUP BY 1, 2),
+m AS (SELECT *, sum(postings) OVER (PARTITION BY month_start) AS total FROM c)
+SELECT title_class, month_start, postings, {q.pct('postings', 'total')} AS share_perc FROM m"""

@@ -95,6 +95,26 @@ def new_listings_per_day(postings: DataFrame, updates: DataFrame) -> DataFrame:
     return first.groupBy(F.to_date("_first").alias("export_day")).agg(F.count(F.lit(1)).alias("new_listings"))
 
 
+def update_conflicts(updates: DataFrame) -> DataFrame:
+    """Re-exports of one listing at the same ``exported_at`` that are not
+    all the same row: ties the merge can only break by scraper token.
+
+    Per (id, export time) with differing rows: how many rows, how many
+    distinct rows, and how many distinct pay and schedule values (NULL
+    counted as a value). Distinct counts run as grouped aggregations with
+    partial counts, so an id re-exported very often is reduced in each
+    task before the shuffle.
+    """
+    row = F.struct(*[F.col(c) for c in POSTING_COLUMNS])
+    groups = updates.groupBy(KEY, "exported_at").agg(
+        F.count(F.lit(1)).alias("versions"),
+        F.count_distinct(row).alias("distinct_rows"),
+        F.count_distinct(F.struct("salary_standardized")).alias("pay_values"),
+        F.count_distinct(F.struct("schedule_type")).alias("schedule_values"),
+    )
+    return groups.where(F.col("distinct_rows") > 1)
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _ALL = ", ".join(POSTING_COLUMNS)
@@ -137,3 +157,9 @@ NEW_LISTINGS_PER_DAY_SQL = """WITH fresh AS (
   WHERE data_job_id NOT IN (SELECT data_job_id FROM job_postings WHERE data_job_id IS NOT NULL)
   GROUP BY data_job_id)
 SELECT CAST(first AS DATE) AS export_day, count(*) AS new_listings FROM fresh GROUP BY 1"""
+
+UPDATE_CONFLICTS_SQL = f"""SELECT data_job_id, exported_at, count(*) AS versions,
+       count(DISTINCT ({_ALL})) AS distinct_rows,
+       count(DISTINCT {{'v': salary_standardized}}) AS pay_values,
+       count(DISTINCT {{'v': schedule_type}}) AS schedule_values
+FROM posting_updates GROUP BY data_job_id, exported_at HAVING count(DISTINCT ({_ALL})) > 1"""

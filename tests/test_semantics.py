@@ -225,3 +225,69 @@ def test_cleaning_is_idempotent(spark):
     df = postings(spark, [{"data_job_id": 1, "idx": "1"}, {"data_job_id": 2, "idx": "x"}, {"data_job_id": 3}])
     once = drop_malformed(df)
     assert sorted(map(tuple, drop_malformed(once).collect()), key=str) == sorted(map(tuple, once.collect()), key=str)
+
+
+def _updates(spark, rows: list[dict]):
+    from hirelens.schema import UPDATES_SCHEMA
+
+    columns = [f.name for f in UPDATES_SCHEMA.fields]
+    return spark.createDataFrame([tuple(r.get(c) for c in columns) for r in rows], UPDATES_SCHEMA)
+
+
+def test_update_conflicts_report_differing_rows_at_one_export_time(spark):
+    from hirelens.plans import updates
+
+    at, later = dt.datetime(2024, 1, 5, 9), dt.datetime(2024, 1, 6, 9)
+    rows = [
+        # same id and time, pay differs and pay NULL on one row: three pay values
+        {"data_job_id": 1, "exported_at": at, "salary_standardized": "50000", "schedule_type": "Full-time"},
+        {"data_job_id": 1, "exported_at": at, "salary_standardized": "60000", "schedule_type": "Full-time"},
+        {"data_job_id": 1, "exported_at": at, "salary_standardized": None, "schedule_type": "Full-time"},
+        # exact repeats are not a conflict
+        {"data_job_id": 2, "exported_at": at, "schedule_type": "Contractor"},
+        {"data_job_id": 2, "exported_at": at, "schedule_type": "Contractor"},
+        # different export times are ordered versions, not a conflict
+        {"data_job_id": 3, "exported_at": at, "schedule_type": "Contractor"},
+        {"data_job_id": 3, "exported_at": later, "schedule_type": "Part-time"},
+        # only the scraper token differs
+        {"data_job_id": 4, "exported_at": later, "job_id": "a"},
+        {"data_job_id": 4, "exported_at": later, "job_id": "b"},
+    ]
+    got = {tuple(r) for r in updates.update_conflicts(_updates(spark, rows)).collect()}
+    assert got == {(1, at, 3, 3, 3, 1), (4, later, 2, 2, 1, 1)}
+
+
+def test_company_share_trend_folds_case_variants_per_month(spark):
+    from hirelens.plans import employers
+
+    rows = [
+        {"data_job_id": 1, "company_name": "ACME", "date": "2023-01-03 10:00:00"},
+        {"data_job_id": 2, "company_name": "acme", "date": "2023-01-20 10:00:00"},
+        {"data_job_id": 3, "company_name": "Other", "date": "2023-01-21 10:00:00"},
+        {"data_job_id": 4, "company_name": None, "date": "2023-02-01 10:00:00"},
+        {"data_job_id": 5, "company_name": "Acme", "date": None},
+    ]
+    got = {tuple(r) for r in employers.company_share_trend(postings(spark, rows)).collect()}
+    jan, feb = dt.date(2023, 1, 1), dt.date(2023, 2, 1)
+    assert got == {("Acme", jan, 2, 66.67), ("Other", jan, 1, 33.33), (None, feb, 1, 100.0)}
+
+
+def test_title_class_monthly_counts_classes_per_month(spark):
+    rules = spark.createDataFrame(
+        [(1, "Senior Data Analyst", "contains", "sr"), (2, "Data Analyst", "equals", "data analyst")],
+        "rule_order int, label string, match_kind string, pattern string",
+    )
+    rows = [
+        {"data_job_id": 1, "title": "Sr Data Analyst", "date": "2023-03-01 00:00:00"},
+        {"data_job_id": 2, "title": "DATA ANALYST", "date": "2023-03-02 00:00:00"},
+        {"data_job_id": 3, "title": "Analyst (SRE team)", "date": "2023-03-03 00:00:00"},
+        {"data_job_id": 4, "title": "Data Analyst", "date": "2023-04-01 00:00:00"},
+    ]
+    got = {tuple(r) for r in trends.title_class_monthly(postings(spark, rows), rules).collect()}
+    mar, apr = dt.date(2023, 3, 1), dt.date(2023, 4, 1)
+    assert got == {
+        ("Senior Data Analyst", mar, 1, 33.33),
+        ("Data Analyst", mar, 1, 33.33),
+        ("Analyst (Sre Team)", mar, 1, 33.33),
+        ("Data Analyst", apr, 1, 100.0),
+    }
