@@ -11,7 +11,7 @@ from hirelens.operators.calendar import (
 from hirelens.operators.cleaning import distinct_rows, drop_malformed, key_violations, malformed_rows
 from hirelens.operators.components import connected_components
 from hirelens.operators.distribution import distribution
-from hirelens.operators.labels import Rule, label_column, labelled_counts, rules_from_table
+from hirelens.operators.labels import Rule, label_column, labelled_counts, rule_hits, rules_from_table, with_rule_labels
 from hirelens.operators.ranking import count_by, ordered_top, rank_by_value, top_counts
 from hirelens.operators.tags import flag_columns, item_frequency, item_occurrences, yes_no
 from hirelens.operators.upsert import newest_versions
@@ -39,7 +39,9 @@ __all__ = [
     "newest_versions",
     "ordered_top",
     "rank_by_value",
+    "rule_hits",
     "rules_from_table",
+    "with_rule_labels",
     "top_counts",
     "yes_no",
 ]

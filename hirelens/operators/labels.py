@@ -1,9 +1,13 @@
-"""Rule-based labelling: ordered (label, match kind, pattern) rules turned
-into one CASE expression.
-
-Rules are configuration, not data: the table is read once into a list
-(refusing anything above ``MAX_RULES`` rows) and compiled into a chain of
-``when`` branches that runs inside generated code on every executor.
+"""Rule-based labelling: ordered (label, match kind, pattern) rules.
+
+A rule table of up to ``MAX_RULES`` rows is configuration: it is read once
+into a list and compiled into a chain of ``when`` branches that runs inside
+generated code on every executor. A larger table is treated as data and
+matched with joins instead (``rule_hits``): every distinct text is indexed
+by its substrings of up to ``KEY_CHARS`` characters at every position, each
+rule by the first ``KEY_CHARS`` characters of its pattern, and every
+(text, position, rule) candidate of the equi-join is verified exactly at
+its position. Both ways give the same labels.
 """
 
 from __future__ import annotations
@@ -17,6 +21,8 @@ from pyspark.sql import functions as F
 from hirelens.functions.text import padded, title_case, whole_word_pattern
 
 MAX_RULES = 5_000
+# Length of the substring keys that join texts to "contains" patterns.
+KEY_CHARS = 3
 
 
 @dataclass(frozen=True)
@@ -27,15 +33,24 @@ class Rule:
     pattern: str
 
 
-def rules_from_table(rules: DataFrame) -> list[Rule]:
-    """Read a rule table (rule_order, label, match_kind, pattern) in order."""
-    rows = rules.select("rule_order", "label", "match_kind", "pattern").limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} labelling rules; split the rule table")
+def small_rules(rules: DataFrame, limit: int = MAX_RULES) -> list[Rule] | None:
+    """The rule table (rule_order, label, match_kind, pattern) in order, or
+    None when it has more than ``limit`` rows."""
+    rows = rules.select("rule_order", "label", "match_kind", "pattern").limit(limit + 1).collect()
+    if len(rows) > limit:
+        return None
     parsed = [Rule(int(r.rule_order), r.label, r.match_kind, r.pattern) for r in rows]
     return sorted(parsed, key=lambda r: (r.order, r.label, r.kind, r.pattern))
 
 
+def rules_from_table(rules: DataFrame) -> list[Rule]:
+    """Read a rule table of at most ``MAX_RULES`` rows in order."""
+    parsed = small_rules(rules)
+    if parsed is None:
+        raise ValueError(f"more than {MAX_RULES} labelling rules; use with_rule_labels")
+    return parsed
+
+
 def _matches(rule: Rule, text: Column, whole_words: bool) -> Column:
     if rule.kind == "equals":
         return text == F.lit(rule.pattern)
@@ -88,3 +103,117 @@ def labelled_counts(df: DataFrame, text: str, label: Column, label_name: str, co
     """
     per_text = df.groupBy(text).agg(F.count(F.lit(1)).alias("_n"))
     return per_text.groupBy(label.alias(label_name)).agg(F.sum("_n").cast("bigint").alias(count_name))
+
+
+def _starts(length: Column, k: int) -> Column:
+    """Start positions 1 .. length - k + 1 of k-character substrings (none
+    when the text is shorter than k)."""
+    return F.when(length >= k, F.sequence(F.lit(1), length - k + 1)).otherwise(F.array().cast("array<int>"))
+
+
+def _keyed_start(k: int):
+    """(k, start) for one start position; a one-argument function, since
+    Spark reads a second argument as the element's index."""
+    return lambda pos: F.struct(F.lit(k).alias("k"), pos.alias("pos"))
+
+
+_ALNUM = r"^[\p{L}\p{Nd}]$"
+
+
+def rule_hits(texts: DataFrame, text: str, rules: DataFrame, case_blind: bool = False) -> DataFrame:
+    """(text, least rule order of a rule matching it) for the distinct
+    non-NULL texts of ``texts`` that some rule matches, computed with joins.
+
+    Matching is that of ``label_column``. Rules are first reduced to the
+    least order per (kind, pattern). "equals" rules join on the whole text;
+    "contains" rules join on their first ``KEY_CHARS`` characters (fewer for
+    a shorter pattern) against the text's substrings at every position,
+    then the pattern is compared at that position, so every occurrence is
+    found once per start and no text meets a rule it shares no key with.
+    """
+    probe = F.lower(F.col(text)) if case_blind else F.col(text)
+    docs = texts.where(F.col(text).isNotNull()).select(F.col(text).alias("_t"), probe.alias("_p")).distinct()
+    kinds = rules.where(F.col("pattern").isNotNull()).groupBy("match_kind", "pattern").agg(
+        F.min("rule_order").alias("_order")
+    )
+    unknown = kinds.where(~F.col("match_kind").isin("contains", "equals")).select("match_kind").limit(1).collect()
+    if unknown:
+        raise ValueError(f"unknown match kind {unknown[0].match_kind!r}")
+
+    equal_hits = docs.join(
+        kinds.where(F.col("match_kind") == "equals").select(F.col("pattern").alias("_p"), "_order"), "_p"
+    ).select("_t", "_order")
+
+    contains = kinds.where(F.col("match_kind") == "contains").select(
+        "pattern",
+        "_order",
+        F.least(F.length("pattern"), F.lit(KEY_CHARS)).alias("_k"),
+        F.substring("pattern", 1, KEY_CHARS).alias("_key"),
+    )
+    n = F.length("_p")
+    starts = [_starts(n, k) for k in range(KEY_CHARS + 1)]
+    empty = kinds.where((F.col("match_kind") == "contains") & (F.col("pattern") == "")).limit(1).collect()
+    if not empty:
+        starts[0] = F.array().cast("array<int>")
+    elif not case_blind:
+        starts[0] = F.array(F.lit(1))  # an empty pattern is in every text; one start suffices
+    else:
+        starts[0] = F.sequence(F.lit(1), n + 1)  # every gap between characters, both ends included
+    keyed = docs.select(
+        "_t",
+        "_p",
+        F.explode(
+            F.flatten(
+                F.array(
+                    *[F.transform(at, _keyed_start(k)) for k, at in enumerate(starts)]
+                )
+            )
+        ).alias("_at"),
+    ).select("_t", "_p", F.col("_at.k").alias("_k"), F.col("_at.pos").alias("_pos"))
+    keyed = keyed.withColumn("_key", F.expr("substring(_p, _pos, _k)"))
+    candidates = keyed.join(contains, ["_k", "_key"])
+    width = F.length("pattern")
+    here = F.expr("substring(_p, _pos, length(pattern))") == F.col("pattern")
+    if case_blind:
+        before = F.expr("substring(_p, _pos - 1, 1)")
+        after = F.expr("substring(_p, _pos + length(pattern), 1)")
+        # whole words: no letter or digit right before or after the pattern
+        bounded = (
+            ((F.col("_pos") == 1) | ~before.rlike(_ALNUM))
+            & ((F.col("_pos") + width > n) | ~after.rlike(_ALNUM))
+        )
+        here = here & bounded
+    contain_hits = candidates.where(here).select("_t", "_order")
+    return (
+        equal_hits.unionByName(contain_hits)
+        .groupBy("_t")
+        .agg(F.min("_order").alias("_order"))
+        .select(F.col("_t").alias(text), F.col("_order").alias("rule_order"))
+    )
+
+
+def with_rule_labels(
+    df: DataFrame,
+    text: str,
+    rules: DataFrame,
+    out: str,
+    case_blind: bool = False,
+    max_inline: int = MAX_RULES,
+) -> DataFrame:
+    """``df`` with column ``out``: the label of ``text`` under the rule table
+    (first matching rule order; unmatched text in title case; NULL stays
+    NULL).
+
+    Up to ``max_inline`` rules run as one CASE expression; a larger table is
+    matched with ``rule_hits`` over the distinct texts of ``df`` and joined
+    back. Call it on per-text counts, so each text is labelled once.
+    """
+    parsed = small_rules(rules, max_inline)
+    if parsed is not None:
+        return df.withColumn(out, label_column(parsed, text, case_blind))
+    labels = rules.groupBy("rule_order").agg(F.min("label").alias("_label"))
+    hits = rule_hits(df.select(text), text, rules, case_blind).join(labels, "rule_order").select(
+        F.col(text).alias("_lt"), "_label"
+    )
+    joined = df.join(hits, df[text] == hits["_lt"], "left")
+    return joined.withColumn(out, F.coalesce(F.col("_label"), title_case(df[text]))).drop("_lt", "_label")

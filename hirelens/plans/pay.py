@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from hirelens.functions.numbers import mean_cents, percent, scaled_units, units_to_cents
 from hirelens.functions.text import is_plain_decimal, quoted_items, strip_spaces, without_via_prefix
-from hirelens.operators.labels import label_column, rules_from_table
+from hirelens.operators.labels import with_rule_labels
 from hirelens.plans import duckdb_sql as q
 
 SCALE = 4
@@ -73,14 +73,13 @@ def title_class_pay_stats(jobs: DataFrame, title_rules: DataFrame) -> DataFrame:
     once per such pair and the median is taken with those counts as
     frequencies, so no per-row labelling is needed.
     """
-    rules = rules_from_table(title_rules)
     pairs = (
         jobs.select("title", paid_units().alias("_u"))
         .where(F.col("_u").isNotNull())
         .groupBy("title", "_u")
         .agg(F.count(F.lit(1)).alias("_n"))
     )
-    labelled = pairs.select(label_column(rules, "title", case_blind=True).alias("title_class"), "_u", "_n")
+    labelled = with_rule_labels(pairs, "title", title_rules, "title_class", case_blind=True)
     stats = labelled.groupBy("title_class").agg(
         F.sum("_n").cast("bigint").alias("paid_postings"),
         F.min("_u").alias("_min"),

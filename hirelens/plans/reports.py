@@ -29,7 +29,7 @@ from hirelens.functions.text import (
 )
 from hirelens.operators.calendar import change_from_previous, missing_days
 from hirelens.operators.distribution import distribution
-from hirelens.operators.labels import label_column, labelled_counts, rules_from_table
+from hirelens.operators.labels import labelled_counts, with_rule_labels
 from hirelens.operators.ranking import count_by, ordered_top, rank_by_value, top_counts
 from hirelens.operators.tags import flag_columns, item_frequency
 from hirelens.plans import duckdb_sql as q
@@ -238,9 +238,9 @@ def top_titles(jobs: DataFrame, title_rules: DataFrame, n: int | None = 10, corr
     written, so many miss). ``corrected=True``: lower-cased titles, whole
     word matches. Unmatched titles are shown in title case.
     """
-    rules = rules_from_table(title_rules)
-    label = label_column(rules, "title", case_blind=corrected)
-    counts = labelled_counts(jobs, "title", label, "job_titles", "title_count")
+    per_title = jobs.groupBy("title").agg(F.count(F.lit(1)).alias("_n"))
+    labelled = with_rule_labels(per_title, "title", title_rules, "job_titles", case_blind=corrected)
+    counts = labelled.groupBy("job_titles").agg(F.sum("_n").cast("bigint").alias("title_count"))
     return ordered_top(counts, "title_count", ["job_titles"], n)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from hirelens.functions.numbers import percent
 from hirelens.functions.text import listing_day, quoted_items, without_via_prefix
 from hirelens.operators.calendar import change_from_previous, filled_daily_counts, month_range
-from hirelens.operators.labels import label_column, rules_from_table
+from hirelens.operators.labels import with_rule_labels
 from hirelens.plans import duckdb_sql as q
 from hirelens.plans.reports import PERIOD_END, PERIOD_START
 
@@ -107,15 +107,16 @@ def title_class_monthly(jobs: DataFrame, title_rules: DataFrame) -> DataFrame:
     chain runs once per such pair, not per listing; the month totals come
     from the same counts.
     """
-    rules = rules_from_table(title_rules)
     per_title = (
         _dated(jobs, F.col("title"))
         .groupBy("title", F.trunc("_day", "month").alias("month_start"))
         .agg(F.count(F.lit(1)).alias("_n"))
     )
-    counts = per_title.groupBy(
-        label_column(rules, "title", case_blind=True).alias("title_class"), "month_start"
-    ).agg(F.sum("_n").cast("bigint").alias("postings"))
+    counts = (
+        with_rule_labels(per_title, "title", title_rules, "title_class", case_blind=True)
+        .groupBy("title_class", "month_start")
+        .agg(F.sum("_n").cast("bigint").alias("postings"))
+    )
     month_total = F.sum("postings").over(Window.partitionBy("month_start"))
     return counts.select(
         "title_class", "month_start", "postings", percent(F.col("postings"), month_total).alias("share_perc")
