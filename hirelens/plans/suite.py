@@ -4,6 +4,7 @@ every report of the original analysis from the stored cleaned table."""
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,21 +40,33 @@ def report_suite(title_rules: DataFrame, schedule_groups: DataFrame) -> dict[str
 
 
 def run_report_suite(
-    export: DataFrame, title_rules: DataFrame, schedule_groups: DataFrame, out_root: str
+    export: DataFrame,
+    title_rules: DataFrame,
+    schedule_groups: DataFrame,
+    out_root: str,
+    concurrent_jobs: int = 4,
 ) -> DataFrame:
     """Clean the export, store it at ``out_root/cleaned``, then store each
     report at ``out_root/<report>``; returns (report, path, rows).
 
     Every report reads the stored cleaned table, so the cleaning runs once,
     lineage stays short and a lost executor only recomputes from storage.
+    Up to ``concurrent_jobs`` reports are written at the same time: Spark
+    schedules jobs submitted from several threads side by side, so the
+    short final stages of one report (a top-k, a window over a few hundred
+    days) do not leave the rest of the cluster idle.
     """
     spark: SparkSession = export.sparkSession
     root = out_root.rstrip("/")
     cleaned = store_cleaned(export, f"{root}/cleaned")
-    written = []
-    for name, build in report_suite(title_rules, schedule_groups).items():
+
+    def store(item: tuple[str, Callable[[DataFrame], DataFrame]]) -> tuple[str, str, int]:
+        name, build = item
         path = f"{root}/{name}"
-        stored = write_table(build(cleaned), path)
-        written.append((name, path, stored.count()))
+        return name, path, write_table(build(cleaned), path).count()
+
+    reports_to_write = list(report_suite(title_rules, schedule_groups).items())
+    with ThreadPoolExecutor(max_workers=max(1, concurrent_jobs)) as pool:
+        written = list(pool.map(store, reports_to_write))
     summary = spark.createDataFrame(written, "report string, path string, rows bigint")
     return summary.select("report", "path", F.col("rows"))

@@ -312,3 +312,35 @@ def test_volume_forecast_beats_a_flat_forecast_on_held_out_weeks(spark):
     ).first()
     assert joined.model <= joined.flat
     assert forecast.count() == 28 and forecast.where("forecast_count < 0").count() == 0
+
+
+# ---------------------------------------------------------------- report suite
+
+
+def test_report_suite_stores_every_report_as_computed_directly(spark, scratch):
+    from hirelens.plans import suite
+    from hirelens.sources.tables import read_schedule_groups, read_title_rules
+
+    tables = data_dir("odd")
+    export = read_postings(spark, tables)
+    rules, groups = read_title_rules(spark, tables), read_schedule_groups(spark, tables)
+    root = fresh(scratch, "suite")
+    summary = {r["report"]: r for r in suite.run_report_suite(export, rules, groups, root, concurrent_jobs=3).collect()}
+    builders = suite.report_suite(rules, groups)
+    assert set(summary) == set(builders)
+    cleaned = jobs.cleaned(spark, tables)
+    for name, build in builders.items():
+        stored = spark.read.parquet(summary[name]["path"])
+        assert stored.count() == summary[name]["rows"], name
+        if name == "sample_postings":
+            # a random draw: the stored rows are cleaned rows, as many as asked for
+            direct_count = build(cleaned).count()
+            assert stored.count() == direct_count, name
+            assert stored.exceptAll(cleaned.select(*stored.columns)).count() == 0
+            continue
+        if name in ("company_benefits", "benefit_flags"):
+            # rows sharing an id at the cut may be either; compare the row counts
+            ids = build(cleaned).count()
+            assert stored.count() == ids, name
+            continue
+        assert as_bag(stored.collect()) == as_bag(build(cleaned).collect()), name
