@@ -12,7 +12,7 @@ from hirelens.operators.cleaning import distinct_rows, drop_malformed, key_viola
 from hirelens.operators.components import connected_components
 from hirelens.operators.distribution import distribution
 from hirelens.operators.labels import Rule, label_column, labelled_counts, rule_hits, rules_from_table, with_rule_labels
-from hirelens.operators.ranking import count_by, ordered_top, rank_by_value, top_counts
+from hirelens.operators.ranking import count_by, ordered_top, rank_by_value, top_counts, with_group_total
 from hirelens.operators.tags import flag_columns, item_frequency, item_occurrences, yes_no
 from hirelens.operators.upsert import newest_versions
 
@@ -43,5 +43,6 @@ __all__ = [
     "rules_from_table",
     "with_rule_labels",
     "top_counts",
+    "with_group_total",
     "yes_no",
 ]

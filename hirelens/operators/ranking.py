@@ -61,3 +61,17 @@ def rank_by_value(df: DataFrame, value: str, rank_name: str, dense: bool = False
         rank = F.coalesce(before, F.lit(0)) + 1
     ranks = hist.select(value, rank.cast("int").alias(rank_name))
     return df.join(ranks, on=value, how="inner")
+
+
+def with_group_total(df: DataFrame, group: str, value: str, total_name: str) -> DataFrame:
+    """Attach to every row the sum of ``value`` over its ``group``.
+
+    The totals are a second aggregation of ``df`` (one row per group) joined
+    back on the group, rather than a window partitioned by the group: a
+    window would sort all of a group's rows in one task, and a month can hold
+    millions of (employer, month) rows. The totals table has one row per
+    group, so adaptive execution broadcasts it once its measured size is
+    small enough, and shuffles it otherwise. A NULL group gets its own total.
+    """
+    totals = df.groupBy(group).agg(F.sum(value).alias(total_name))
+    return df.join(totals, df[group].eqNullSafe(totals[group])).drop(totals[group])

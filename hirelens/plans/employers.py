@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from hirelens.functions.numbers import percent
 from hirelens.functions.text import listing_day, quoted_items, title_case
-from hirelens.operators.ranking import rank_by_value
+from hirelens.operators.ranking import rank_by_value, with_group_total
 from hirelens.plans import duckdb_sql as q
 
 
@@ -106,9 +106,8 @@ def company_share_trend(jobs: DataFrame) -> DataFrame:
     counts = per_name.groupBy(title_case("company_name").alias("company_name"), "month_start").agg(
         F.sum("_n").cast("bigint").alias("postings")
     )
-    month_total = F.sum("postings").over(Window.partitionBy("month_start"))
-    return counts.select(
-        "company_name", "month_start", "postings", percent(F.col("postings"), month_total).alias("share_perc")
+    return with_group_total(counts, "month_start", "postings", "_month_total").select(
+        "company_name", "month_start", "postings", percent(F.col("postings"), F.col("_month_total")).alias("share_perc")
     )
 
 

@@ -3,7 +3,8 @@ remote share and skill demand by month.
 
 Every report aggregates to one row per day or month (or per month and
 board / skill) before any window runs, so windows only ever see small,
-already-reduced tables.
+already-reduced tables; shares of a month join the month totals back
+instead of running a window per month.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from hirelens.functions.numbers import percent
 from hirelens.functions.text import listing_day, quoted_items, without_via_prefix
 from hirelens.operators.calendar import change_from_previous, filled_daily_counts, month_range
 from hirelens.operators.labels import with_rule_labels
+from hirelens.operators.ranking import with_group_total
 from hirelens.plans import duckdb_sql as q
 from hirelens.plans.reports import PERIOD_END, PERIOD_START
 
@@ -60,9 +62,8 @@ def platform_monthly_postings(jobs: DataFrame) -> DataFrame:
         .groupBy("platform", F.trunc("_day", "month").alias("month_start"))
         .agg(F.count(F.lit(1)).alias("job_count"))
     )
-    month_total = F.sum("job_count").over(Window.partitionBy("month_start"))
-    return counts.select(
-        "platform", "month_start", "job_count", percent(F.col("job_count"), month_total).alias("share_perc")
+    return with_group_total(counts, "month_start", "job_count", "_month_total").select(
+        "platform", "month_start", "job_count", percent(F.col("job_count"), F.col("_month_total")).alias("share_perc")
     )
 
 
@@ -84,8 +85,8 @@ def skills_by_month(jobs: DataFrame) -> DataFrame:
     month's dated listings.
 
     One pass: each row contributes its distinct skills plus one NULL marker,
-    so the marker's count is the month's total; a window over the (small)
-    per-month rows attaches it.
+    so the marker's count is the month's total; the marker rows (one per
+    month) are joined back on the month.
     """
     skills = F.coalesce(F.array_distinct(quoted_items("description_tokens")), F.array())
     marked = F.concat(F.array(F.lit(None).cast("string")), skills)
@@ -94,9 +95,10 @@ def skills_by_month(jobs: DataFrame) -> DataFrame:
         .groupBy(F.trunc("_day", "month").alias("month_start"), "skill")
         .agg(F.count(F.lit(1)).alias("postings"))
     )
-    month_total = F.max(F.when(F.col("skill").isNull(), F.col("postings"))).over(Window.partitionBy("month_start"))
-    shares = counts.select("month_start", "skill", "postings", percent(F.col("postings"), month_total).alias("share_perc"))
-    return shares.where(F.col("skill").isNotNull())
+    totals = counts.where(F.col("skill").isNull()).select("month_start", F.col("postings").alias("_month_total"))
+    return counts.where(F.col("skill").isNotNull()).join(totals, "month_start").select(
+        "month_start", "skill", "postings", percent(F.col("postings"), F.col("_month_total")).alias("share_perc")
+    )
 
 
 def title_class_monthly(jobs: DataFrame, title_rules: DataFrame) -> DataFrame:
@@ -117,9 +119,8 @@ def title_class_monthly(jobs: DataFrame, title_rules: DataFrame) -> DataFrame:
         .groupBy("title_class", "month_start")
         .agg(F.sum("_n").cast("bigint").alias("postings"))
     )
-    month_total = F.sum("postings").over(Window.partitionBy("month_start"))
-    return counts.select(
-        "title_class", "month_start", "postings", percent(F.col("postings"), month_total).alias("share_perc")
+    return with_group_total(counts, "month_start", "postings", "_month_total").select(
+        "title_class", "month_start", "postings", percent(F.col("postings"), F.col("_month_total")).alias("share_perc")
     )
 
 
