@@ -1,5 +1,6 @@
 """Employers and skills: hiring concentration, benefits per employer, each
-employer's top skills and skills asked for together."""
+employer's top skills, the skills each title class asks for and skills
+asked for together."""
 
 from __future__ import annotations
 
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hirelens.functions.numbers import percent
 from hirelens.functions.text import listing_day, quoted_items, title_case
+from hirelens.operators.labels import with_rule_labels
 from hirelens.operators.ranking import rank_by_value, with_group_total
 from hirelens.plans import duckdb_sql as q
 
@@ -69,6 +71,45 @@ def company_top_skills(jobs: DataFrame, n: int = 3) -> DataFrame:
     return ranked.where(F.col("skill_rank") <= n).select("company_name", "skill_rank", "skill", "postings")
 
 
+def title_class_top_skills(jobs: DataFrame, title_rules: DataFrame, n: int = 5) -> DataFrame:
+    """For each title class (case-blind whole-word title rules, unmatched
+    titles in title case), its ``n`` most asked-for skills: listings asking
+    (each skill once per listing), their share of the class's listings, and
+    the rank (ties by skill).
+
+    Listings are counted per distinct (title, skill) first, each listing
+    adding one NULL-skill marker that counts the title's listings; the rule
+    chain then runs on those counts, not per listing. The window sees one
+    row per (class, skill), and Spark keeps only the top rows of each class.
+    """
+    skills = F.coalesce(F.array_distinct(quoted_items("description_tokens")), F.array())
+    marked = F.concat(F.array(F.lit(None).cast("string")), skills)
+    per_title = (
+        jobs.select("title", F.explode(marked).alias("skill"))
+        .groupBy("title", "skill")
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    counts = (
+        with_rule_labels(per_title, "title", title_rules, "title_class", case_blind=True)
+        .groupBy("title_class", "skill")
+        .agg(F.sum("_n").cast("bigint").alias("postings"))
+    )
+    totals = counts.where(F.col("skill").isNull()).select(
+        F.col("title_class").alias("_class"), F.col("postings").alias("_class_total")
+    )
+    asked = counts.where(F.col("skill").isNotNull())
+    joined = asked.join(totals, asked["title_class"].eqNullSafe(totals["_class"])).drop("_class")
+    order = Window.partitionBy("title_class").orderBy(F.col("postings").desc(), F.col("skill").asc())
+    ranked = joined.withColumn("skill_rank", F.row_number().over(order)).where(F.col("skill_rank") <= n)
+    return ranked.select(
+        "title_class",
+        "skill_rank",
+        "skill",
+        "postings",
+        percent(F.col("postings"), F.col("_class_total")).alias("share_perc"),
+    )
+
+
 def skill_pairs(skills: Column) -> Column:
     """Every unordered pair (a < b) of a row's distinct skills."""
     distinct = F.array_distinct(skills)
@@ -145,3 +186,22 @@ c AS (SELECT {q.title_case('company_name')} AS company_name, CAST(date_trunc('mo
              count(*) AS postings FROM cleaned WHERE date IS NOT NULL GROUP BY 1, 2),
 m AS (SELECT *, sum(postings) OVER (PARTITION BY month_start) AS total FROM c)
 SELECT company_name, month_start, postings, {q.pct('postings', 'total')} AS share_perc FROM m"""
+
+TITLE_CLASS_TOP_SKILLS_SQL = f"""WITH {q.CLEANED},
+titles AS (SELECT DISTINCT title FROM cleaned),
+hits AS (SELECT x.title, min(r.rule_order) AS first_order FROM titles x JOIN title_rules r
+         ON (r.match_kind = 'contains' AND {q.whole_word_match('lower(x.title)', 'r.pattern')})
+            OR (r.match_kind = 'equals' AND lower(x.title) = r.pattern)
+         GROUP BY x.title),
+labels AS (SELECT rule_order, min(label) AS label FROM title_rules GROUP BY rule_order),
+lab AS (SELECT coalesce(l.label, {q.title_case('c.title')}) AS title_class,
+               list_distinct({q.quoted('c.description_tokens')}) AS skills
+        FROM cleaned c LEFT JOIN hits h ON c.title = h.title LEFT JOIN labels l ON h.first_order = l.rule_order),
+tot AS (SELECT title_class, count(*) AS total FROM lab GROUP BY title_class),
+s AS (SELECT title_class, unnest(skills) AS skill FROM lab),
+g AS (SELECT title_class, skill, count(*) AS postings FROM s GROUP BY title_class, skill),
+r AS (SELECT g.*, t.total,
+             row_number() OVER (PARTITION BY g.title_class ORDER BY g.postings DESC, g.skill) AS rk
+      FROM g JOIN tot t ON g.title_class IS NOT DISTINCT FROM t.title_class)
+SELECT title_class, CAST(rk AS INTEGER) AS skill_rank, skill, postings, {q.pct('postings', 'total')} AS share_perc
+FROM r WHERE rk <= 5"""
