@@ -5,6 +5,9 @@ makes every statistic exact: the mean is rounded to cents by integer
 arithmetic and the interpolated quartiles of whole numbers are multiples
 of 0.25, which doubles hold exactly.
 
+Sums are taken in decimal(38,0), so a group of billions of rows cannot
+overflow a 64-bit total.
+
 Exact quartiles and the mode keep one (value, count) entry per distinct
 value in each group. That suits pay figures, which repeat heavily; for
 open-ended measures see ``plans.sketches.approx_pay_quantiles``, which uses
@@ -44,7 +47,7 @@ def distribution(
     stats = prepared.groupBy("_key").agg(
         F.count(F.lit(1)).alias(count_name),
         F.min("_u").alias("_min"),
-        F.sum("_u").alias("_sum"),
+        F.sum(F.col("_u").cast("decimal(38,0)")).alias("_sum"),
         F.percentile("_u", F.array(*[F.lit(q) for q in QUARTILES])).alias("_q"),
         F.mode("_u", deterministic=True).alias("_mode"),
         maximum.alias("_max"),

@@ -278,6 +278,10 @@ def benefits_by_company(spark: SparkSession, tables_dir: str) -> DataFrame:
     return employers.benefits_by_company(cleaned(spark, tables_dir))
 
 
+def remote_pay_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pay.remote_pay_stats(cleaned(spark, tables_dir))
+
+
 def title_class_top_skills(spark: SparkSession, tables_dir: str) -> DataFrame:
     return employers.title_class_top_skills(cleaned(spark, tables_dir), read_title_rules(spark, tables_dir))
 

@@ -1,5 +1,5 @@
 """Pay reports: pay units, boards that publish pay, and pay by skill,
-title class and location.
+title class, location and work mode (remote or not).
 
 Standardized pay is read only where it is a plain decimal number, as whole
 units of 10**-4 (bigint), so means and medians are exact. Medians keep one
@@ -54,7 +54,7 @@ def skill_pay_stats(jobs: DataFrame) -> DataFrame:
     per_skill = paid.select("_u", F.explode(F.array_distinct(quoted_items("description_tokens"))).alias("skill"))
     stats = per_skill.groupBy("skill").agg(
         F.count(F.lit(1)).alias("paid_postings"),
-        F.sum("_u").alias("_sum"),
+        F.sum(F.col("_u").cast("decimal(38,0)")).alias("_sum"),
         F.percentile("_u", 0.5).alias("_median"),
     )
     return stats.select(
@@ -106,6 +106,37 @@ def location_pay_stats(jobs: DataFrame) -> DataFrame:
     return stats.select("job_location", "postings", "paid_postings", _cents(F.col("_median")).alias("median_pay"))
 
 
+def remote_pay_stats(jobs: DataFrame) -> DataFrame:
+    """Pay of remote against other listings: per work mode (``remote`` where
+    ``work_from_home`` is 'True', else ``not_remote``), listings, paid
+    listings, their share, and mean and median standardized yearly pay.
+
+    Listings are counted per distinct (mode, pay) first; the median takes
+    those counts as frequencies, so the second grouping sees one row per
+    distinct pay value of each mode however many listings share it.
+    """
+    mode = F.when(F.col("work_from_home") == F.lit("True"), F.lit("remote")).otherwise(F.lit("not_remote"))
+    pairs = (
+        jobs.select(mode.alias("work_mode"), paid_units().alias("_u"))
+        .groupBy("work_mode", "_u")
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    stats = pairs.groupBy("work_mode").agg(
+        F.sum("_n").cast("bigint").alias("postings"),
+        F.sum(F.when(F.col("_u").isNotNull(), F.col("_n")).otherwise(F.lit(0))).cast("bigint").alias("paid_postings"),
+        F.sum(F.col("_u").cast("decimal(38,0)") * F.col("_n")).alias("_sum"),
+        F.percentile("_u", F.lit(0.5), F.col("_n")).alias("_median"),
+    )
+    return stats.select(
+        "work_mode",
+        "postings",
+        "paid_postings",
+        percent(F.col("paid_postings"), F.col("postings")).alias("paid_perc"),
+        mean_cents(F.col("_sum"), F.col("paid_postings"), SCALE).cast(RESULT).alias("mean_pay"),
+        _cents(F.col("_median")).alias("median_pay"),
+    )
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _PAID = (
@@ -165,3 +196,12 @@ p AS (SELECT trim(job_location, ' ') AS job_location, {_PAID} AS u FROM cleaned)
 g AS (SELECT job_location, count(*) AS postings, count(u) AS paid_postings, quantile_cont(u, 0.5) AS med
       FROM p GROUP BY job_location)
 SELECT job_location, postings, paid_postings, {_cents_sql('med')} AS median_pay FROM g"""
+
+REMOTE_PAY_STATS_SQL = f"""WITH {q.CLEANED},
+p AS (SELECT CASE WHEN work_from_home = 'True' THEN 'remote' ELSE 'not_remote' END AS work_mode, {_PAID} AS u
+      FROM cleaned),
+g AS (SELECT work_mode, count(*) AS postings, count(u) AS paid_postings, sum(u) AS total,
+             quantile_cont(u, 0.5) AS med FROM p GROUP BY work_mode)
+SELECT work_mode, postings, paid_postings, {q.pct('paid_postings', 'postings')} AS paid_perc,
+       CAST({q.cents_of_mean('total', 'paid_postings', SCALE)} AS DECIMAL(12,2)) AS mean_pay,
+       {_cents_sql('med')} AS median_pay FROM g"""

@@ -13,7 +13,7 @@ PLAIN_REPORTS = [
     "hourly_pay_stats", "yearly_pay_stats_corrected", "top_skills", "top_companies_corrected", "top_titles_corrected",
     "benefit_frequency", "posting_benefits", "top_platforms", "monthly_postings_2023", "busiest_days",
     "top_locations", "skills_by_month", "skill_cooccurrence", "title_class_pay_stats", "company_posting_share",
-    "update_field_changes", "near_duplicate_postings", "title_class_top_skills",
+    "update_field_changes", "near_duplicate_postings", "title_class_top_skills", "remote_pay_stats",
 ]
 
 
