@@ -49,13 +49,17 @@ def pay_coverage_by_platform(jobs: DataFrame) -> DataFrame:
 
 
 def skill_pay_stats(jobs: DataFrame) -> DataFrame:
-    """Per skill: paid listings asking for it, their mean and median pay."""
+    """Per skill: paid listings asking for it, their mean and median pay.
+
+    Listings are counted per distinct (skill, pay) first, so the median
+    sees one row per distinct pay value of each skill."""
     paid = jobs.select(paid_units().alias("_u"), "description_tokens").where(F.col("_u").isNotNull())
     per_skill = paid.select("_u", F.explode(F.array_distinct(quoted_items("description_tokens"))).alias("skill"))
-    stats = per_skill.groupBy("skill").agg(
-        F.count(F.lit(1)).alias("paid_postings"),
-        F.sum(F.col("_u").cast("decimal(38,0)")).alias("_sum"),
-        F.percentile("_u", 0.5).alias("_median"),
+    pairs = per_skill.groupBy("skill", "_u").agg(F.count(F.lit(1)).alias("_n"))
+    stats = pairs.groupBy("skill").agg(
+        F.sum("_n").cast("bigint").alias("paid_postings"),
+        F.sum(F.col("_u").cast("decimal(38,0)") * F.col("_n")).alias("_sum"),
+        F.percentile("_u", F.lit(0.5), F.col("_n")).alias("_median"),
     )
     return stats.select(
         "skill",
@@ -96,12 +100,16 @@ def title_class_pay_stats(jobs: DataFrame, title_rules: DataFrame) -> DataFrame:
 
 
 def location_pay_stats(jobs: DataFrame) -> DataFrame:
-    """Per trimmed location: listings, paid listings and their median pay."""
+    """Per trimmed location: listings, paid listings and their median pay.
+
+    Listings are counted per distinct (location, pay) first (unpaid ones
+    under a NULL pay), so the median sees one row per distinct pay value."""
     rows = jobs.select(strip_spaces("job_location").alias("job_location"), paid_units().alias("_u"))
-    stats = rows.groupBy("job_location").agg(
-        F.count(F.lit(1)).alias("postings"),
-        F.count("_u").alias("paid_postings"),
-        F.percentile("_u", 0.5).alias("_median"),
+    pairs = rows.groupBy("job_location", "_u").agg(F.count(F.lit(1)).alias("_n"))
+    stats = pairs.groupBy("job_location").agg(
+        F.sum("_n").cast("bigint").alias("postings"),
+        F.sum(F.when(F.col("_u").isNotNull(), F.col("_n")).otherwise(F.lit(0))).cast("bigint").alias("paid_postings"),
+        F.percentile("_u", F.lit(0.5), F.col("_n")).alias("_median"),
     )
     return stats.select("job_location", "postings", "paid_postings", _cents(F.col("_median")).alias("median_pay"))
 
