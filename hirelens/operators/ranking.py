@@ -73,5 +73,5 @@ def with_group_total(df: DataFrame, group: str, value: str, total_name: str) ->
     group, so adaptive execution broadcasts it once its measured size is
     small enough, and shuffles it otherwise. A NULL group gets its own total.
     """
-    totals = df.groupBy(group).agg(F.sum(value).alias(total_name))
-    return df.join(totals, df[group].eqNullSafe(totals[group])).drop(totals[group])
+    totals = df.groupBy(F.col(group).alias("_group")).agg(F.sum(value).alias(total_name))
+    return df.join(totals, df[group].eqNullSafe(totals["_group"])).drop("_group")

@@ -291,3 +291,34 @@ def test_title_class_monthly_counts_classes_per_month(spark):
         ("Analyst (Sre Team)", mar, 1, 33.33),
         ("Data Analyst", apr, 1, 100.0),
     }
+
+
+def test_group_totals_keep_a_null_group_and_a_hot_group_whole(spark):
+    from hirelens.operators.ranking import with_group_total
+
+    # one hot group holding most rows, a small group and a NULL group
+    rows = [("hot", i % 7) for i in range(300)] + [("small", 5), ("small", 6)] + [(None, 2), (None, 3)]
+    df = spark.createDataFrame(rows, "g string, v int").repartition(4)
+    got = with_group_total(df, "g", "v", "total").collect()
+    assert len(got) == len(rows)
+    expected = {"hot": sum(i % 7 for i in range(300)), "small": 11, None: 5}
+    assert {r.g: r.total for r in got} == expected
+    assert all(r.total == expected[r.g] for r in got)
+    assert df.columns + ["total"] == with_group_total(df, "g", "v", "total").columns
+
+
+def test_remote_pay_stats_split_and_exact_median(spark):
+    from hirelens.plans import pay
+
+    df = postings(spark, [
+        {"work_from_home": "True", "salary_standardized": "100000"},
+        {"work_from_home": "True", "salary_standardized": "50000.5"},
+        {"work_from_home": "True", "salary_standardized": None},
+        {"work_from_home": None, "salary_standardized": "70000"},
+        {"work_from_home": "False", "salary_standardized": "n/a"},
+    ])
+    got = {r.work_mode: r for r in pay.remote_pay_stats(df).collect()}
+    assert got["remote"].postings == 3 and got["remote"].paid_postings == 2
+    assert str(got["remote"].median_pay) == "75000.25" and str(got["remote"].mean_pay) == "75000.25"
+    assert got["not_remote"].postings == 2 and got["not_remote"].paid_postings == 1
+    assert str(got["not_remote"].median_pay) == "70000.00" and got["not_remote"].paid_perc == 50.0
