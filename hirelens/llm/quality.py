@@ -112,7 +112,7 @@ def fit_quality(labelled: DataFrame) -> QualityModel:
     """
     labelled = labelled.where("quality in (0, 1)").select("x", F.col("quality").cast("double").alias("y"))
     vector = array_to_vector("x")
-    about = labelled.groupBy(F.lit(0)).agg(
+    about = labelled.groupBy(F.lit("all")).agg(
         F.count("*").alias("n"), F.avg("y").alias("y"), Summarizer.mean(vector).alias("m"), Summarizer.std(vector).alias("s")
     ).first()
     if about is None or about.y in (0, 1):
