@@ -63,13 +63,14 @@ class ItemFinder:
         self.pieces = ahocorasick.Automaton()
         for piece, places in found.items():
             self.pieces.add_word(piece, (len(piece), places))
-        self.pieces.make_automaton()
+        if items:
+            self.pieces.make_automaton()
 
     def find(self, text: str) -> list[tuple[int, int, int]]:
         """(item number, distance, end) of every item in the plain text, at its best place."""
         best: dict[int, tuple[int, int]] = {}
         checked: dict[int, int] = {}
-        for last, (size, places) in self.pieces.iter(text):
+        for last, (size, places) in self.pieces.iter(text) if self.items else ():
             for k, start in places:
                 item = self.items[k][1]
                 errors = len(item) // CHARS_PER_ERROR
@@ -85,6 +86,15 @@ class ItemFinder:
         return [(k, *place) for k, place in best.items()]
 
 
+def item_blocks(items: DataFrame) -> Iterator[list[tuple[object, str]]]:
+    """The distinct items with text as (item_id, plain text), in blocks of about BLOCK_CHARS."""
+    known = items.select("item_id", "text").where("text is not null").distinct()
+    blocks = (known.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARS + 1
+    for k in range(blocks):
+        rows = known.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == k).collect()
+        yield sorted({(r.item_id, plain(r.text)) for r in rows if plain(r.text)}, key=str)
+
+
 def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     """doc_id, item_id, distance and end of each item (item_id, text) that a whole text of `docs` holds.
 
@@ -93,9 +103,6 @@ def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     An item of fewer than CHARS_PER_ERROR characters must occur unchanged. Repeated
     documents are searched one by one; repeated items count once.
     """
-    known = items.select("item_id", "text").where("trim(text) != ''").distinct()
-    size = known.agg(F.sum(F.length("text"))).first()[0] or 0
-    blocks = size // BLOCK_CHARS + 1
     kinds = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, item_id {items.schema['item_id'].dataType.simpleString()}"
     types = docs.select("doc_id").limit(0).toArrow().schema.types + items.select("item_id").limit(0).toArrow().schema.types
 
@@ -114,13 +121,21 @@ def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
 
         return docs.select("doc_id", "text").mapInArrow(run, f"{kinds}, distance long, end long")
 
-    parts = []
-    for k in range(blocks):
-        block = known.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == k).collect()
-        block = sorted({(r.item_id, plain(r.text)) for r in block if plain(r.text)}, key=str)
-        if block or not parts:
-            parts.append(search(block) if block else docs.limit(0).selectExpr("doc_id", "cast(null as long) item_id", "0L distance", "0L end"))
-    return reduce(DataFrame.unionAll, parts)
+    return reduce(DataFrame.unionAll, map(search, item_blocks(items)))
+
+
+def without_items(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """The rows of `docs`, with all their columns, that hold none of the items."""
+
+    def drop(docs: DataFrame, block: list[tuple[object, str]]) -> DataFrame:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            finder = ItemFinder(block)
+            for batch in batches:
+                yield batch.filter(pa.array([not finder.find(plain(text.as_py())) for text in batch.column("text")], pa.bool_()))
+
+        return docs.mapInArrow(run, docs.schema)
+
+    return reduce(drop, item_blocks(items), docs)
 
 
 def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:

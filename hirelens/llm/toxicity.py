@@ -41,6 +41,13 @@ class ToxicityModel:
     chain: list[np.ndarray]
     threshold: float
 
+    def probabilities(self, texts: pa.Array) -> np.ndarray:
+        """A row for each text and a column for each of CATEGORIES."""
+        x = term_rates([t or "" for t in texts.to_pylist()], self.terms)
+        for weights in self.chain:
+            x = np.hstack([x, predict(weights, x)[:, None]])
+        return x[:, len(self.terms) :] if self.chain else np.zeros((len(x), len(CATEGORIES)))
+
 
 def words_in(text: str) -> int:
     return text.count(" ") + text.count("\n") + 1
@@ -138,11 +145,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x = term_rates([t or "" for t in batch.column(1).to_pylist()], model.terms)
-            start = x.shape[1]
-            for weights in model.chain:
-                x = np.hstack([x, predict(weights, x)[:, None]])
-            p = x[:, start:] if model.chain else np.zeros((len(x), len(CATEGORIES)))
+            p = model.probabilities(batch.column(1))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), *map(pa.array, np.ascontiguousarray(p.T)), pa.array(p[:, -1] >= model.threshold)],
                 ["doc_id", *(f"p_{c}" for c in CATEGORIES), "toxic"],
@@ -152,6 +155,16 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, f"doc_id long, {columns}, toxic boolean")
 
 
+def without_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """The rows of `docs`, with all their columns, that are not judged toxic."""
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(model.probabilities(batch.column("text"))[:, -1] < model.threshold))
+
+    return docs.mapInArrow(clean, docs.schema)
+
+
 def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
     """score_toxicity of every document, learned from the labelled ones."""
     docs = spark.read.parquet(f"{tables}/documents.parquet")
