@@ -7,8 +7,9 @@
    among them. Each of the others is compared to it exactly.
 4. Sets that are not similar to their hub may still be similar to each other. They are
    then described by what they lack and add against the hub. Two of them can only be
-   similar if these differences overlap by a known amount, so a second prefix filter,
-   with positional and suffix filters, finds the pairs, and each is verified once.
+   similar if these differences overlap by a known amount. A few members are compared
+   directly, with a length and a suffix filter; of more, a second prefix filter with
+   positional and suffix filters finds the pairs. Each pair is verified once.
 
 A large group of near copies thus costs one comparison for each member and few pairs.
 """
@@ -20,34 +21,36 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelens.llm.shingles import mix, shingle_sets
-from hirelens.session import checkpoint_dir
+from hirelens.session import checkpoint_dir, scratch_path
 
 WORDS = 5
 PERCENT = 75
 #: Cells of the table of counts. It only decides the order of shingles; any order gives the same groups.
-COUNT_CELLS, BLOCK_CELLS = 1 << 22, 1 << 14
+COUNT_CELLS, BLOCK_CELLS = 1 << 24, 1 << 14
 #: Bits of a filter that lets all wanted values pass and others by chance; exact joins follow it.
-FILTER_BITS = 1 << 25
-#: Differences are counted in so many hash ranges to bound how far they overlap.
-RANGES = 8
+FILTER_BITS = 1 << 27
+#: Differences are counted in so many hash ranges to bound how far they overlap (suffix filter).
+RANGES = 16
+#: Up to so many members of one hub are compared in one task; more are joined on what they changed.
+FEW = 64
 
 
 def cells(values: np.ndarray) -> np.ndarray:
-    return (values >> np.uint64(42)).astype(np.int64)
+    return (values >> np.uint64(40)).astype(np.int64)
 
 
 def count_shingles(docs: DataFrame) -> np.ndarray:
-    """How often the shingles of each cell occur in all texts."""
+    """For each cell, how often its shingles occur in all texts, as a byte on a logarithmic scale."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(COUNT_CELLS, np.int64)
+        total = np.zeros(COUNT_CELLS, np.uint32)
         for batch in batches:
-            if sets := list(shingle_sets(batch.column(0), WORDS)):
-                total += np.bincount(cells(np.concatenate(sets)), minlength=COUNT_CELLS)
+            for own in shingle_sets(batch.column(0), WORDS):
+                total[cells(own)] += 1  # two shingles of one text in one cell count once
         blocks = total.reshape(-1, BLOCK_CELLS)
         used = np.flatnonzero(blocks.any(1))
         yield pa.record_batch({"block": pa.array(used, pa.int32()), "counts": pa.array([zlib.compress(blocks[k].tobytes(), 1) for k in used], pa.binary())})
@@ -55,16 +58,17 @@ def count_shingles(docs: DataFrame) -> np.ndarray:
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[int, np.ndarray] = {}
         for batch in batches:
-            for block, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                part = np.frombuffer(zlib.decompress(counts), np.int64)
-                total[block] = total[block] + part if block in total else part
-        yield pa.record_batch({"block": pa.array(total, pa.int32()), "counts": pa.array([zlib.compress(x.tobytes(), 1) for x in total.values()], pa.binary())})
+            for block, counts in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                part = np.frombuffer(zlib.decompress(counts.as_py()), np.uint32)
+                total[block] = total.get(block, 0) + part.astype(np.float64)
+        levels = [np.minimum(255, 6 * np.log2(1 + x)).astype(np.uint8).tobytes() for x in total.values()]
+        yield pa.record_batch({"block": pa.array(total, pa.int32()), "counts": pa.array(levels, pa.binary())})
 
     schema = "block int, counts binary"
-    out = np.zeros((COUNT_CELLS // BLOCK_CELLS, BLOCK_CELLS), np.int64)
+    out = np.zeros((COUNT_CELLS // BLOCK_CELLS, BLOCK_CELLS), np.uint8)
     for row in docs.select("text").mapInArrow(count, schema).repartition("block").mapInArrow(add, schema).collect():
-        out[row.block] = np.frombuffer(zlib.decompress(row.counts), np.int64)
-    return np.minimum(out.ravel(), np.iinfo(np.uint32).max).astype(np.uint32)
+        out[row.block] = np.frombuffer(row.counts, np.uint8)
+    return out.ravel()
 
 
 def passing_values(rows: DataFrame, column: str) -> np.ndarray:
@@ -111,9 +115,12 @@ def find_prefixes(docs: DataFrame) -> DataFrame:
 
 
 def shared_shingles(prefixes: DataFrame, texts: DataFrame) -> DataFrame:
-    """shingle, id, copies, size and place of every prefix shingle that several texts have."""
-    repeated = prefixes.select(F.explode("prefix").alias("shingle")).groupBy("shingle").count().where("count > 1").select("shingle").checkpoint()
-    bits = repeated.sparkSession.sparkContext.broadcast(passing_values(repeated, "shingle"))
+    """shingle, id, copies, size and place of every prefix shingle that several texts have, and of a few others."""
+    spark = prefixes.sparkSession
+    # half a hash is enough to tell most shingles apart, and takes less room
+    halves = prefixes.select(F.explode("prefix").alias("shingle")).select(F.shiftright("shingle", 32).alias("half"))
+    repeated = halves.groupBy("half").count().where("count > 1")
+    bits = spark.sparkContext.broadcast(passing_values(repeated, "half"))
 
     def unfold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -121,83 +128,116 @@ def shared_shingles(prefixes: DataFrame, texts: DataFrame) -> DataFrame:
             values, ends = prefix.flatten().to_numpy(), prefix.offsets.to_numpy()
             row = np.repeat(np.arange(len(batch)), np.diff(ends))
             place = np.arange(ends[0], ends[-1]) - ends[row]
-            kept = np.flatnonzero(may_pass(bits.value, values))
+            kept = np.flatnonzero(may_pass(bits.value, values >> 32))
             ids, sizes = batch.column(0).take(pa.array(row[kept])), batch.column(1).take(pa.array(row[kept]))
             yield pa.RecordBatch.from_arrays([pa.array(values[kept]), ids, sizes, pa.array(place[kept])], ["shingle", "id", "size", "place"])
 
     unfolded = prefixes.where("size > 0").select("doc_id", "size", "prefix").mapInArrow(unfold, "shingle long, id long, size long, place long")
-    return unfolded.join(repeated, "shingle").join(texts.select("id", "copies"), "id")
+    return stored(unfolded.join(texts.select("id", "copies"), "id"))
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """The rows as a compressed table in the shared folder, to be read more than once."""
+    path = scratch_path(rows.sparkSession, "similar-texts")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def hub_members(shared: DataFrame) -> DataFrame:
-    """(hub, id, crowded) for every text that shares a prefix shingle with a hub.
+    """(hub, id) for every text that shares a prefix shingle with a hub, and the hub's number of `members`.
 
-    `crowded` is false if no third text is there; pairs that then fail the length or
-    the positional filter are left out.
+    Where no third text has the shingle, pairs that fail the length or the positional
+    filter are left out.
     """
     hubs = shared.groupBy("shingle").agg(F.max(F.struct("copies", (-F.col("id")).alias("minus_id"), "size", "place")).alias("h"), F.count("*").alias("texts"))
     hubs = hubs.where("texts > 1").select("shingle", (-F.col("h.minus_id")).alias("hub"), F.col("h.size").alias("hub_size"), F.col("h.place").alias("hub_place"), "texts")
-    pairs = shared.join(hubs.checkpoint(), "shingle").where("id != hub")
+    pairs = shared.join(stored(hubs), "shingle").where("id != hub")
     rest = F.least(F.col("size") - F.col("place"), F.col("hub_size") - F.col("hub_place"))
     enough = PERCENT * F.greatest("size", "hub_size") <= 100 * F.least("size", "hub_size")
     enough &= (100 + PERCENT) * (rest + F.least("place", "hub_place")) >= PERCENT * (F.col("size") + F.col("hub_size"))
-    pairs = pairs.where((F.col("texts") > 2) | enough)
-    return pairs.groupBy("hub", "id").agg(F.max(F.col("texts") > 2).alias("crowded"))
+    pairs = pairs.where((F.col("texts") > 2) | enough).select("hub", "id").distinct().checkpoint()
+    return pairs.join(pairs.groupBy("hub").agg(F.count("*").alias("members")).checkpoint(), "hub")
 
 
-def compare_to_hubs(docs: DataFrame, members: DataFrame) -> DataFrame:
-    """For each member of a hub: whether it is `linked` to it, and how it differs.
+def with_sets(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """hub, id and the shingle sets of both for every member.
 
-    `change` holds first what the member adds and then what it lacks, `cost` weighs
-    both, and `spare` is how much a set of the hub's size may differ. A member is
-    linked if its cost is no more than that.
+    The sets are made anew from the texts, which is cheaper than to keep those of all texts.
     """
-    ids = members.select(F.explode(F.array("hub", "id")).alias("id")).distinct()
-    bits = docs.sparkSession.sparkContext.broadcast(passing_values(ids, "id"))
 
-    def collect_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            batch = batch.filter(pa.array(may_pass(bits.value, batch.column(0).fill_null(0).to_numpy())))
-            sets = [x.view(np.int64) for x in shingle_sets(batch.column(1), WORDS)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), lists(sets)], ["id", "shingles"])
+    def sets(column: str) -> DataFrame:
+        bits = docs.sparkSession.sparkContext.broadcast(passing_values(members, column))
+
+        def collect_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                batch = batch.filter(pa.array(may_pass(bits.value, batch.column(0).fill_null(0).to_numpy())))
+                found = [x.view(np.int64) for x in shingle_sets(batch.column(1), WORDS)]
+                yield pa.RecordBatch.from_arrays([batch.column(0), lists(found)], [column, "shingles"])
+
+        return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(collect_sets, f"{column} long, shingles array<long>")
+
+    own = members.select("hub", "id").join(sets("id"), "id")
+    return own.join(sets("hub").withColumnRenamed("shingles", "hub_shingles"), "hub").select("hub", "id", "shingles", "hub_shingles")
 
-    sets = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(collect_sets, "id long, shingles array<long>").join(ids, "id").checkpoint()
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def compare(own: np.ndarray, hub: np.ndarray) -> tuple[int, int, np.ndarray]:
+    """(cost, spare, change) of a set against its hub.
+
+    `change` holds first what the set adds and then what it lacks, `cost` weighs both,
+    and `spare` is how much may differ. The two are similar if the cost is no more.
+    """
+    added, lacking = np.setdiff1d(own, hub, True), np.setdiff1d(hub, own, True)
+    return 100 * len(lacking) + PERCENT * len(added), (100 - PERCENT) * len(hub), np.concatenate([added, lacking])
+
+
+def link_few(members: pa.Table) -> pa.Table:
+    """(a, b) of all similar sets among a hub and its members, which are few."""
+    ids, hub = members["id"].to_numpy(), members["hub"][0].as_py()
+    pairs = zip(members["shingles"], members["hub_shingles"], strict=True)
+    costs, spares, changes = zip(*(compare(a.values.to_numpy(), b.values.to_numpy()) for a, b in pairs), strict=True)
+    costs, spare = np.array(costs), spares[0]
+    linked = costs <= spare
+    # two members are similar if (100 + PERCENT) * common changes >= both costs - spare
+    needed = costs[:, None] + costs - spare
+    ranges = np.array([np.bincount(x % RANGES, minlength=RANGES) for x in changes])
+    most = np.minimum(ranges[:, None], ranges).sum(2)
+    a, b = np.nonzero(np.triu(((100 + PERCENT) * most >= needed) & ~(linked[:, None] & linked), 1))
+    common = np.array([len(np.intersect1d(changes[i], changes[j], True)) for i, j in zip(a, b, strict=True)], np.int64)
+    similar = (100 + PERCENT) * common >= needed[a, b]
+    return pa.table({"a": np.concatenate([ids[linked], ids[a[similar]]]), "b": np.concatenate([np.full(linked.sum(), hub), ids[b[similar]]])})
+
+
+def link_many(pairs: DataFrame) -> DataFrame:
+    """(a, b) like link_few, for hubs with any number of members."""
+
+    def changes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            costs, spares, changes = [], [], []
-            for own, hub, crowded in zip(batch.column(3), batch.column(4), batch.column(2).to_pylist(), strict=True):
-                own, hub = own.values.to_numpy(), hub.values.to_numpy()
-                added, lacking = np.setdiff1d(own, hub, True), np.setdiff1d(hub, own, True)
-                costs.append(100 * len(lacking) + PERCENT * len(added))
-                spares.append((100 - PERCENT) * len(hub))
-                changes.append(np.concatenate([added, lacking]) if crowded else own[:0])
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(costs, pa.int64()), pa.array(spares, pa.int64()), lists(changes)], ["hub", "id", "cost", "spare", "change"])
-
-    both = members.join(sets, "id").join(sets.select(F.col("id").alias("hub"), F.col("shingles").alias("hub_shingles")), "hub")
-    compared = both.select("hub", "id", "crowded", "shingles", "hub_shingles").mapInArrow(compare, "hub long, id long, cost long, spare long, change array<long>")
-    return compared.withColumn("linked", F.col("cost") <= F.col("spare"))
-
-
-def links_beside_hubs(compared: DataFrame) -> DataFrame:
-    """(a, b) of similar members of one hub of which at least one isn't linked to it."""
-    crowds = compared.where(F.size("change") > 0)
-    open_ = crowds.groupBy("hub").agg(F.min("linked").alias("closed"), F.count("*").alias("n")).where("n > 1 and not closed").select("hub").checkpoint()
-    crowds = crowds.join(open_, "hub")
-    # two sets are similar if (100 + PERCENT) * common changes >= both costs - spare
+            costs, spares, found = [], [], []
+            for own, hub in zip(batch.column(2), batch.column(3), strict=True):
+                cost, spare, change = compare(own.values.to_numpy(), hub.values.to_numpy())
+                costs.append(cost), spares.append(spare), found.append(change)
+            ranges = lists([np.bincount(x % RANGES, minlength=RANGES) for x in found])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(costs, pa.int64()), pa.array(spares, pa.int64()), lists(found), ranges], ["hub", "id", "cost", "spare", "change", "ranges"])
+
+    kinds = "hub long, id long, cost long, spare long, change array<long>, ranges array<long>"
+    compared = stored(pairs.mapInArrow(changes, kinds).withColumn("linked", F.col("cost") <= F.col("spare")))
+    return compared.where("linked").select(F.col("hub").alias("a"), F.col("id").alias("b")).union(links_of_many(compared))
+
+
+def links_of_many(crowds: DataFrame) -> DataFrame:
+    """Pairs of members that share enough of the first of their changes; those that members add come first."""
     least = F.when(F.col("linked"), F.col("cost") + 1).otherwise(F.col("cost") - F.col("spare") + 1)
-    least = F.ceil(least / (100 + PERCENT)).cast("int")
-    in_range = lambda k: F.size(F.filter("change", lambda x: F.pmod(x, F.lit(RANGES)) == k))
-    rows = crowds.select(
-        "hub", "id", "cost", "spare", "linked", F.size("change").alias("n"), F.array(*map(in_range, range(RANGES))).alias("ranges"),
-        F.posexplode(F.slice("change", F.lit(1), F.greatest(F.lit(0), F.size("change") - least + 1))).alias("place", "shingle"),
-    )
-    other = rows.select("hub", "shingle", *(F.col(c).alias(f"b_{c}") for c in ("id", "cost", "linked", "n", "ranges", "place")))
-    needed = F.col("cost") + F.col("b_cost") - F.col("spare")
-    common = F.least(F.col("n") - F.col("place"), F.col("b_n") - F.col("b_place"))
-    ranges = sum((F.least(F.col("ranges")[k], F.col("b_ranges")[k]) for k in range(RANGES)), F.lit(0))
-    fits = (~F.col("linked") | ~F.col("b_linked")) & ((100 + PERCENT) * F.least(common, ranges) >= needed)
-    pairs = rows.join(other, ["hub", "shingle"]).where((F.col("id") < F.col("b_id")) & fits).select("hub", F.col("id").alias("a"), F.col("b_id").alias("b"), needed.alias("needed")).distinct()
+    first = F.size("change") - F.ceil(least / (100 + PERCENT)).cast("int") + 1
+    about = F.struct("id", "cost", "linked", F.size("change").alias("n"), "ranges")
+    rows = crowds.select("hub", "spare", about.alias("a"), F.slice("change", F.lit(1), F.greatest(F.lit(0), first)).alias("first"))
+    rows = rows.select("hub", "spare", "a", F.posexplode("first").alias("place", "shingle"))
+    other = rows.select("hub", "shingle", F.col("a").alias("b"), F.col("place").alias("b_place"))
+    needed = F.col("a.cost") + F.col("b.cost") - F.col("spare")
+    rest = F.least(F.col("a.n") - F.col("place"), F.col("b.n") - F.col("b_place"))
+    most = sum((F.least(F.col("a.ranges")[k], F.col("b.ranges")[k]) for k in range(RANGES)), F.lit(0))
+    fits = ~(F.col("a.linked") & F.col("b.linked")) & ((100 + PERCENT) * F.least(rest, most) >= needed)
+    pairs = rows.join(other, ["hub", "shingle"]).where((F.col("a.id") < F.col("b.id")) & fits)
+    pairs = pairs.select("hub", F.col("a.id").alias("a"), F.col("b.id").alias("b"), needed.alias("needed")).distinct()
     side = lambda name: crowds.select("hub", F.col("id").alias(name), F.col("change").alias(f"change_{name}"))
     verified = pairs.join(side("a"), ["hub", "a"]).join(side("b"), ["hub", "b"])
     return verified.where((100 + PERCENT) * F.size(F.array_intersect("change_a", "change_b")) >= F.col("needed")).select("a", "b")
@@ -226,14 +266,15 @@ def group_similar_texts(docs: DataFrame) -> DataFrame:
     none and are linked with nothing. Rows with equal doc_id count as one document.
     """
     checkpoint_dir(docs.sparkSession)
-    prefixes = find_prefixes(docs).checkpoint()
-    same = ["size", "a", "b"]
-    texts = prefixes.where("size > 0 and doc_id is not null").groupBy(same).agg(F.min("doc_id").alias("id"), F.count("*").alias("copies")).checkpoint()
-    members = hub_members(shared_shingles(prefixes, texts).checkpoint()).checkpoint()
-    compared = compare_to_hubs(docs, members).checkpoint()
-    links = compared.where("linked").select(F.col("hub").alias("a"), F.col("id").alias("b")).union(links_beside_hubs(compared))
+    # the prefixes themselves are made anew when they are needed, and take no room
+    prefixes, same = find_prefixes(docs), ["size", "a", "b"]
+    described = prefixes.select("doc_id", *same).checkpoint()
+    texts = described.where("size > 0 and doc_id is not null").groupBy(same).agg(F.min("doc_id").alias("id"), F.count("*").alias("copies")).checkpoint()
+    members = hub_members(shared_shingles(prefixes, texts)).checkpoint()
+    few, many = members.where(F.col("members") <= FEW), members.where(F.col("members") > FEW)
+    links = with_sets(docs, few).groupBy("hub").applyInArrow(link_few, "a long, b long").union(link_many(with_sets(docs, many)))
     components = texts.join(connect(links), "id", "left").select(*same, F.coalesce("component", "id").alias("component")).checkpoint()
-    return prefixes.select("doc_id", *same).join(components, same, "left").select(
+    return described.join(components, same, "left").select(
         "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")
     )
 

@@ -3,6 +3,7 @@ import re
 
 import pytest
 
+from hirelens.llm import similar_texts
 from hirelens.llm.similar_texts import group_similar_texts
 
 
@@ -28,9 +29,10 @@ def brute(rows):
     return {(i, len(sets[i]), find(i)) for i in ids}
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_groups_match_brute_force(spark, seed):
+@pytest.mark.parametrize(("seed", "few"), [(1, 64), (1, 3), (2, 8)])
+def test_groups_match_brute_force(spark, monkeypatch, seed, few):
     """Families of heavily and lightly edited copies, of which some have many exact copies."""
+    monkeypatch.setattr(similar_texts, "FEW", few)
     rng = random.Random(seed)
     word = lambda: "".join(rng.choice("abcdeÉ") for _ in range(rng.randrange(1, 6)))
     line = " ".join(word() for _ in range(30))
