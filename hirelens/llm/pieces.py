@@ -33,7 +33,7 @@ NORMAL = 1
 MATRIX_WIDTH = 40
 SLICE_CHARS = 1 << 20
 #: Ids are kept for so many units in each Python worker, then the later half is forgotten; a bound on memory only.
-KEPT_UNITS = 500_000
+KEPT_UNITS = 200_000
 CHECK_EVERY = 50
 NO_PIECE = np.iinfo(np.int64).max
 
