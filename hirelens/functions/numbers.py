@@ -44,13 +44,13 @@ def units_to_cents(units: Column, scale: int) -> Column:
 def mean_cents(sum_units: Column, count: Column, scale: int) -> Column:
     """sum / count rounded to cents, halves away from zero, exactly.
 
-    Uses floor((200 * S + N * 10**scale) / (2 * N * 10**scale)) over
-    non-negative integer sums, which needs no intermediate rounding.
+    Uses (200 * S + N * 10**scale) div (2 * N * 10**scale) over non-negative
+    integer sums: an integer division, so nothing is rounded on the way.
     """
     unit = 10**scale
     s = sum_units.cast("decimal(38,0)")
     n = count.cast("decimal(38,0)")
-    cents = F.floor((s * F.lit(200) + n * F.lit(unit)) / (n * F.lit(2 * unit)))
+    cents = F.call_function("div", s * F.lit(200) + n * F.lit(unit), n * F.lit(2 * unit))
     return F.when(count > 0, (cents.cast("decimal(38,0)") / F.lit(100)).cast(CENTS))
 
 

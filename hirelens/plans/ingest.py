@@ -80,21 +80,16 @@ def with_post_month(cleaned: DataFrame) -> DataFrame:
     return cleaned.withColumn("post_month", F.trunc(listing_day("date"), "month"))
 
 
-def store_by_month(export: DataFrame, table_path: str, files_per_month: int = 8) -> DataFrame:
-    """Store the cleaned postings partitioned by ``post_month``.
+def store_by_month(export: DataFrame, table_path: str) -> DataFrame:
+    """Store the cleaned postings partitioned by ``post_month``, replacing the
+    whole table.
 
     Monthly and yearly reports filtering on ``post_month`` then read only
-    their folders. Rows are spread over ``files_per_month`` buckets per month
-    by a hash of the row, which bounds the number of files per month
-    without sending a whole month to one task. Only the months present are
-    replaced.
+    their folders. Rows are gathered by month into tasks of even size, so a
+    small month is one file and a large one is written by many tasks.
     """
-    rows = with_post_month(drop_malformed(export))
-    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in POSTING_COLUMNS]), F.lit(files_per_month))
-    spread = rows.repartition("post_month", bucket)
-    return write_table(spread, table_path, partition_by=["post_month"]).withColumn(
-        "post_month", F.col("post_month").cast("date")
-    )
+    rows = with_post_month(drop_malformed(export)).hint("rebalance", "post_month")
+    return write_table(rows, table_path, partition_by=["post_month"])
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

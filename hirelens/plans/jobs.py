@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hirelens.operators.cleaning import drop_malformed as _clean
 from hirelens.operators.cleaning import key_violations as _key_violations
 from hirelens.plans import employers, ingest, models, pay, quality, reports, similarity, sketches, suite, trends, updates
+from hirelens.schema import UPDATES_SCHEMA
 from hirelens.sources.store import store_path, write_table
 from hirelens.sources.tables import (
     UPDATES,
@@ -259,6 +260,10 @@ def title_class_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trends.title_class_monthly(cleaned(spark, tables_dir), read_title_rules(spark, tables_dir))
 
 
+def company_pay_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pay.company_pay_stats(cleaned(spark, tables_dir))
+
+
 def location_pay_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pay.location_pay_stats(cleaned(spark, tables_dir))
 
@@ -333,25 +338,31 @@ def _feed_table(spark: SparkSession, name: str, feed: str, store_root: str | Non
     return store_path(spark, f"{name}_{digest}", store_root)
 
 
-def _feed(tables_dir: str) -> tuple[str, str]:
-    return tables_dir.rstrip("/"), f"{UPDATES}.parquet"
+def _feed(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
+    """The folder to stream and the names of its files: the feed is either one
+    file among the tables or a folder of part files."""
+    path = table_path(tables_dir, UPDATES)
+    files = spark.read.schema(UPDATES_SCHEMA).parquet(path).inputFiles()
+    if len(files) == 1 and files[0].endswith(f"/{UPDATES}.parquet"):
+        return tables_dir.rstrip("/"), f"{UPDATES}.parquet"
+    return path, "*"
 
 
 def stream_posting_updates(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
     """Stream the update feed into the live postings table ``postings_live_*``."""
-    feed_dir, glob = _feed(tables_dir)
+    feed_dir, glob = _feed(spark, tables_dir)
     table = _feed_table(spark, "postings_live", table_path(tables_dir, UPDATES), store_root)
     return streams.stream_posting_updates(spark, read_postings(spark, tables_dir), feed_dir, table, glob)
 
 
 def streaming_daily_listings(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
-    feed_dir, glob = _feed(tables_dir)
+    feed_dir, glob = _feed(spark, tables_dir)
     table = _feed_table(spark, "daily_listings", table_path(tables_dir, UPDATES), store_root)
     return streams.stream_daily_listings(spark, feed_dir, table, glob)
 
 
 def streaming_platform_counts(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
-    feed_dir, glob = _feed(tables_dir)
+    feed_dir, glob = _feed(spark, tables_dir)
     table = _feed_table(spark, "platform_listings", table_path(tables_dir, UPDATES), store_root)
     return streams.stream_platform_counts(spark, feed_dir, table, glob)
 

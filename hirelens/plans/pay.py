@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelens.functions.numbers import mean_cents, percent, scaled_units, units_to_cents
-from hirelens.functions.text import is_plain_decimal, quoted_items, strip_spaces, without_via_prefix
+from hirelens.functions.text import is_plain_decimal, quoted_items, strip_spaces, title_case, without_via_prefix
 from hirelens.operators.labels import with_rule_labels
 from hirelens.plans import duckdb_sql as q
 
@@ -99,6 +99,19 @@ def title_class_pay_stats(jobs: DataFrame, title_rules: DataFrame) -> DataFrame:
     )
 
 
+def company_pay_stats(jobs: DataFrame, least: int = 1) -> DataFrame:
+    """Per employer (case variants folded) with at least ``least`` paid
+    listings: their number and the median of their exact yearly pay."""
+    paid = jobs.where(is_plain_decimal("salary_standardized"))
+    pairs = paid.groupBy(
+        title_case("company_name").alias("company_name"), F.col("salary_standardized").cast("double").alias("_pay")
+    ).agg(F.count(F.lit(1)).alias("_n"))
+    stats = pairs.groupBy("company_name").agg(
+        F.sum("_n").cast("bigint").alias("paid_postings"), F.percentile("_pay", F.lit(0.5), F.col("_n")).alias("median_pay")
+    )
+    return stats.where(F.col("paid_postings") >= least)
+
+
 def location_pay_stats(jobs: DataFrame) -> DataFrame:
     """Per trimmed location: listings, paid listings and their median pay.
 

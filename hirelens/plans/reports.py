@@ -101,14 +101,17 @@ def sample_postings(jobs: DataFrame, n: int = 5, seed: int | None = None) -> Dat
 
     Each row gets a random sort key and the ``n`` smallest are kept
     (a per-task top-n and a merge; no full sort). With a seed the key is a
-    hash of the seed and the row, so the draw does not depend on how the
-    data is partitioned.
+    hash of the seed, the row and the number of the copy among identical rows,
+    so the draw does not depend on how the data is partitioned.
     """
     picked = jobs.select(*SAMPLE_COLUMNS)
     if seed is None:
         key = F.rand()
     else:
-        key = F.xxhash64(F.lit(seed), *[F.col(c) for c in SAMPLE_COLUMNS])
+        counted = picked.groupBy(*SAMPLE_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+        numbered = counted.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies"))))
+        key = F.xxhash64(F.lit(seed), "_copy", *SAMPLE_COLUMNS)
+        return numbered.orderBy(key).limit(n).select(*SAMPLE_COLUMNS)
     return picked.orderBy(key).limit(n)
 
 

@@ -53,8 +53,8 @@ SHINGLE_WORDS = 5
 
 
 def words(text: Column) -> Column:
-    """The lower-cased text split at white space, empty pieces dropped."""
-    return F.filter(F.split(F.lower(text), r"\s+"), lambda w: F.length(w) > 0)
+    """The lower-cased text split at (Unicode) white space, empty pieces dropped."""
+    return F.filter(F.split(F.lower(text), r"(?U)\s+"), lambda w: F.length(w) > 0)
 
 
 def with_shingles(df: DataFrame, words_col: str, out: str) -> DataFrame:
