@@ -1,6 +1,6 @@
 """Column expressions shared by the jobs."""
 
-from hirelens.functions.numbers import currency, mean_cents, percent, scaled_units, units_to_cents
+from hirelens.functions.numbers import amount, cents, currency, mean_cents, percent
 from hirelens.functions.text import (
     is_digits,
     is_plain_decimal,
@@ -16,6 +16,8 @@ from hirelens.functions.text import (
 )
 
 __all__ = [
+    "amount",
+    "cents",
     "currency",
     "is_digits",
     "is_plain_decimal",
@@ -25,10 +27,8 @@ __all__ = [
     "mean_cents",
     "percent",
     "quoted_items",
-    "scaled_units",
     "strip_spaces",
     "title_case",
-    "units_to_cents",
     "unquote",
     "without_via_chars",
     "without_via_prefix",

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from hirelens.functions.text import col_of
 
-CENTS = "decimal(18,2)"
+AMOUNT = "decimal(34,12)"
+CENTS = "decimal(24,2)"
 
 
 def percent(part: Column | str, whole: Column | str) -> Column:
@@ -29,29 +30,28 @@ def percent(part: Column | str, whole: Column | str) -> Column:
     return F.when(w != 0, F.round(ratio, 2).cast("double"))
 
 
-def scaled_units(value: Column | str, scale: int) -> Column:
-    """A decimal value as a whole number of 10**-scale units (bigint)."""
-    return (col_of(value).cast(f"decimal(38,{scale})") * F.lit(10**scale)).cast("bigint")
+def amount(text: Column | str) -> Column:
+    """A plain decimal text as an exact amount; NULL from 10**22 on.
+
+    Decimals after the twelfth are cut, not rounded, so the amount still rounds to the
+    same cents.
+    """
+    return F.regexp_extract(col_of(text), r"^[0-9]+(\.[0-9]{1,12})?", 0).try_cast(AMOUNT)
 
 
-def units_to_cents(units: Column, scale: int) -> Column:
-    """A whole or fractional number of 10**-scale units, rounded to cents
-    with halves away from zero."""
-    as_decimal = units.cast("decimal(38,4)") / F.lit(10**scale).cast("decimal(38,0)")
-    return F.round(as_decimal, 2).cast(CENTS)
+def cents(value: Column) -> Column:
+    """An amount rounded to cents, halves away from zero."""
+    return F.round(value, 2).cast(CENTS)
 
 
-def mean_cents(sum_units: Column, count: Column, scale: int) -> Column:
-    """sum / count rounded to cents, halves away from zero, exactly.
+def mean_cents(total: Column, count: Column) -> Column:
+    """total / count rounded to cents; NULL when there is nothing to count.
 
-    Uses (200 * S + N * 10**scale) div (2 * N * 10**scale) over non-negative
-    integer sums: an integer division, so nothing is rounded on the way.
+    The quotient has 16 decimals. A mean of n amounts in hundredths is at least
+    0.01 / n away from a half cent that it doesn't hit, so it is rounded the right way
+    for any n up to 10**14.
     """
-    unit = 10**scale
-    s = sum_units.cast("decimal(38,0)")
-    n = count.cast("decimal(38,0)")
-    cents = F.call_function("div", s * F.lit(200) + n * F.lit(unit), n * F.lit(2 * unit))
-    return F.when(count > 0, (cents.cast("decimal(38,0)") / F.lit(100)).cast(CENTS))
+    return F.when(count > 0, cents(total.cast(AMOUNT) / count.cast("decimal(20,0)")))
 
 
 def currency(cents: Column | str) -> Column:

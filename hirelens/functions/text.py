@@ -115,13 +115,3 @@ def without_via_chars(c: Column | str = "via") -> Column:
 def strip_spaces(c: Column | str) -> Column:
     """Remove leading and trailing space characters only."""
     return F.btrim(col_of(c), F.lit(" "))
-
-
-def whole_word_pattern(fragment: str) -> str:
-    """A regex finding ``fragment`` with no letter or digit right before or
-    after it. Apply it to the text padded with one space at each end."""
-    return r"[^\p{L}\p{Nd}]\Q" + fragment.replace(r"\E", r"\E\\E\Q") + r"\E[^\p{L}\p{Nd}]"
-
-
-def padded(c: Column | str) -> Column:
-    return F.concat(F.lit(" "), col_of(c), F.lit(" "))

@@ -10,14 +10,14 @@ from hirelens.operators.calendar import (
 )
 from hirelens.operators.cleaning import distinct_rows, drop_malformed, key_violations, malformed_rows
 from hirelens.operators.components import connected_components
-from hirelens.operators.distribution import distribution
-from hirelens.operators.labels import Rule, label_column, labelled_counts, rule_hits, rules_from_table, with_rule_labels
+from hirelens.operators.distribution import amount_counts, distribution
+from hirelens.operators.labels import labelled_counts, rule_hits, with_rule_labels
 from hirelens.operators.ranking import count_by, ordered_top, rank_by_value, top_counts, with_group_total
 from hirelens.operators.tags import flag_columns, item_frequency, item_occurrences, yes_no
 from hirelens.operators.upsert import newest_versions
 
 __all__ = [
-    "Rule",
+    "amount_counts",
     "calendar",
     "change_from_previous",
     "connected_components",
@@ -31,7 +31,6 @@ __all__ = [
     "item_frequency",
     "item_occurrences",
     "key_violations",
-    "label_column",
     "labelled_counts",
     "malformed_rows",
     "missing_days",
@@ -40,7 +39,6 @@ __all__ = [
     "ordered_top",
     "rank_by_value",
     "rule_hits",
-    "rules_from_table",
     "with_rule_labels",
     "top_counts",
     "with_group_total",

@@ -1,65 +1,63 @@
-"""Grouped distributions: count, min, mean, quartiles, mode and max.
+"""Grouped distributions of exact decimal amounts.
 
-Values are handled as whole numbers of 10**-scale units (bigint), which
-makes every statistic exact: the mean is rounded to cents by integer
-arithmetic and the interpolated quartiles of whole numbers are multiples
-of 0.25, which doubles hold exactly.
-
-Sums are taken in decimal(38,0), so a group of billions of rows cannot
-overflow a 64-bit total.
-
-Exact quartiles and the mode keep one (value, count) entry per distinct
-value in each group. That suits pay figures, which repeat heavily; for
-open-ended measures see ``plans.sketches.approx_pay_quantiles``, which uses
-a fixed-size quantile sketch.
+Rows are first counted per group and distinct amount, with partial counts in every
+task, so a group holding a third of all rows comes down to one row per distinct
+amount. Places in the sorted amounts then follow from running counts, and everything
+stays decimal until it is rounded to cents at the end.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirelens.functions.numbers import mean_cents, scaled_units, units_to_cents
+from hirelens.functions.numbers import amount, cents, mean_cents
+
 
-QUARTILES = (0.25, 0.5, 0.75)
+def amount_counts(df: DataFrame, key: Column, value: Column, top: Column | None = None) -> DataFrame:
+    """Per ``key`` and distinct ``value`` (NULL included): its rows ``n``, their sum
+    ``total``, and the greatest ``top`` (by default the value itself)."""
+    rows = df.select(key.alias("key"), value.alias("value"), (value if top is None else top).alias("top"))
+    return rows.groupBy("key", "value").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("value").alias("total"), F.max("top").alias("top")
+    )
 
 
-def distribution(
-    df: DataFrame,
-    key: str | Column,
-    value: str | Column,
-    scale: int = 0,
-    count_name: str = "number_of_jobs",
-    max_override: Column | None = None,
-) -> DataFrame:
-    """Per group of ``key``: count, min, avg, p25, p50, p75, mode and max of
-    the decimal ``value``, all as decimal(18,2) cents.
+def distribution(counts: DataFrame) -> DataFrame:
+    """Per ``key`` of :func:`amount_counts`: all ``rows``, the ``paid`` ones that have a
+    value, and min, mean, p25, median, p75, mode and max in cents.
 
-    ``max_override`` replaces the maximum with another aggregate already in
-    units (used to reproduce a maximum taken over text).
+    Quartiles interpolate between ranked values; the mode is the smallest of the most
+    frequent values. A group without values has NULL statistics. Where ``top`` is text,
+    the maximum is the amount that this text states.
     """
-    units = scaled_units(value, scale)
-    prepared = df.select(
-        (F.col(key) if isinstance(key, str) else key).alias("_key"), units.alias("_u"),
-        *([max_override.alias("_maxsrc")] if max_override is not None else []),
-    )
-    maximum = F.max("_u") if max_override is None else F.max("_maxsrc")
-    stats = prepared.groupBy("_key").agg(
-        F.count(F.lit(1)).alias(count_name),
-        F.min("_u").alias("_min"),
-        F.sum(F.col("_u").cast("decimal(38,0)")).alias("_sum"),
-        F.percentile("_u", F.array(*[F.lit(q) for q in QUARTILES])).alias("_q"),
-        F.mode("_u", deterministic=True).alias("_mode"),
-        maximum.alias("_max"),
+    group = Window.partitionBy("key")
+    valued = F.when(F.col("value").isNotNull(), F.col("n")).otherwise(F.lit(0))
+    placed = counts.select(
+        "*",
+        valued.alias("valued"),
+        F.sum(valued).over(group.orderBy("value").rowsBetween(Window.unboundedPreceding, 0)).alias("upto"),
+        F.sum(valued).over(group).alias("all"),
     )
-    return stats.select(
-        F.col("_key"),
-        F.col(count_name),
-        units_to_cents(F.col("_min"), scale).alias("min"),
-        mean_cents(F.col("_sum"), F.col(count_name), scale).alias("avg"),
-        units_to_cents(F.col("_q")[0], scale).alias("p25"),
-        units_to_cents(F.col("_q")[1], scale).alias("median"),
-        units_to_cents(F.col("_q")[2], scale).alias("p75"),
-        units_to_cents(F.col("_mode"), scale).alias("mode"),
-        units_to_cents(F.col("_max"), scale).alias("max"),
+
+    def at(place: Column) -> Column:
+        return F.min(F.when(F.col("upto") > place, F.col("value")))
+
+    def quartile(k: int) -> Column:
+        quarters = (F.col("all") - 1) * k
+        low, high = at(F.floor(quarters / 4)), at(F.ceil(quarters / 4))
+        return cents(low + (high - low) * F.max(quarters % 4).cast("decimal(1,0)") / 4)
+
+    most_frequent = F.min(F.when(F.col("value").isNotNull(), F.struct((-F.col("n")).alias("minus_n"), "value")))
+    top = F.max("top")
+    return placed.groupBy("key").agg(
+        F.sum("n").alias("rows"),
+        F.sum("valued").alias("paid"),
+        cents(F.min("value")).alias("min"),
+        mean_cents(F.sum("total"), F.sum("valued")).alias("mean"),
+        quartile(1).alias("p25"),
+        quartile(2).alias("median"),
+        quartile(3).alias("p75"),
+        cents(most_frequent["value"]).alias("mode"),
+        cents(amount(top) if dict(counts.dtypes)["top"] == "string" else top).alias("max"),
     )

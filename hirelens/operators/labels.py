@@ -1,105 +1,28 @@
 """Rule-based labelling: ordered (label, match kind, pattern) rules.
 
-A rule table of up to ``MAX_RULES`` rows is configuration: it is read once
-into a list and compiled into a chain of ``when`` branches that runs inside
-generated code on every executor. A larger table is treated as data and
-matched with joins instead (``rule_hits``): every distinct text is indexed
-by its substrings of up to ``KEY_CHARS`` characters at every position, each
-rule by the first ``KEY_CHARS`` characters of its pattern, and every
-(text, position, rule) candidate of the equi-join is verified exactly at
-its position. Both ways give the same labels.
+Rules meet texts in joins: every distinct text is indexed by its substrings of up to
+``KEY_CHARS`` characters at every position, each rule by the first ``KEY_CHARS``
+characters of its pattern, and every (text, position, rule) candidate of the
+equi-join is verified at its position. The rule table may have any size.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirelens.functions.text import padded, title_case, whole_word_pattern
+from hirelens.functions.text import title_case
 
-MAX_RULES = 5_000
 # Length of the substring keys that join texts to "contains" patterns.
 KEY_CHARS = 3
 
 
-@dataclass(frozen=True)
-class Rule:
-    order: int
-    label: str
-    kind: str  # "contains" or "equals"
-    pattern: str
-
-
-def small_rules(rules: DataFrame, limit: int = MAX_RULES) -> list[Rule] | None:
-    """The rule table (rule_order, label, match_kind, pattern) in order, or
-    None when it has more than ``limit`` rows."""
-    rows = rules.select("rule_order", "label", "match_kind", "pattern").limit(limit + 1).collect()
-    if len(rows) > limit:
-        return None
-    parsed = [Rule(int(r.rule_order), r.label, r.match_kind, r.pattern) for r in rows]
-    return sorted(parsed, key=lambda r: (r.order, r.label, r.kind, r.pattern))
-
-
-def rules_from_table(rules: DataFrame) -> list[Rule]:
-    """Read a rule table of at most ``MAX_RULES`` rows in order."""
-    parsed = small_rules(rules)
-    if parsed is None:
-        raise ValueError(f"more than {MAX_RULES} labelling rules; use with_rule_labels")
-    return parsed
-
-
-def _matches(rule: Rule, text: Column, whole_words: bool) -> Column:
-    if rule.kind == "equals":
-        return text == F.lit(rule.pattern)
-    if rule.kind == "contains":
-        if whole_words:
-            return padded(text).rlike(whole_word_pattern(rule.pattern))
-        return text.contains(F.lit(rule.pattern))
-    raise ValueError(f"unknown match kind {rule.kind!r}")
-
-
-def label_column(
-    rules: Sequence[Rule], text: Column | str, case_blind: bool = False, fallback: Column | None = None
-) -> Column:
-    """The label of the first rule order with a matching rule.
-
-    ``case_blind=False`` matches the text as stored: ``contains`` is a plain
-    substring test, so ``iv`` matches inside ``Quantitative``.
-    ``case_blind=True`` lower-cases the text first and matches ``contains``
-    patterns as whole words (no letter or digit right before or after).
-    Unmatched text gets ``fallback``, by default the text in title case;
-    NULL text stays NULL.
-    """
-    raw = F.col(text) if isinstance(text, str) else text
-    probe = F.lower(raw) if case_blind else raw
-    chain = None
-    for order in _orders(rules):
-        cond = None
-        for rule in order:
-            hit = _matches(rule, probe, whole_words=case_blind)
-            cond = hit if cond is None else (cond | hit)
-        label = F.lit(order[0].label)
-        chain = F.when(cond, label) if chain is None else chain.when(cond, label)
-    otherwise = title_case(raw) if fallback is None else fallback
-    return otherwise if chain is None else chain.otherwise(otherwise)
-
-
-def _orders(rules: Iterable[Rule]) -> list[list[Rule]]:
-    grouped: dict[int, list[Rule]] = {}
-    for rule in rules:
-        grouped.setdefault(rule.order, []).append(rule)
-    return [grouped[k] for k in sorted(grouped)]
-
-
 def labelled_counts(df: DataFrame, text: str, label: Column, label_name: str, count_name: str) -> DataFrame:
     """Rows per label, labelling each distinct text once.
 
     Counts per stored text first (partial counts before the shuffle), then
     labels the distinct texts and adds their counts up per label, so the
-    CASE chain runs once per distinct text instead of once per row.
+    label is made once per distinct text instead of once per row.
     """
     per_text = df.groupBy(text).agg(F.count(F.lit(1)).alias("_n"))
     return per_text.groupBy(label.alias(label_name)).agg(F.sum("_n").cast("bigint").alias(count_name))
@@ -124,8 +47,12 @@ def rule_hits(texts: DataFrame, text: str, rules: DataFrame, case_blind: bool =
     """(text, least rule order of a rule matching it) for the distinct
     non-NULL texts of ``texts`` that some rule matches, computed with joins.
 
-    Matching is that of ``label_column``. Rules are first reduced to the
-    least order per (kind, pattern). "equals" rules join on the whole text;
+    ``case_blind=False`` matches the text as stored: ``contains`` is a plain
+    substring test, so ``iv`` matches inside ``Quantitative``.
+    ``case_blind=True`` lower-cases the text first and matches ``contains``
+    patterns as whole words (no letter or digit right before or after).
+
+    Rules are first reduced to the least order per (kind, pattern). "equals" rules join on the whole text;
     "contains" rules join on their first ``KEY_CHARS`` characters (fewer for
     a shorter pattern) against the text's substrings at every position,
     then the pattern is compared at that position, so every occurrence is
@@ -192,25 +119,12 @@ def rule_hits(texts: DataFrame, text: str, rules: DataFrame, case_blind: bool =
     )
 
 
-def with_rule_labels(
-    df: DataFrame,
-    text: str,
-    rules: DataFrame,
-    out: str,
-    case_blind: bool = False,
-    max_inline: int = MAX_RULES,
-) -> DataFrame:
-    """``df`` with column ``out``: the label of ``text`` under the rule table
-    (first matching rule order; unmatched text in title case; NULL stays
-    NULL).
-
-    Up to ``max_inline`` rules run as one CASE expression; a larger table is
-    matched with ``rule_hits`` over the distinct texts of ``df`` and joined
-    back. Call it on per-text counts, so each text is labelled once.
+def with_rule_labels(df: DataFrame, text: str, rules: DataFrame, out: str, case_blind: bool = False) -> DataFrame:
+    """``df`` with column ``out``: the label of the first rule order that matches
+    ``text`` (see :func:`rule_hits`); unmatched text in title case; NULL stays NULL.
+
+    Call it on per-text counts, so each text is labelled once.
     """
-    parsed = small_rules(rules, max_inline)
-    if parsed is not None:
-        return df.withColumn(out, label_column(parsed, text, case_blind))
     labels = rules.groupBy("rule_order").agg(F.min("label").alias("_label"))
     hits = rule_hits(df.select(text), text, rules, case_blind).join(labels, "rule_order").select(
         F.col(text).alias("_lt"), "_label"

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from hirelens.functions.text import is_plain_decimal, listing_day
 
 KEY = "data_job_id"
-# A schedule's median is used once this many paid listings back it.
-MIN_GROUP = 20
+# The overall median weighs as much as this many paid listings of an employment type.
+PRIOR_LISTINGS = 20
 
 
 def _number(c: str):
@@ -30,7 +30,8 @@ def fit_pay_estimator(known: DataFrame) -> tuple[DataFrame, DataFrame, Column]:
     """Learn, from listings with a standardized yearly figure:
 
     * the factor turning stated pay (``salary_avg``) into a yearly figure,
-      per pay unit (``salary_rate``): the median of yearly / stated;
+      per pay unit (``salary_rate``): the median of yearly / stated, which
+      a sketch finds within 0.01 % of ranks;
     * the median yearly pay per employment type, with its support;
     * the overall median, as a scalar subquery.
 
@@ -44,7 +45,7 @@ def fit_pay_estimator(known: DataFrame) -> tuple[DataFrame, DataFrame, Column]:
         paid.where(F.col("_avg") > 0)
         .where(F.col("salary_rate").isNotNull())
         .groupBy("salary_rate")
-        .agg(F.percentile(F.col("_pay") / F.col("_avg"), 0.5).alias("_factor"))
+        .agg(F.percentile_approx(F.col("_pay") / F.col("_avg"), 0.5, 10_000).alias("_factor"))
     )
     medians = paid.groupBy("schedule_type").agg(
         F.percentile("_pay", 0.5).alias("_group_median"), F.count(F.lit(1)).alias("_group_n")
@@ -55,16 +56,18 @@ def fit_pay_estimator(known: DataFrame) -> tuple[DataFrame, DataFrame, Column]:
 
 def apply_pay_estimator(rows: DataFrame, fitted: tuple[DataFrame, DataFrame, Column]) -> DataFrame:
     """Estimate yearly pay for ``rows``: stated pay times its unit's factor
-    where pay is stated, else the employment type's median when it has
-    enough support, else the overall median."""
+    where pay is stated, else a mean of the employment type's median and the
+    overall one, in which the type's counts the more the more paid listings
+    it has."""
     factors, medians, overall = fitted
     med = medians.withColumnRenamed("schedule_type", "_st")
     joined = rows.join(factors, "salary_rate", "left").join(
         med, rows["schedule_type"].eqNullSafe(med["_st"]), "left"
     )
     stated = _number("salary_avg") * F.col("_factor")
-    has_group = F.col("_group_n") >= MIN_GROUP
-    estimate = F.when(stated.isNotNull(), stated).when(has_group, F.col("_group_median")).otherwise(overall)
+    has_group = F.col("_group_n").isNotNull()
+    blended = (F.col("_group_median") * F.col("_group_n") + overall * PRIOR_LISTINGS) / (F.col("_group_n") + PRIOR_LISTINGS)
+    estimate = F.coalesce(stated, blended, overall)
     basis = (
         F.when(stated.isNotNull(), F.lit("stated_pay"))
         .when(has_group, F.lit("schedule_median"))

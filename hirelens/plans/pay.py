@@ -1,33 +1,33 @@
 """Pay reports: pay units, boards that publish pay, and pay by skill,
 title class, location and work mode (remote or not).
 
-Standardized pay is read only where it is a plain decimal number, as whole
-units of 10**-4 (bigint), so means and medians are exact. Medians keep one
-(value, count) entry per distinct pay value and group; pay values repeat
-heavily, so that stays small even for a group holding a third of all rows.
+Standardized pay is read only where it is a plain decimal number, as an exact
+decimal, so means and medians are exact. A mean or median that the result's
+column cannot hold is NULL.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirelens.functions.numbers import mean_cents, percent, scaled_units, units_to_cents
+from hirelens.functions.numbers import amount, percent
 from hirelens.functions.text import is_plain_decimal, quoted_items, strip_spaces, title_case, without_via_prefix
+from hirelens.operators.distribution import amount_counts, distribution
 from hirelens.operators.labels import with_rule_labels
 from hirelens.plans import duckdb_sql as q
 
-SCALE = 4
+SCALE = 4  # decimal places that the reference SQL below reads pay with
 RESULT = "decimal(12,2)"
 
 
-def paid_units(c: str = "salary_standardized") -> Column:
-    """Pay in whole 10**-4 units where it is a plain decimal, else NULL."""
-    return F.when(is_plain_decimal(c), scaled_units(c, SCALE))
+def yearly_pay() -> Column:
+    """Standardized pay where it is a plain decimal number, else NULL."""
+    return F.when(is_plain_decimal("salary_standardized"), amount("salary_standardized"))
 
 
-def _cents(units: Column) -> Column:
-    return units_to_cents(units, SCALE).cast(RESULT)
+def _shown(statistic: str, name: str) -> Column:
+    return F.col(statistic).try_cast(RESULT).alias(name)
 
 
 def salary_rate_mix(jobs: DataFrame) -> DataFrame:
@@ -36,7 +36,7 @@ def salary_rate_mix(jobs: DataFrame) -> DataFrame:
     counts = jobs.groupBy("salary_rate").agg(
         F.count(F.lit(1)).alias("postings"), F.count("salary_standardized").alias("with_standardized")
     )
-    total = F.sum("postings").over(Window.partitionBy())
+    total = jobs.agg(F.count(F.lit(1))).scalar()
     return counts.withColumn("share_perc", percent(F.col("postings"), total))
 
 
@@ -49,23 +49,12 @@ def pay_coverage_by_platform(jobs: DataFrame) -> DataFrame:
 
 
 def skill_pay_stats(jobs: DataFrame) -> DataFrame:
-    """Per skill: paid listings asking for it, their mean and median pay.
-
-    Listings are counted per distinct (skill, pay) first, so the median
-    sees one row per distinct pay value of each skill."""
-    paid = jobs.select(paid_units().alias("_u"), "description_tokens").where(F.col("_u").isNotNull())
-    per_skill = paid.select("_u", F.explode(F.array_distinct(quoted_items("description_tokens"))).alias("skill"))
-    pairs = per_skill.groupBy("skill", "_u").agg(F.count(F.lit(1)).alias("_n"))
-    stats = pairs.groupBy("skill").agg(
-        F.sum("_n").cast("bigint").alias("paid_postings"),
-        F.sum(F.col("_u").cast("decimal(38,0)") * F.col("_n")).alias("_sum"),
-        F.percentile("_u", F.lit(0.5), F.col("_n")).alias("_median"),
-    )
+    """Per skill: paid listings asking for it, their mean and median pay."""
+    paid = jobs.select(yearly_pay().alias("pay"), "description_tokens").where(F.col("pay").isNotNull())
+    per_skill = paid.select("pay", F.explode(F.array_distinct(quoted_items("description_tokens"))).alias("skill"))
+    stats = distribution(amount_counts(per_skill, F.col("skill"), F.col("pay")))
     return stats.select(
-        "skill",
-        "paid_postings",
-        mean_cents(F.col("_sum"), F.col("paid_postings"), SCALE).cast(RESULT).alias("mean_pay"),
-        _cents(F.col("_median")).alias("median_pay"),
+        F.col("key").alias("skill"), F.col("paid").alias("paid_postings"), _shown("mean", "mean_pay"), _shown("median", "median_pay")
     )
 
 
@@ -73,29 +62,20 @@ def title_class_pay_stats(jobs: DataFrame, title_rules: DataFrame) -> DataFrame:
     """Pay per title class (case-blind whole-word title rules): paid
     listings, least, median and greatest pay.
 
-    Listings are first counted per distinct (title, pay); the rules run
-    once per such pair and the median is taken with those counts as
-    frequencies, so no per-row labelling is needed.
+    Listings are counted per distinct (title, pay) first, so the rules meet
+    each pair once and not each listing.
     """
-    pairs = (
-        jobs.select("title", paid_units().alias("_u"))
-        .where(F.col("_u").isNotNull())
-        .groupBy("title", "_u")
-        .agg(F.count(F.lit(1)).alias("_n"))
-    )
-    labelled = with_rule_labels(pairs, "title", title_rules, "title_class", case_blind=True)
-    stats = labelled.groupBy("title_class").agg(
-        F.sum("_n").cast("bigint").alias("paid_postings"),
-        F.min("_u").alias("_min"),
-        F.percentile("_u", F.lit(0.5), F.col("_n")).alias("_median"),
-        F.max("_u").alias("_max"),
+    per_title = amount_counts(jobs, F.col("title"), yearly_pay()).where(F.col("value").isNotNull())
+    labelled = with_rule_labels(per_title, "key", title_rules, "title_class", case_blind=True)
+    counts = labelled.groupBy(F.col("title_class").alias("key"), "value").agg(
+        F.sum("n").alias("n"), F.sum("total").alias("total"), F.max("top").alias("top")
     )
-    return stats.select(
-        "title_class",
-        "paid_postings",
-        _cents(F.col("_min")).alias("pay_min"),
-        _cents(F.col("_median")).alias("pay_median"),
-        _cents(F.col("_max")).alias("pay_max"),
+    return distribution(counts).select(
+        F.col("key").alias("title_class"),
+        F.col("paid").alias("paid_postings"),
+        _shown("min", "pay_min"),
+        _shown("median", "pay_median"),
+        _shown("max", "pay_max"),
     )
 
 
@@ -113,48 +93,25 @@ def company_pay_stats(jobs: DataFrame, least: int = 1) -> DataFrame:
 
 
 def location_pay_stats(jobs: DataFrame) -> DataFrame:
-    """Per trimmed location: listings, paid listings and their median pay.
-
-    Listings are counted per distinct (location, pay) first (unpaid ones
-    under a NULL pay), so the median sees one row per distinct pay value."""
-    rows = jobs.select(strip_spaces("job_location").alias("job_location"), paid_units().alias("_u"))
-    pairs = rows.groupBy("job_location", "_u").agg(F.count(F.lit(1)).alias("_n"))
-    stats = pairs.groupBy("job_location").agg(
-        F.sum("_n").cast("bigint").alias("postings"),
-        F.sum(F.when(F.col("_u").isNotNull(), F.col("_n")).otherwise(F.lit(0))).cast("bigint").alias("paid_postings"),
-        F.percentile("_u", F.lit(0.5), F.col("_n")).alias("_median"),
+    """Per trimmed location: listings, paid listings and their median pay."""
+    stats = distribution(amount_counts(jobs, strip_spaces("job_location"), yearly_pay()))
+    return stats.select(
+        F.col("key").alias("job_location"), F.col("rows").alias("postings"), F.col("paid").alias("paid_postings"), _shown("median", "median_pay")
     )
-    return stats.select("job_location", "postings", "paid_postings", _cents(F.col("_median")).alias("median_pay"))
 
 
 def remote_pay_stats(jobs: DataFrame) -> DataFrame:
     """Pay of remote against other listings: per work mode (``remote`` where
     ``work_from_home`` is 'True', else ``not_remote``), listings, paid
-    listings, their share, and mean and median standardized yearly pay.
-
-    Listings are counted per distinct (mode, pay) first; the median takes
-    those counts as frequencies, so the second grouping sees one row per
-    distinct pay value of each mode however many listings share it.
-    """
+    listings, their share, and mean and median standardized yearly pay."""
     mode = F.when(F.col("work_from_home") == F.lit("True"), F.lit("remote")).otherwise(F.lit("not_remote"))
-    pairs = (
-        jobs.select(mode.alias("work_mode"), paid_units().alias("_u"))
-        .groupBy("work_mode", "_u")
-        .agg(F.count(F.lit(1)).alias("_n"))
-    )
-    stats = pairs.groupBy("work_mode").agg(
-        F.sum("_n").cast("bigint").alias("postings"),
-        F.sum(F.when(F.col("_u").isNotNull(), F.col("_n")).otherwise(F.lit(0))).cast("bigint").alias("paid_postings"),
-        F.sum(F.col("_u").cast("decimal(38,0)") * F.col("_n")).alias("_sum"),
-        F.percentile("_u", F.lit(0.5), F.col("_n")).alias("_median"),
-    )
-    return stats.select(
-        "work_mode",
-        "postings",
-        "paid_postings",
-        percent(F.col("paid_postings"), F.col("postings")).alias("paid_perc"),
-        mean_cents(F.col("_sum"), F.col("paid_postings"), SCALE).cast(RESULT).alias("mean_pay"),
-        _cents(F.col("_median")).alias("median_pay"),
+    return distribution(amount_counts(jobs, mode, yearly_pay())).select(
+        F.col("key").alias("work_mode"),
+        F.col("rows").alias("postings"),
+        F.col("paid").alias("paid_postings"),
+        percent(F.col("paid"), F.col("rows")).alias("paid_perc"),
+        _shown("mean", "mean_pay"),
+        _shown("median", "median_pay"),
     )
 
 

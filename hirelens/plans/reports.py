@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirelens.functions.numbers import currency, percent
+from hirelens.functions.numbers import amount, currency, percent
 from hirelens.functions.text import (
     is_digits,
     is_plain_decimal,
@@ -28,7 +28,7 @@ from hirelens.functions.text import (
     without_via_prefix,
 )
 from hirelens.operators.calendar import change_from_previous, missing_days
-from hirelens.operators.distribution import distribution
+from hirelens.operators.distribution import amount_counts, distribution
 from hirelens.operators.labels import labelled_counts, with_rule_labels
 from hirelens.operators.ranking import count_by, ordered_top, rank_by_value, top_counts
 from hirelens.operators.tags import flag_columns, item_frequency
@@ -46,7 +46,7 @@ BENEFIT_FLAGS: tuple[tuple[str, str], ...] = (
     ("paid_time_off", "Paid time off"),
 )
 
-# Decimal places kept when pay is read exactly (corrected pay statistics).
+# Decimal places that the reference SQL below reads pay with.
 PAY_SCALE = 4
 
 
@@ -134,10 +134,10 @@ def salary_coverage(jobs: DataFrame) -> DataFrame:
 
 def _pay_columns(stats: DataFrame, label: str, prefix: str) -> DataFrame:
     return stats.select(
-        F.col("_key").alias(label),
-        "number_of_jobs",
+        F.col("key").alias(label),
+        F.col("rows").alias("number_of_jobs"),
         currency("min").alias(f"{prefix}_min"),
-        currency("avg").alias(f"{prefix}_avg"),
+        currency("mean").alias(f"{prefix}_avg"),
         currency("p25").alias(f"{prefix}_25_perc"),
         currency("median").alias(f"{prefix}_median"),
         currency("p75").alias(f"{prefix}_75_perc"),
@@ -171,11 +171,11 @@ def hourly_pay_stats(jobs: DataFrame, schedule_groups: DataFrame, corrected: boo
     pay = F.col("salary_hourly")
     if corrected:
         rows = merged_schedule(jobs.where(is_plain_decimal(pay)), schedule_groups, "Unknown")
-        stats = distribution(rows, "_schedule", pay.cast(f"decimal(38,{PAY_SCALE})"), PAY_SCALE)
+        counts = amount_counts(rows, F.col("_schedule"), amount(pay))
     else:
         rows = merged_schedule(jobs.where(is_digits(pay)), schedule_groups, "Uknown")
-        stats = distribution(rows, "_schedule", pay.cast("decimal(38,0)"), 0, max_override=pay)
-    return _pay_columns(stats, "hourly_rate_schedule_type", "hourly")
+        counts = amount_counts(rows, F.col("_schedule"), amount(pay), top=pay)
+    return _pay_columns(distribution(counts), "hourly_rate_schedule_type", "hourly")
 
 
 def yearly_pay_stats(jobs: DataFrame, corrected: bool = False) -> DataFrame:
@@ -190,11 +190,11 @@ def yearly_pay_stats(jobs: DataFrame, corrected: bool = False) -> DataFrame:
     if corrected:
         rows = jobs.where(is_plain_decimal(pay))
         key = F.coalesce(F.col("schedule_type"), F.lit("Unknown"))
-        stats = distribution(rows, key, pay.cast(f"decimal(38,{PAY_SCALE})"), PAY_SCALE)
+        stats = distribution(amount_counts(rows, key, amount(pay)))
     else:
         rows = jobs.where(is_digits(pay))
-        stats = distribution(rows, "schedule_type", pay.cast("decimal(38,0)"), 0)
-        stats = stats.withColumn("_key", F.coalesce(F.col("_key"), F.lit("Unknown")))
+        stats = distribution(amount_counts(rows, F.col("schedule_type"), amount(pay)))
+        stats = stats.withColumn("key", F.coalesce("key", F.lit("Unknown")))
     return _pay_columns(stats, "yearly_rate_schedule_type", "yearly")
 
 

@@ -1,11 +1,12 @@
-"""Rule labelling: the CASE expression and the join-based matcher for large
-rule tables must give every text the same label. Titles and rules here are
-made up for the tests."""
+"""Rule labelling against a plain loop over the rules. Titles and rules here
+are made up for the tests."""
 
 from __future__ import annotations
 
 import pytest
+import regex
 
+from hirelens.functions.text import title_case
 from hirelens.operators.labels import with_rule_labels
 from hirelens.sources.tables import read_postings, read_title_rules
 from tests.conftest import data_dir
@@ -28,43 +29,39 @@ TITLES = [
 ]
 
 
-def _labels(spark, titles, rules, case_blind, max_inline):
-    df = spark.createDataFrame([(t,) for t in titles], "title string")
-    got = with_rule_labels(df, "title", rules, "label", case_blind=case_blind, max_inline=max_inline)
-    return sorted(((r.title, r.label) for r in got.collect()), key=repr)
+def _expected(title, rules, case_blind):
+    """The label of the first matching rule; None for an unmatched or NULL title."""
+    text = title.lower() if title is not None and case_blind else title
+    for _, label, kind, pattern in sorted(rules) if text is not None else ():
+        whole_word = r"(?<![\p{L}\p{Nd}])" + regex.escape(pattern) + r"(?![\p{L}\p{Nd}])"
+        if text == pattern if kind == "equals" else regex.search(whole_word, text) if case_blind else pattern in text:
+            return label
+    return None
 
 
-@pytest.mark.parametrize("case_blind", [False, True])
-def test_join_matcher_equals_case_expression_on_edge_titles(spark, case_blind):
-    rules = spark.createDataFrame(RULES, "rule_order int, label string, match_kind string, pattern string")
-    inline = _labels(spark, TITLES, rules, case_blind, 10_000)
-    joined = _labels(spark, TITLES, rules, case_blind, 0)
-    assert joined == inline
+def _check(titles, rules, case_blind):
+    rows = with_rule_labels(titles, "title", rules, "label", case_blind=case_blind).withColumn("cased", title_case("title")).collect()
+    ordered = [(r.rule_order, r.label, r.match_kind, r.pattern) for r in rules.collect()]
+    assert len(rows) == titles.count()
+    for r in rows:
+        assert r.label == (_expected(r.title, ordered, case_blind) or r.cased), r.title
 
 
 @pytest.mark.parametrize("case_blind", [False, True])
-def test_empty_pattern_matches_like_the_case_expression(spark, case_blind):
-    rules = spark.createDataFrame(
-        RULES + [(8, "Empty", "contains", "")], "rule_order int, label string, match_kind string, pattern string"
-    )
-    assert _labels(spark, TITLES, rules, case_blind, 0) == _labels(spark, TITLES, rules, case_blind, 10_000)
+@pytest.mark.parametrize("more", [[], [(8, "Empty", "contains", "")]])
+def test_labels_of_edge_titles(spark, case_blind, more):
+    rules = spark.createDataFrame(RULES + more, "rule_order int, label string, match_kind string, pattern string")
+    _check(spark.createDataFrame([(t,) for t in TITLES], "title string"), rules, case_blind)
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("case_blind", [False, True])
-def test_join_matcher_equals_case_expression_on_sample_titles(spark, folder, case_blind):
+def test_labels_of_sample_titles(spark, folder, case_blind):
     tables = data_dir(folder)
-    titles = read_postings(spark, tables).groupBy("title").count()
-    rules = read_title_rules(spark, tables)
-    inline = with_rule_labels(titles, "title", rules, "label", case_blind=case_blind)
-    joined = with_rule_labels(titles, "title", rules, "label", case_blind=case_blind, max_inline=0)
-    assert sorted(map(tuple, joined.collect()), key=repr) == sorted(map(tuple, inline.collect()), key=repr)
+    _check(read_postings(spark, tables).select("title").distinct(), read_title_rules(spark, tables), case_blind)
 
 
-def test_unknown_match_kind_is_refused_by_both_paths(spark):
+def test_unknown_match_kind_is_refused(spark):
     rules = spark.createDataFrame([(1, "A", "regex", "a.*")], "rule_order int, label string, match_kind string, pattern string")
-    df = spark.createDataFrame([("abc",)], "title string")
-    with pytest.raises(ValueError):
-        with_rule_labels(df, "title", rules, "label")
     with pytest.raises(ValueError):
-        with_rule_labels(df, "title", rules, "label", max_inline=0)
+        with_rule_labels(spark.createDataFrame([("abc",)], "title string"), "title", rules, "label")

@@ -322,3 +322,11 @@ def test_remote_pay_stats_split_and_exact_median(spark):
     assert str(got["remote"].median_pay) == "75000.25" and str(got["remote"].mean_pay) == "75000.25"
     assert got["not_remote"].postings == 2 and got["not_remote"].paid_postings == 1
     assert str(got["not_remote"].median_pay) == "70000.00" and got["not_remote"].paid_perc == 50.0
+
+
+def test_pay_is_exact_to_the_last_decimal_and_for_any_length(spark):
+    df, groups = _hourly(spark, ["20.00496"])
+    assert reports.hourly_pay_stats(df, groups, corrected=True).first().hourly_max == "$20.00"
+    df, groups = _hourly(spark, ["12345678901234567890", "15", "15", "16"])
+    row = reports.hourly_pay_stats(df, groups).first()
+    assert (row.number_of_jobs, row.hourly_min, row.hourly_median, row.hourly_mode) == (4, "$15.00", "$15.50", "$15.00")

@@ -35,7 +35,7 @@ def test_streams_read_a_feed_of_part_files(spark, scratch):
 
 
 def test_mean_just_under_half_a_cent_is_rounded_down(spark):
-    row = spark.range(1).select(mean_cents(F.lit(4_999_900).cast("long"), F.lit(100_000).cast("long"), 4).alias("m")).first()
+    row = spark.range(1).select(mean_cents(F.lit("499.99").cast("decimal(38,12)"), F.lit(100_000)).alias("m")).first()
     assert str(row.m) == "0.00"
 
 
