@@ -40,7 +40,8 @@ def connected_components(memberships: DataFrame, node: str = "node", key: str =
 
     while True:
         # least label seen by every key, then by every node through its keys
-        per_key = linked.join(labels, "n").groupBy("k").agg(F.min("c").alias("kc"))
+        # (cut here, so that both sides of the next join are plain shuffles, whose hot keys Spark can split)
+        per_key = linked.join(labels, "n").groupBy("k").agg(F.min("c").alias("kc")).checkpoint()
         reached = linked.join(per_key, "k").groupBy("n").agg(F.min("kc").alias("rc"))
         stepped = labels.join(reached, "n", "left").select(
             "n", F.least("c", F.coalesce("rc", "c")).alias("c")

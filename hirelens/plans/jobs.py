@@ -22,9 +22,13 @@ from hirelens.plans import employers, ingest, models, pay, quality, reports, sim
 from hirelens.schema import UPDATES_SCHEMA
 from hirelens.sources.store import store_path, write_table
 from hirelens.sources.tables import (
+    EDITED_REPOSTS,
     UPDATES,
+    conform_postings,
+    read_export_csv,
     read_postings,
     read_schedule_groups,
+    read_table,
     read_title_rules,
     read_updates,
     table_path,
@@ -154,6 +158,12 @@ def load_postings(spark: SparkSession, tables_dir: str, store_root: str | None =
     return ingest.store_postings(read_postings(spark, tables_dir), store_path(spark, "postings_export", store_root))
 
 
+def load_csv_export(spark: SparkSession, csv_path: str, store_root: str | None = None) -> DataFrame:
+    """Store a CSV export, a file or a folder of files, as ``postings_export``; a record
+    that does not fit the layout fails the load and leaves the stored table alone."""
+    return ingest.store_postings(read_export_csv(spark, csv_path), store_path(spark, "postings_export", store_root))
+
+
 def key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _key_violations(read_postings(spark, tables_dir), "data_job_id")
 
@@ -237,6 +247,10 @@ def company_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.company_name_variants(read_postings(spark, tables_dir))
 
 
+def platform_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.platform_overlap(cleaned(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- pay
 
 
@@ -378,6 +392,12 @@ def near_duplicate_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return similarity.near_duplicate_postings(cleaned(spark, tables_dir))
 
 
+def near_duplicate_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Over the export together with the table of edited re-posts."""
+    edited = _clean(conform_postings(read_table(spark, tables_dir, EDITED_REPOSTS)))
+    return similarity.near_duplicate_clusters(cleaned(spark, tables_dir).union(edited))
+
+
 def approx_unique_descriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sketches.approx_unique_descriptions(cleaned(spark, tables_dir))
 

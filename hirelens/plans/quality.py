@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from hirelens.functions.numbers import percent
-from hirelens.functions.text import quoted_items
+from hirelens.functions.text import quoted_items, without_via_prefix
 from hirelens.plans import duckdb_sql as q
 from hirelens.plans.reports import description_digest
 from hirelens.schema import POSTING_COLUMNS
@@ -97,6 +97,27 @@ def company_name_variants(export: DataFrame) -> DataFrame:
     return grouped.where(F.col("spelling_count") >= 2)
 
 
+def platform_overlap(jobs: DataFrame) -> DataFrame:
+    """Per ordered pair of job boards ('via ' removed) with a common advert: the
+    first board's adverts, those also on the other, and their share.
+
+    An advert is a distinct (company, text). Adverts are counted by the set of
+    boards that carry them, so pairs are made once per distinct set.
+    """
+    advert = F.sha2(F.to_json(F.struct("company_name", "description")), 256)
+    listed = jobs.where(F.col("via").isNotNull() & F.col("description").isNotNull())
+    boards = listed.groupBy(advert.alias("advert")).agg(F.array_sort(F.collect_set(without_via_prefix("via"))).alias("boards"))
+    sets = boards.groupBy("boards").agg(F.count(F.lit(1)).alias("n"))
+    pairs = sets.select("boards", "n", F.explode("boards").alias("platform")).select(
+        "platform", F.explode("boards").alias("other_platform"), "n"
+    )
+    counts = pairs.groupBy("platform", "other_platform").agg(F.sum("n").alias("shared_adverts"))
+    own = counts.where("platform = other_platform").select("platform", F.col("shared_adverts").alias("adverts"))
+    shared = counts.where("platform != other_platform").join(own, "platform")
+    share = percent(F.col("shared_adverts"), F.col("adverts"))
+    return shared.select("platform", "other_platform", "adverts", "shared_adverts", share.alias("shared_perc"))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 
@@ -135,3 +156,13 @@ COMPANY_NAME_VARIANTS_SQL = r"""WITH n AS (
 SELECT normalized_name, list_sort(list(DISTINCT company_name)) AS spellings,
        count(DISTINCT company_name) AS spelling_count, count(*) AS posting_count
 FROM n WHERE length(normalized_name) > 0 GROUP BY normalized_name HAVING count(DISTINCT company_name) >= 2"""
+
+PLATFORM_OVERLAP_SQL = f"""WITH {q.CLEANED},
+a AS (SELECT DISTINCT {q.via_prefix_removed()} AS platform, company_name, description FROM cleaned
+      WHERE via IS NOT NULL AND description IS NOT NULL),
+n AS (SELECT platform, count(*) AS adverts FROM a GROUP BY platform),
+s AS (SELECT a.platform, b.platform AS other_platform, count(*) AS shared_adverts FROM a JOIN a AS b
+      ON a.description = b.description AND a.company_name IS NOT DISTINCT FROM b.company_name
+      AND a.platform <> b.platform GROUP BY 1, 2)
+SELECT platform, other_platform, adverts, shared_adverts, {q.pct('shared_adverts', 'adverts')} AS shared_perc
+FROM s JOIN n USING (platform)"""

@@ -71,26 +71,29 @@ def jaccard(a: Column, b: Column) -> Column:
     return F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b))
 
 
-def near_duplicate_postings(
+def _texts_of_ids(jobs: DataFrame) -> DataFrame:
+    """(id, digest of its text) of every listing that has both."""
+    rows = jobs.where(F.col(KEY).isNotNull() & F.col("description").isNotNull())
+    return rows.select(KEY, F.sha2("description", 256).alias("_text"))
+
+
+def near_duplicate_texts(
     jobs: DataFrame, threshold: float = 0.7, bands: int = 16, rows_per_band: int = 8, seed: int = 17
 ) -> DataFrame:
-    """Pairs of listings (id_a < id_b) whose advert texts differ but whose
-    5-word shingle sets have Jaccard similarity at least ``threshold``.
+    """Pairs (_a, _b) of digests of differing advert texts whose 5-word shingle
+    sets have a Jaccard ``similarity`` of at least ``threshold``.
 
     Texts are reduced to distinct texts first (re-posts share one). Each
     distinct text gets ``bands * rows_per_band`` MinHash values (Spark ML);
     two texts become candidates when all values of some band agree, which
     for 16 bands of 8 finds a pair of similarity 0.9 with probability
     0.9999. Candidates are found by an equi-join on (band, band digest),
-    each pair kept at the first band its two texts share, and every
-    candidate is verified with its exact Jaccard similarity, computed
-    on 64-bit hashes of the shingles. Verified text pairs are then expanded
-    to the listings carrying them.
+    each pair kept at the first band its two texts share. Pairs whose sets
+    differ too much in size are dropped before the sets are fetched, and the
+    others are verified with their exact Jaccard similarity, computed on
+    64-bit hashes of the shingles.
     """
     checkpoint_dir(jobs.sparkSession)
-    docs = jobs.where(F.col(KEY).isNotNull() & F.col("description").isNotNull()).select(
-        KEY, F.sha2("description", 256).alias("_text")
-    )
     texts = (
         jobs.where(F.col(KEY).isNotNull() & F.col("description").isNotNull())
         .groupBy(F.sha2("description", 256).alias("_text"))
@@ -108,40 +111,73 @@ def near_duplicate_postings(
 
     digests = signed.select(
         "_text",
+        F.size("_set").alias("_size"),
         F.transform(
             F.sequence(F.lit(0), F.lit(bands - 1)),
             lambda b: F.xxhash64(F.slice("_sig", b * rows_per_band + 1, rows_per_band)),
         ).alias("_digests"),
     )
-    band_keys = digests.select("_text", "_digests", F.posexplode("_digests").alias("_band", "_bucket"))
-    left = band_keys.select(F.col("_text").alias("_a"), F.col("_digests").alias("_da"), "_band", "_bucket")
-    right = band_keys.select(F.col("_text").alias("_b"), F.col("_digests").alias("_db"), "_band", "_bucket")
+    band_keys = digests.select("_text", "_size", "_digests", F.posexplode("_digests").alias("_band", "_bucket"))
+    left = band_keys.select(F.col("_text").alias("_a"), F.col("_size").alias("_na"), F.col("_digests").alias("_da"), "_band", "_bucket")
+    right = band_keys.select(F.col("_text").alias("_b"), F.col("_size").alias("_nb"), F.col("_digests").alias("_db"), "_band", "_bucket")
     # a pair agreeing on several bands is kept only at the first of them,
     # so every candidate pair appears once without a de-duplicating shuffle
     earlier = F.zip_with(F.slice("_da", 1, F.col("_band")), F.slice("_db", 1, F.col("_band")), lambda x, y: x == y)
     candidates = (
         left.join(right, ["_band", "_bucket"])
+        .where(F.least("_na", "_nb") >= threshold * F.greatest("_na", "_nb"))
         .where((F.col("_a") < F.col("_b")) & ~F.exists(earlier, lambda same: same))
         .select("_a", "_b")
     )
 
     sets = signed.select("_text", "_set")
-    scored = (
+    return (
         candidates.join(sets.select(F.col("_text").alias("_a"), F.col("_set").alias("_sa")), "_a")
         .join(sets.select(F.col("_text").alias("_b"), F.col("_set").alias("_sb")), "_b")
         .select("_a", "_b", jaccard(F.col("_sa"), F.col("_sb")).alias("similarity"))
         .where(F.col("similarity") >= threshold)
     )
-    ids_a = docs.select(F.col("_text").alias("_a"), F.col(KEY).alias("_ia"))
-    ids_b = docs.select(F.col("_text").alias("_b"), F.col(KEY).alias("_ib"))
+
+
+def near_duplicate_postings(jobs: DataFrame) -> DataFrame:
+    """Pairs of listings (id_a < id_b) that carry the two texts of a pair of
+    :func:`near_duplicate_texts`.
+
+    A text with many re-posts gives a pair for each of them;
+    :func:`near_duplicate_clusters` says the same with one row per listing.
+    """
+    docs = _texts_of_ids(jobs)
     pairs = (
-        scored.join(ids_a, "_a")
-        .join(ids_b, "_b")
+        near_duplicate_texts(jobs)
+        .join(docs.select(F.col("_text").alias("_a"), F.col(KEY).alias("_ia")), "_a")
+        .join(docs.select(F.col("_text").alias("_b"), F.col(KEY).alias("_ib")), "_b")
         .where(F.col("_ia") != F.col("_ib"))
-        .select(
-            F.least("_ia", "_ib").alias("id_a"),
-            F.greatest("_ia", "_ib").alias("id_b"),
-            "similarity",
-        )
+        .select(F.least("_ia", "_ib").alias("id_a"), F.greatest("_ia", "_ib").alias("id_b"), "similarity")
     )
     return pairs.groupBy("id_a", "id_b").agg(F.max("similarity").alias("similarity"))
+
+
+def near_duplicate_clusters(jobs: DataFrame) -> DataFrame:
+    """Clusters of lightly edited re-posts: per listing id the least and the
+    greatest id of its cluster and the cluster's number of ids.
+
+    Ids are linked, over any number of steps, by identical texts and by pairs
+    of :func:`near_duplicate_texts`. Clusters of identical texts only are left
+    out. A pair of texts links one id of each, since the others share theirs.
+    """
+    docs = _texts_of_ids(jobs).distinct()
+    ids = docs.groupBy("_text").agg(F.min(KEY).alias("node"), F.max(KEY).alias("last"))
+    pairs = near_duplicate_texts(jobs).select(F.explode(F.array("_a", "_b")).alias("_text"), F.concat("_a", "_b").alias("key"))
+    ends = pairs.join(ids, "_text").select("node", "key", "last").checkpoint()
+    components = connected_components(
+        docs.select(F.col(KEY).alias("node"), F.col("_text").alias("key")).union(ends.select("node", "key"))
+    )
+    # two texts of one and the same id are no link
+    edited = ends.groupBy("key").agg(F.min("node").alias("node"), F.max("last").alias("last")).where("node < last")
+    kept = components.join(edited, "node", "left_semi").select("component").distinct()
+    sizes = components.join(kept, "component", "left_semi").groupBy("component").agg(
+        F.max("node").alias("max_job_id"), F.count(F.lit(1)).alias("cluster_size")
+    )
+    return components.join(sizes, "component").select(
+        F.col("node").alias(KEY), F.col("component").alias("cluster_id"), "max_job_id", "cluster_size"
+    )

@@ -50,7 +50,8 @@ def update_field_changes(postings: DataFrame, updates: DataFrame) -> DataFrame:
     """Per column: update rows whose value differs from the listing's export
     row (NULL vs value differs, NULL vs NULL does not), and all compared
     rows. Ids with several different export rows are left out."""
-    base = _single_row_ids(postings).select(KEY, *[F.col(c).alias(f"_b_{c}") for c in TEXT_COLUMNS])
+    exported = postings.join(updates.select(KEY).distinct(), KEY, "left_semi")
+    base = _single_row_ids(exported).select(KEY, *[F.col(c).alias(f"_b_{c}") for c in TEXT_COLUMNS])
     pairs = updates.select(KEY, *TEXT_COLUMNS).join(base, KEY, "inner")
     measures = [F.count(F.lit(1)).alias("_pairs")] + [
         F.count_if(~F.col(c).eqNullSafe(F.col(f"_b_{c}"))).alias(f"_c{i}") for i, c in enumerate(TEXT_COLUMNS)
@@ -101,14 +102,16 @@ def update_conflicts(updates: DataFrame) -> DataFrame:
 
     Per (id, export time) with differing rows: how many rows, how many
     distinct rows, and how many distinct pay and schedule values (NULL
-    counted as a value). Distinct counts run as grouped aggregations with
-    partial counts, so an id re-exported very often is reduced in each
-    task before the shuffle.
+    counted as a value). Rows are first counted by a digest of their columns,
+    so only short rows are shuffled and told apart.
     """
-    row = F.struct(*[F.col(c) for c in POSTING_COLUMNS])
-    groups = updates.groupBy(KEY, "exported_at").agg(
-        F.count(F.lit(1)).alias("versions"),
-        F.count_distinct(row).alias("distinct_rows"),
+    row = F.sha2(F.to_json(F.struct(*POSTING_COLUMNS), {"ignoreNullFields": "false"}), 256)
+    distinct = updates.groupBy(KEY, "exported_at", row.alias("row"), "salary_standardized", "schedule_type").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    groups = distinct.groupBy(KEY, "exported_at").agg(
+        F.sum("n").alias("versions"),
+        F.count(F.lit(1)).alias("distinct_rows"),
         F.count_distinct(F.struct("salary_standardized")).alias("pay_values"),
         F.count_distinct(F.struct("schedule_type")).alias("schedule_values"),
     )

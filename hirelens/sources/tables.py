@@ -9,6 +9,7 @@ from hirelens.schema import POSTING_COLUMNS, POSTINGS_SCHEMA, UPDATES_SCHEMA
 
 POSTINGS = "job_postings"
 UPDATES = "posting_updates"
+EDITED_REPOSTS = "edited_reposts"
 TITLE_RULES = "title_rules"
 SCHEDULE_GROUPS = "schedule_groups"
 

@@ -30,7 +30,7 @@ from hirelens.functions.text import listing_day, without_via_prefix
 from hirelens.operators.upsert import newest_versions
 from hirelens.plans.updates import KEY, VERSION_ORDER, as_versions
 from hirelens.schema import UPDATES_SCHEMA
-from hirelens.sources.store import write_table
+from hirelens.sources.store import is_stored, write_table
 
 PROGRESS = "_progress"
 
@@ -72,13 +72,14 @@ def stream_posting_updates(
 ) -> DataFrame:
     """Upsert the update feed into the postings table at ``table_path``.
 
-    ``postings`` is the starting export; it is stored once as the table's
-    base. The stream runs until the feed is read to its end
+    ``postings`` is the starting export; the first start stores it as the
+    table's base, later ones go on from there. The stream runs until the feed is read to its end
     (``availableNow``) and the current table is returned.
     """
-    base = write_table(as_versions(postings), f"{table_path}/base")
-    # an empty batch folder, so the table reads the same before any batch
-    base.limit(0).write.mode("overwrite").parquet(f"{table_path}/updates/batch=-1")
+    if not is_stored(spark, f"{table_path}/base"):
+        base = write_table(as_versions(postings), f"{table_path}/base")
+        # an empty batch folder, so the table reads the same before any batch
+        base.limit(0).write.mode("overwrite").parquet(f"{table_path}/updates/batch=-1")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         newest = newest_versions(batch, KEY, VERSION_ORDER)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from hirelens.plans import ingest, jobs, models, similarity, sketches, updates
 from hirelens.schema import POSTING_COLUMNS, POSTINGS_SCHEMA
+from hirelens.sources.store import write_table
 from hirelens.sources.tables import read_export_csv, read_postings, read_updates
 from hirelens.streaming import updates as streams
 from tests.conftest import as_bag, data_dir
@@ -134,6 +135,30 @@ def test_near_duplicates_against_all_pairs(spark):
     assert strong and sum(p in got for p in strong) >= 0.9 * len(strong)
 
 
+def test_clusters_of_edited_texts_on_built_rows(spark):
+    rng = random.Random(5)
+    first, second, third = ([f"w{rng.randrange(500)}" for _ in range(80)] for _ in range(3))
+    edited = lambda words: " ".join([*words[:-1], "changed"])
+    texts = [
+        (9, " ".join(first)), (4, edited(first)), (7, " ".join(first)),
+        (1, " ".join(second)), (2, " ".join(second)),  # identical only: no cluster
+        (3, " ".join(third)), (3, edited(third)),  # two texts of one id: no link
+        (5, None), (None, edited(first)),
+    ]
+    rows = postings(spark, [{"data_job_id": i, "description": t} for i, t in texts + texts[:2]])
+    got = {tuple(r) for r in similarity.near_duplicate_clusters(rows).collect()}
+    assert got == {(i, 4, 9, 3) for i in (4, 7, 9)}
+
+
+def test_a_failed_write_leaves_the_old_table(spark, scratch):
+    path = os.path.join(fresh(scratch, "kept"), "table")
+    write_table(spark.range(3), path)
+    with pytest.raises(Exception):
+        write_table(spark.range(3).select(F.raise_error(F.lit("made up for the test")).cast("long").alias("id")), path)
+    assert spark.read.parquet(path).count() == 3
+    assert write_table(spark.range(2), path).count() == 2
+
+
 # ---------------------------------------------------------------- sketches
 
 
