@@ -12,10 +12,19 @@ from hirelens.llm import contamination, languages, pieces, similar_texts, toxici
 from hirelens.session import scratch_path
 
 
+def without_documents(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The rows of `docs` whose doc_id is not among those of `dropped`.
+
+    The ids are stored first: Spark then plans the join by their true size, and moves
+    no texts between tasks where the ids are few.
+    """
+    return docs.join(similar_texts.stored(dropped.select("doc_id")), "doc_id", "left_anti").select(docs.columns)
+
+
 def in_known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop documents without text in a known language."""
     judged = languages.languages_of_documents(docs)
-    return docs.join(judged.where(judged.language == languages.UNKNOWN).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return without_documents(docs, judged.where(judged.language == languages.UNKNOWN))
 
 
 def not_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -26,7 +35,7 @@ def not_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Of every group of similar documents, keep the one with the least id."""
     groups = similar_texts.group_similar_texts(docs)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return without_documents(docs, groups.where("doc_id != component_id"))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
