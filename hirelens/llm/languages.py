@@ -4,6 +4,9 @@ For every text, the likelihood of its byte trigrams is combined with what was
 declared for it (a markup attribute or catalogue entry), and with a prior for its
 host. Host priors are smoothed by those of the address suffix, and these by the
 overall shares of languages, so that small hosts lean on larger groups.
+
+Texts in any other language are told by a fifth choice, UNKNOWN: the closest of several
+other languages, or trigrams that no language explains, such as those of other scripts.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirelens.llm.language_samples import SAMPLES
 from hirelens.llm.shingles import text_slices
 from hirelens.llm.training import spread_sample
 from hirelens.llm.url_rules import url_host
@@ -22,6 +26,7 @@ from hirelens.session import checkpoint_dir
 
 LANGUAGES = ("de", "en", "es", "fr")
 UNKNOWN = "und"
+CHOICES = (*LANGUAGES, UNKNOWN)
 #: Texts with a declared language from which the trigrams are learned, at most (about).
 TRAINING_ROWS = 10_000
 CELLS = 1 << 14
@@ -30,6 +35,12 @@ TRIGRAM_WEIGHT = 0.3
 #: A group's own counts weigh as much as those of the next larger group when it has so many rows.
 SMOOTHING = 20.0
 LEAST_POSTERIOR = 0.5
+#: Shares of the declared texts, of a sample and of equally likely cells in the trigrams of LANGUAGES.
+DECLARED_SHARE, SAMPLE_SHARE, EVEN_SHARE = 0.4, 0.4, 0.2
+#: How likely a trigram is without any language, against equally likely cells.
+NO_LANGUAGE = 0.2
+#: Other languages are weighed one by one unless they are at least so far behind, where no posterior shows them.
+FAR_BEHIND = 60.0
 
 _LETTER = np.zeros(256, np.uint32)
 _LETTER[97:123] = np.arange(1, 27)
@@ -52,8 +63,17 @@ def trigrams(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield cells % CELLS, np.searchsorted(at, offsets)
 
 
+def sample_shares(language: str) -> np.ndarray:
+    """How often each cell occurs in the sample of a language."""
+    (found, _), *_ = trigrams(pa.array([SAMPLES[language]]))
+    return np.bincount(found, minlength=CELLS) / len(found)
+
+
 def learn_trigrams(texts: DataFrame) -> np.ndarray:
-    """Log-likelihood of each cell in each of LANGUAGES, from about TRAINING_ROWS declared rows."""
+    """Log-likelihood of each cell in each of LANGUAGES, then in each other one of SAMPLES and in none.
+
+    LANGUAGES are learned from about TRAINING_ROWS declared rows and their samples.
+    """
     labelled = texts.where(F.col("declared").isin(*LANGUAGES) & (F.length("text") > 0))
     sample = spread_sample(labelled, "text", TRAINING_ROWS).select("declared", "text")
 
@@ -72,22 +92,30 @@ def learn_trigrams(texts: DataFrame) -> np.ndarray:
     table = np.full((CELLS, len(LANGUAGES)), 0.5)
     for language, cell, n in counts:
         table[cell, language] += n
-    return np.log(table / table.sum(0)).astype(np.float32)
+    even = 1 / CELLS
+    known = DECLARED_SHARE * table / table.sum(0) + SAMPLE_SHARE * np.stack([sample_shares(x) for x in LANGUAGES], 1) + EVEN_SHARE * even
+    others = [(sample_shares(x) + even) / 2 for x in SAMPLES if x not in LANGUAGES]
+    return np.log(np.column_stack([known, *others, np.full(CELLS, NO_LANGUAGE * even)])).astype(np.float32)
 
 
 def text_evidence(texts: DataFrame, table: np.ndarray) -> DataFrame:
-    """key, declared, host and suffix with `evidence`: the log-likelihood of the text in each language.
+    """key, declared, host and suffix with `evidence`: the log-likelihood of the text in each of CHOICES.
 
     It is null for texts without letters.
     """
+    n = len(LANGUAGES)
+    # the best of the other languages for each single trigram is a bound for each of them
+    bounded, others = np.column_stack([table[:, :n], table[:, n:].max(1)]), np.ascontiguousarray(table[:, n:])
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for cells, starts in trigrams(batch.column(4)):
-                total = np.zeros((len(cells) + 1, len(LANGUAGES)))
-                np.cumsum(table[cells], axis=0, out=total[1:], dtype=np.float64)
+                total = np.zeros((len(cells) + 1, len(CHOICES)))
+                np.cumsum(bounded[cells], axis=0, out=total[1:], dtype=np.float64)
                 found = (total[starts[1:]] - total[starts[:-1]]) * TRIGRAM_WEIGHT
+                for k in np.flatnonzero(found[:, n] > found[:, :n].max(1) - FAR_BEHIND):
+                    found[k, n] = others[cells[starts[k] : starts[k + 1]]].sum(0, dtype=np.float64).max() * TRIGRAM_WEIGHT
                 rows += [x if n else None for x, n in zip(found.tolist(), np.diff(starts).tolist(), strict=True)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(rows, pa.list_(pa.float64()))], ["key", "declared", "host", "suffix", "evidence"])
 
@@ -106,22 +134,23 @@ def identify_languages(texts: DataFrame) -> DataFrame:
     """key, language and confidence of every row of `texts` (key, text, declared, host, suffix).
 
     Any column may be null: a text without letters is UNKNOWN whatever was declared,
-    and the other columns are then no evidence. A text is also UNKNOWN if no language
-    reaches LEAST_POSTERIOR. Repeated rows are judged one by one.
+    and the other columns are then no evidence. A text is also UNKNOWN if it is in
+    another language than LANGUAGES, or if none reaches LEAST_POSTERIOR. Repeated rows
+    are judged one by one.
     """
     checkpoint_dir(texts.sparkSession)
-    known = F.when(F.col("declared").isin(*LANGUAGES), F.col("declared")).otherwise("")
+    known = F.when(F.col("declared").isin(*LANGUAGES), F.col("declared")).when(F.col("declared").rlike("^[a-z]{2}$"), UNKNOWN).otherwise("")
     lowered = texts.withColumn("declared", F.lower(F.substring("declared", 1, 2)))
     weighed = text_evidence(lowered.withColumn("declared", known), learn_trigrams(lowered)).checkpoint()
     shares = normalised(F.col("evidence"))
-    n = range(len(LANGUAGES))
+    n = range(len(CHOICES))
     lettered = weighed.where("evidence is not null").withColumn("share", shares)
     sums = [F.sum(F.col("share")[k]).alias(f"n{k}") for k in n]
 
     # how often each language is declared as each other one, and the overall shares
     table = {r.declared: np.array([r[f"n{k}"] for k in n]) for r in lettered.groupBy("declared").agg(*sums).collect()}
-    overall = sum(table.values(), np.ones(len(LANGUAGES)))
-    declared = {d: np.log((c + 1) / (overall + len(LANGUAGES))) for d, c in table.items() if d}
+    overall = sum(table.values(), np.ones(len(CHOICES)))
+    declared = {d: np.log((c + 1) / (overall + len(CHOICES))) for d, c in table.items() if d}
     overall = overall / overall.sum()
 
     numbers = lambda values: F.array(*(F.lit(float(v)) for v in values))
@@ -134,12 +163,12 @@ def identify_languages(texts: DataFrame) -> DataFrame:
     said = F.lit(None).cast("array<double>")
     for name, weights in declared.items():
         said = F.when(F.col("declared") == name, numbers(weights)).otherwise(said)
-    nothing = numbers(np.zeros(len(LANGUAGES)))
+    nothing = numbers(np.zeros(len(CHOICES)))
     joined = weighed.join(priors, ["suffix", "host"], "left")
     prior = F.transform(F.coalesce("prior", numbers(overall)), lambda x: F.log(x))
     total = F.zip_with(F.zip_with("evidence", prior, lambda a, b: a + b), F.coalesce(said, nothing), lambda a, b: a + b)
     judged = joined.select("key", normalised(total).alias("p")).withColumn("confidence", F.coalesce(F.array_max("p"), F.lit(0.0)))
-    best = F.element_at(F.array(*map(F.lit, LANGUAGES)), F.array_position("p", F.col("confidence")).cast("int"))
+    best = F.element_at(F.array(*map(F.lit, CHOICES)), F.array_position("p", F.col("confidence")).cast("int"))
     return judged.select("key", F.when(F.col("confidence") >= LEAST_POSTERIOR, best).otherwise(UNKNOWN).alias("language"), "confidence")
 
 

@@ -37,6 +37,32 @@ def test_texts_outweigh_wrong_declarations(texts):
     assert found.where("key in (400, 401, 402) and language != 'und'").count() == 0
 
 
+#: Sentences that are in no sample, by language.
+SENTENCES = [
+    ("und", "Дом стоит недалеко от реки, и мы ходим туда каждое утро."),
+    ("und", "我们每天早上都和朋友们一起去河边散步。"),
+    ("und", "البيت قريب من النهر ونمشي إليه كل صباح."),
+    ("und", "Dom stoi niedaleko rzeki i chodzimy tam każdego ranka z przyjaciółmi."),
+    ("und", "La casa è vicino al fiume e ci andiamo ogni mattina con i nostri amici."),
+    ("und", "A casa fica perto do rio e caminhamos até lá todas as manhãs com os nossos amigos."),
+    ("und", "Het huis staat dicht bij de rivier en we lopen er elke ochtend heen met onze vrienden."),
+    ("en", "Thanks for the help!"),
+    ("de", "Er kam wieder zu spät."),
+    ("fr", "Il est encore en retard."),
+    ("es", "Llegó tarde otra vez."),
+]
+
+
+@pytest.mark.parametrize("declared", [None, "own"])
+def test_other_languages_are_unknown_and_short_texts_stay(spark, declared):
+    documents = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "documents.parquet"))
+    known = documents.selectExpr("-1 - doc_id key", "text", "lang declared", "source host", "'' suffix")
+    rows = [(k, text, declared and language, None, "") for k, (language, text) in enumerate(SENTENCES)]
+    found = languages.identify_languages(known.union(spark.createDataFrame(rows, known.schema)))
+    assert [r.language for r in found.where("key >= 0").orderBy("key").collect()] == [language for language, _ in SENTENCES]
+    assert found.where("key < 0 and language = 'und'").join(known.where("text rlike '[a-z]'"), "key").isEmpty()
+
+
 def test_empty_table(texts):
     assert languages.identify_languages(texts.limit(0)).count() == 0
 
