@@ -7,24 +7,37 @@ shared folder before the next one reads it, so a lost executor costs one stage a
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hirelens.llm import contamination, languages, pieces, similar_texts, toxicity
 from hirelens.session import scratch_path
 
 
-def without_documents(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The rows of `docs` whose doc_id is not among those of `dropped`.
+def numbered(docs: DataFrame) -> DataFrame:
+    """The rows of a stored table with `row`, a number of their own that is the same at each reading.
 
-    The ids are stored first: Spark then plans the join by their true size, and moves
-    no texts between tasks where the ids are few.
+    It is made of the place of the row's file among all files and that of the row in the file.
     """
-    return docs.join(similar_texts.stored(dropped.select("doc_id")), "doc_id", "left_anti").select(docs.columns)
+    located = docs.select("*", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place"))
+    files = sorted(r.file for r in located.select("file").distinct().collect())
+    order = docs.sparkSession.createDataFrame(list(enumerate(files)), "file_number long, file string")
+    return located.join(F.broadcast(order), "file").select(*docs.columns, (F.shiftleft("file_number", 40) + F.col("place")).alias("row"))
+
+
+def without_rows(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The rows of `docs`, a numbered table, whose number is not among those of `dropped`; without the numbers.
+
+    The numbers are stored first: Spark then plans the join by their true size, and moves
+    no texts between tasks where they are few.
+    """
+    return docs.join(similar_texts.stored(dropped.select("row")), "row", "left_anti").drop("row")
 
 
 def in_known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop documents without text in a known language."""
-    judged = languages.languages_of_documents(docs)
-    return without_documents(docs, judged.where(judged.language == languages.UNKNOWN))
+    rows = numbered(docs)
+    judged = languages.languages_of_documents(rows.withColumn("doc_id", F.col("row"))).withColumnRenamed("doc_id", "row")
+    return without_rows(rows, judged.where(judged.language == languages.UNKNOWN))
 
 
 def not_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -33,9 +46,14 @@ def not_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Of every group of similar documents, keep the one with the least id."""
-    groups = similar_texts.group_similar_texts(docs)
-    return without_documents(docs, groups.where("doc_id != component_id"))
+    """Of every group of similar documents, keep one row: the first of those with the least id."""
+    rows = numbered(docs)
+    groups = similar_texts.group_similar_texts(rows.select(F.col("row").alias("doc_id"), "text"))
+    groups = groups.select(F.col("doc_id").alias("row"), F.col("component_id").alias("group"))
+    members = similar_texts.stored(groups.join(rows.select("row", "doc_id"), "row"))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"]
+    kept = members.groupBy("group").agg(first.alias("row"))
+    return without_rows(rows, members.join(kept.select("row"), "row", "left_anti"))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
