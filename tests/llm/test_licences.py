@@ -26,3 +26,37 @@ def test_headers_and_nearest_directories(spark):
 def test_every_template_finds_itself(spark):
     files = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(TEMPLATES)], "id int, text string").selectExpr("id", "text", "concat('f', id) path")
     assert [r.licence for r in scan_licences(files, ["id"]).orderBy("id").collect()] == [name for name, _ in TEMPLATES]
+
+
+#: Notices in the forms that real files have.
+NOTICES = [
+    ("MIT", "// SPDX-License-Identifier: MIT\nint x;"),
+    ("Apache-2.0", "# SPDX-License-Identifier: Apache-2.0\nimport os"),
+    ("GPL-2.0", "/* SPDX-License-Identifier: GPL-2.0-or-later */"),
+    ("MIT OR Apache-2.0", "// SPDX-License-Identifier: MIT OR Apache-2.0"),
+    (
+        "GPL-2.0",
+        "/*\n * A tool.\n *\n * This program is free software; you can redistribute it and/or\n * modify it under the terms of the GNU General Public License\n"
+        " * as published by the Free Software Foundation; either version 2\n * of the License, or (at your option) any later version.\n */\nint main() { return 0; }",
+    ),
+    ("GPL-3.0", "                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n\n Everyone is permitted to copy"),
+    ("BSD-3-Clause", "BSD 3-Clause License\n\nCopyright (c) 2020, A. Person\nAll rights reserved.\n"),
+    (
+        "MPL-2.0",
+        "# This Source Code Form is subject to the terms of the Mozilla Public\n# License, v. 2.0. If a copy of the MPL was not distributed with this\n"
+        "# file, You can obtain one at https://mozilla.org/MPL/2.0/.\nimport os\nprint(os.name)",
+    ),
+    (None, "The licence of the driver had expired.\nCopyright 2020 A. Person"),
+]
+
+
+def test_real_notices(spark):
+    files = spark.createDataFrame([(i, text, f"{i}/x") for i, (_, text) in enumerate(NOTICES)], "id int, text string, path string")
+    assert [r.licence for r in scan_licences(files, ["id"]).orderBy("id").collect()] == [name for name, _ in NOTICES]
+
+
+def test_whole_texts_of_close_licences(spark):
+    texts = [(name, text) for name, text in TEMPLATES if len(text) > 600]
+    wrapped = [(i, "Copyright (c) 2020, A. Person\n\n" + text.replace(". ", ".\n\n").replace("copyright holder", "Example Company"), f"{i}/LICENSE") for i, (_, text) in enumerate(texts)]
+    found = scan_licences(spark.createDataFrame(wrapped, "id int, text string, path string"), ["id"]).orderBy("id").collect()
+    assert [r.licence for r in found] == [name for name, _ in texts]
