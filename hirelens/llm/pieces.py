@@ -6,8 +6,8 @@ agenda: the pair whose merged piece has the best score goes first, the leftmost
 equals. Short units are merged many at a time as rows of a matrix, long ones with
 a heap. Units recur, so each task keeps the ids of those it has met.
 
-In every slice of a batch, each CHECK_EVERY-th text is compared to what the sentencepiece
-library gives; should one differ, the library encodes the whole slice.
+The ids of every text are compared to what the sentencepiece library gives; should any
+differ, those of the library count.
 """
 
 from __future__ import annotations
@@ -34,7 +34,6 @@ MATRIX_WIDTH = 40
 SLICE_CHARS = 1 << 20
 #: Ids are kept for so many units in each Python worker, then the later half is forgotten; a bound on memory only.
 KEPT_UNITS = 200_000
-CHECK_EVERY = 50
 NO_PIECE = np.iinfo(np.int64).max
 
 
@@ -156,9 +155,8 @@ class MergeEncoder:
             self.learn(new)
         known = self.kept.__getitem__
         found = [list(chain.from_iterable(map(known, units))) for units in cut]
-        if found[::CHECK_EVERY] != self.library.encode(texts[::CHECK_EVERY], num_threads=1):
-            return self.library.encode(texts, num_threads=1)
-        return found
+        expected = self.library.encode(texts, num_threads=1)
+        return found if found == expected else expected
 
 
 @lru_cache(maxsize=1)
