@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hirelens.operators.cleaning import drop_malformed as _clean
 from hirelens.operators.cleaning import key_violations as _key_violations
-from hirelens.plans import employers, ingest, models, pay, quality, reports, similarity, sketches, suite, trends, updates
+from hirelens.plans import employers, history, ingest, models, pay, quality, reports, similarity, sketches, suite, trends, updates
 from hirelens.schema import UPDATES_SCHEMA
 from hirelens.sources.store import store_path, write_table
 from hirelens.sources.tables import (
@@ -322,6 +322,25 @@ def merge_posting_updates(spark: SparkSession, tables_dir: str, store_root: str
     return write_table(merged, store_path(spark, "postings_current", store_root))
 
 
+def posting_history(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """Store every version of each listing as ``posting_history``."""
+    versions = history.posting_history(read_postings(spark, tables_dir), read_updates(spark, tables_dir))
+    return write_table(versions, store_path(spark, "posting_history", store_root))
+
+
+def analysis_postings(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """Store the typed listings as ``analysis_postings`` and the rows left out as
+    ``analysis_postings_set_aside``."""
+    tables = read_postings(spark, tables_dir), read_updates(spark, tables_dir)
+    write_table(history.set_aside(*tables), store_path(spark, "analysis_postings_set_aside", store_root))
+    typed = history.analysis_postings(*tables, read_title_rules(spark, tables_dir), read_schedule_groups(spark, tables_dir))
+    return write_table(typed, store_path(spark, "analysis_postings", store_root))
+
+
+def monthly_report_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.monthly_report_revisions(read_postings(spark, tables_dir), read_updates(spark, tables_dir))
+
+
 def update_field_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return updates.update_field_changes(read_postings(spark, tables_dir), read_updates(spark, tables_dir))
 
