@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hirelens.operators.cleaning import drop_malformed as _clean
 from hirelens.operators.cleaning import key_violations as _key_violations
-from hirelens.plans import employers, history, ingest, models, pay, quality, reports, similarity, sketches, suite, trends, updates
+from hirelens.plans import employers, enrichment, history, ingest, models, pay, quality, reports, similarity, sketches, suite, trends, updates
 from hirelens.schema import UPDATES_SCHEMA
 from hirelens.sources.store import store_path, write_table
 from hirelens.sources.tables import (
@@ -313,6 +313,15 @@ def skill_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
     return employers.skill_cooccurrence(cleaned(spark, tables_dir))
 
 
+def skills_from_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return enrichment.skills_from_text(cleaned(spark, tables_dir))
+
+
+def enrich_scrape(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """Store the derived pay and skills as ``enriched_scrape``."""
+    return write_table(enrichment.enrich_scrape(cleaned(spark, tables_dir)), store_path(spark, "enriched_scrape", store_root))
+
+
 # ---------------------------------------------------------------- update feed
 
 
