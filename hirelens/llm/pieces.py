@@ -12,10 +12,10 @@ differ, those of the library count.
 
 from __future__ import annotations
 
-import gc
 import heapq
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain, islice
@@ -65,7 +65,7 @@ class MergeEncoder:
         for piece, i in self.ids.items():
             if len(piece) == 1:
                 self.by_point[ord(piece)] = i
-        self.kept: dict[str, list[int]] = {}
+        self.kept: dict[str, bytes] = {}  # ids as 32-bit numbers, which take far less room than lists
 
     def symbols(self, units: list[str]) -> np.ndarray:
         """A row for each of the units, which have one length, and a symbol for each character:
@@ -138,25 +138,40 @@ class MergeEncoder:
         for length, same in by_length.items():
             symbols = self.symbols(same)
             if length > MATRIX_WIDTH:
-                self.kept |= {u: self.spelled(self.merge_with_heap(s)) for u, s in zip(same, symbols.tolist(), strict=True)}
+                self.kept |= {u: packed(self.spelled(self.merge_with_heap(s))) for u, s in zip(same, symbols.tolist(), strict=True)}
                 continue
             for rows, merged in self.merge_together(symbols):
-                found = merged.tolist()
+                data, size = merged.astype(np.int32).tobytes(), 4 * merged.shape[1]
+                found = [data[k : k + size] for k in range(0, len(data), size)]
                 for k in np.flatnonzero((merged < 0).any(1)).tolist():
-                    found[k] = self.spelled(found[k])
+                    found[k] = packed(self.spelled(merged[k].tolist()))
                 self.kept.update(zip(map(same.__getitem__, rows.tolist()), found, strict=True))
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        """The ids that the library's encode(texts) gives."""
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text, as 32-bit numbers."""
         if len(self.kept) > KEPT_UNITS:  # the most frequent units come early
             self.kept = dict(islice(self.kept.items(), KEPT_UNITS // 2))
         cut = [UNIT.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
         if new := [u for u in set(chain.from_iterable(cut)) if u not in self.kept]:
             self.learn(new)
         known = self.kept.__getitem__
-        found = [list(chain.from_iterable(map(known, units))) for units in cut]
-        expected = self.library.encode(texts, num_threads=1)
-        return found if found == expected else expected
+        return [b"".join(map(known, units)) for units in cut]
+
+    def checked(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, list[list[int]]]:
+        """The ids of all texts, where those of each end, and the library's own lists of them.
+
+        Should any text differ, the library's ids count.
+        """
+        found, expected = self.encode(texts), self.library.encode(texts, num_threads=1)
+        ends = np.cumsum([0, *map(len, expected)], dtype=np.int32)
+        flat = np.fromiter(chain.from_iterable(expected), np.int32, int(ends[-1]))
+        ids = np.frombuffer(b"".join(found), np.int32)
+        same = np.array_equal(np.cumsum([0, *map(len, found)]), 4 * ends.astype(np.int64)) and np.array_equal(ids, flat)
+        return ids if same else flat, ends, expected
+
+
+def packed(ids: list[int]) -> bytes:
+    return array("i", ids).tobytes()
 
 
 @lru_cache(maxsize=1)
@@ -187,23 +202,19 @@ def encode_texts(docs: DataFrame, model: bytes, key: str = "doc_id", text: str =
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = encoder(model)
-        gc.disable()  # the kept ids are many small lists without cycles
         for batch in batches:
             done = 0
             for texts in slices([t or "" for t in batch.column(1).to_pylist()]):
-                ids = own.encode(texts)
-                ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-                flat = np.fromiter(chain.from_iterable(ids), np.int32, int(ends[-1]))
+                ids, ends, listed = own.checked(texts)
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).slice(done, len(texts)),
-                        pa.ListArray.from_arrays(pa.array(ends), pa.array(flat)),
-                        pa.array(own.library.decode(ids, num_threads=1), pa.string()),
+                        pa.ListArray.from_arrays(pa.array(ends), pa.array(ids)),
+                        pa.array(own.library.decode(listed, num_threads=1), pa.string()),
                     ],
                     ["key", "ids", "decoded"],
                 )
                 done += len(texts)
-        gc.enable()
 
     kind = docs.schema[key].dataType.simpleString()
     encoded = docs.select(key, text).mapInArrow(encode, f"key {kind}, ids array<int>, decoded string")

@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 17
 _RATIO = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _MASK = (1 << 64) - 1
 
@@ -60,6 +60,20 @@ def text_slices(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
         row = last
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], text: int) -> Iterator[pa.RecordBatch]:
+    """The rows in batches of a few slices of text, whose shingles take little room at once."""
+    for batch in batches:
+        first = size = 0
+        for row, data, offsets in text_slices(batch.column(text)):
+            size += len(data)
+            if size >= 8 * SLICE_BYTES:
+                last = row + len(offsets) - 1
+                yield batch.slice(first, last - first)
+                first, size = last, 0
+        if first < len(batch):
+            yield batch.slice(first)
+
+
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hash of each word, and where each text's words begin (one more entry than texts)."""
     n = len(data)

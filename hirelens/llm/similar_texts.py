@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelens.llm.shingles import mix, shingle_sets
+from hirelens.llm.shingles import mix, shingle_sets, small_batches
 from hirelens.session import checkpoint_dir, scratch_path
 
 WORDS = 5
@@ -97,7 +97,7 @@ def find_prefixes(docs: DataFrame) -> DataFrame:
     counts = spark.sparkContext.broadcast(count_shingles(docs))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, 1):
             sizes, prints, others, prefixes = [], [], [], []
             for own in shingle_sets(batch.column(1), WORDS):
                 n = len(own)
@@ -169,7 +169,7 @@ def with_sets(docs: DataFrame, members: DataFrame) -> DataFrame:
         bits = docs.sparkSession.sparkContext.broadcast(passing_values(members, column))
 
         def collect_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in small_batches(batches, 1):
                 batch = batch.filter(pa.array(may_pass(bits.value, batch.column(0).fill_null(0).to_numpy())))
                 found = [x.view(np.int64) for x in shingle_sets(batch.column(1), WORDS)]
                 yield pa.RecordBatch.from_arrays([batch.column(0), lists(found)], [column, "shingles"])

@@ -49,12 +49,14 @@ def test_the_agenda_alone_gives_the_library_s_ids():
         merged = [row for _, rows in own.merge_together(symbols) for row in rows.tolist()]
         assert [own.spelled(row) for row in merged] == [expected] * 2
     own.learn(text_units := ["▁naïve", "漢x", "\n", "y" * 100])
-    assert [own.kept[u] for u in text_units] == [own.library.encode("\n" + u)[2:] for u in text_units]
+    assert [own.kept[u] for u in text_units] == [pieces.packed(own.library.encode("\n" + u)[2:]) for u in text_units]
 
 
 def test_a_single_wrong_text_is_noticed():
     own = pieces.MergeEncoder(pieces.read_model())
     texts = ["river", "house", "morning"]
     own.encode(texts)
-    own.kept["▁house"] = [5]  # made wrong for the test
-    assert own.encode(texts) == own.library.encode(texts)
+    own.kept["▁house"] = pieces.packed([5])  # made wrong for the test
+    assert own.encode(texts) != list(map(pieces.packed, own.library.encode(texts)))
+    ids, ends, listed = own.checked(texts)
+    assert listed == own.library.encode(texts) and ids.tolist() == sum(listed, []) and ends[-1] == len(ids)
