@@ -14,30 +14,31 @@ from hirelens.session import scratch_path
 
 
 def numbered(docs: DataFrame) -> DataFrame:
-    """The rows of a stored table with `row`, a number of their own that is the same at each reading.
+    """The rows of a stored table as `doc`, and `row`, a number of their own that is the same at each reading.
 
     It is made of the place of the row's file among all files and that of the row in the file.
     """
-    located = docs.select("*", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place"))
+    doc = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc")
+    located = docs.select(doc, F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place"))
     files = sorted(r.file for r in located.select("file").distinct().collect())
     order = docs.sparkSession.createDataFrame(list(enumerate(files)), "file_number long, file string")
-    return located.join(F.broadcast(order), "file").select(*docs.columns, (F.shiftleft("file_number", 40) + F.col("place")).alias("row"))
+    return located.join(order, "file").select("doc", (F.shiftleft("file_number", 40) + F.col("place")).alias("row"))
 
 
-def without_rows(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The rows of `docs`, a numbered table, whose number is not among those of `dropped`; without the numbers.
+def without_rows(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The documents of `rows`, a numbered table, whose number is not among those of `dropped`.
 
     The numbers are stored first: Spark then plans the join by their true size, and moves
     no texts between tasks where they are few.
     """
-    return docs.join(similar_texts.stored(dropped.select("row")), "row", "left_anti").drop("row")
+    return rows.join(similar_texts.stored(dropped.select("row")), "row", "left_anti").select("doc.*")
 
 
 def in_known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop documents without text in a known language."""
     rows = numbered(docs)
-    judged = languages.languages_of_documents(rows.withColumn("doc_id", F.col("row"))).withColumnRenamed("doc_id", "row")
-    return without_rows(rows, judged.where(judged.language == languages.UNKNOWN))
+    judged = languages.languages_of_documents(rows.select(F.col("row").alias("doc_id"), "doc.text", "doc.lang", "doc.source"))
+    return without_rows(rows, judged.where(judged.language == languages.UNKNOWN).withColumnRenamed("doc_id", "row"))
 
 
 def not_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -48,9 +49,9 @@ def not_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Of every group of similar documents, keep one row: the first of those with the least id."""
     rows = numbered(docs)
-    groups = similar_texts.group_similar_texts(rows.select(F.col("row").alias("doc_id"), "text"))
+    groups = similar_texts.group_similar_texts(rows.select(F.col("row").alias("doc_id"), "doc.text"))
     groups = groups.select(F.col("doc_id").alias("row"), F.col("component_id").alias("group"))
-    members = similar_texts.stored(groups.join(rows.select("row", "doc_id"), "row"))
+    members = similar_texts.stored(groups.join(rows.select("row", "doc.doc_id"), "row"))
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"]
     kept = members.groupBy("group").agg(first.alias("row"))
     return without_rows(rows, members.join(kept.select("row"), "row", "left_anti"))
