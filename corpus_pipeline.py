@@ -22,7 +22,8 @@ def numbered(docs: DataFrame) -> DataFrame:
     located = docs.select(doc, F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place"))
     files = sorted(r.file for r in located.select("file").distinct().collect())
     order = docs.sparkSession.createDataFrame(list(enumerate(files)), "file_number long, file string")
-    return located.join(order, "file").select("doc", (F.shiftleft("file_number", 40) + F.col("place")).alias("row"))
+    # a scan's plan lists these files as well; without the hint all texts would be shuffled
+    return located.join(F.broadcast(order), "file").select("doc", (F.shiftleft("file_number", 40) + F.col("place")).alias("row"))
 
 
 def without_rows(rows: DataFrame, dropped: DataFrame) -> DataFrame:
