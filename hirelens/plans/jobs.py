@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hirelens.operators.cleaning import drop_malformed as _clean
 from hirelens.operators.cleaning import key_violations as _key_violations
-from hirelens.plans import employers, enrichment, history, ingest, models, pay, quality, reports, similarity, sketches, suite, trends, updates
+from hirelens.plans import adverts, employer_names, employers, enrichment, history, ingest, models, pay, quality, reports, similarity, sketches, suite, trends, updates
 from hirelens.schema import UPDATES_SCHEMA
 from hirelens.sources.store import store_path, write_table
 from hirelens.sources.tables import (
@@ -313,6 +313,21 @@ def skill_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
     return employers.skill_cooccurrence(cleaned(spark, tables_dir))
 
 
+def skill_bundles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return adverts.skill_bundles(cleaned(spark, tables_dir))
+
+
+def employer_name_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return employer_names.employer_name_matches(cleaned(spark, tables_dir))
+
+
+def advert_lifetimes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Over the export, the update feed and the table of edited re-posts."""
+    edited = _clean(conform_postings(read_table(spark, tables_dir, EDITED_REPOSTS)))
+    updated = _clean(read_updates(spark, tables_dir)).drop("exported_at")
+    return adverts.advert_lifetimes(cleaned(spark, tables_dir).union(updated).union(edited))
+
+
 def skills_from_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return enrichment.skills_from_text(cleaned(spark, tables_dir))
 

@@ -16,7 +16,7 @@ import pytest
 
 from hirelens.session import build_session
 
-TABLES = ("job_postings", "posting_updates", "title_rules", "schedule_groups")
+TABLES = ("job_postings", "posting_updates", "edited_reposts", "title_rules", "schedule_groups")
 
 
 def data_dir(name: str) -> str:
