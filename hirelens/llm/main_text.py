@@ -1,7 +1,7 @@
 """The main text of web pages.
 
 Every page is read into its tree of block elements. Gradient-boosted trees judge
-each element by its tag, attribute tokens, depth, text and link density, and how it
+each element by its tag, the learned weights of its attribute tokens, depth, text and link density, and how it
 compares to its siblings. The choices are then made together: dropping an element
 drops all inside it, so no kept text stands in a dropped part.
 """
@@ -11,6 +11,7 @@ from __future__ import annotations
 import html as references
 import random
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -23,8 +24,10 @@ from pyspark.sql import functions as F
 
 from hirelens.llm.training_pages import MARK, made_page
 
-TRAINING_PAGES = 500
-TREES, DEPTH = 12, 5
+TRAINING_PAGES = 1000
+TREES, DEPTH = 28, 5
+#: An element by itself is kept from this probability on: a lost paragraph is worse than a line too many.
+KEEP_FROM = 0.4
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea|title|iframe)\b.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<[!?/][^>]*>",
@@ -35,11 +38,9 @@ EMPTY = set("area base col embed hr input link meta param source track".split())
 #: A start tag of the first kind ends an open element of the second.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 TAGS = ["p", "div", "li", "ul", "section", "article", "main", "nav", "header", "footer", "aside", "form", "h1", "h2", "h3", "table", "td", "blockquote", "button", "select"]
-GOOD_NAME = re.compile(r"article|content|main|post|story|entry|text|body", re.I)
-BAD_NAME = re.compile(
-    r"\bads?\b|advert|banner|sponsor|promo|nav|menu|breadcrumb|foot|sidebar|widget|cookie|notice|consent|comment|repl|respon|discuss|relat|share|social|newsletter|subscri|copyright|disclaim|topbar|site-header|login|search|tags?\b",
-    re.I,
-)
+NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+#: A token of an attribute counts if it stood on so many elements of the pages that were learned from.
+LEAST_ELEMENTS = 5
 
 
 @dataclass
@@ -47,7 +48,7 @@ class Element:
     tag: str
     parent: int
     depth: int
-    names: str = ""
+    names: tuple[str, ...] = ()  # whole tokens of class, id and role
     end: int = 0
     texts: int = 0
     chars: int = 0
@@ -71,6 +72,7 @@ def read_page(source: str) -> Page:
     space and character references are decoded.
     """
     page, open_, link, parts, linked, at = Page(), [0], False, [], 0, 0
+    still_open: Counter[str] = Counter()  # by tag, so that stray end tags cost nothing
     elements = page.elements
 
     def flush() -> None:
@@ -90,9 +92,11 @@ def read_page(source: str) -> Page:
     def close(position: int) -> None:
         for k in open_[position:]:
             elements[k].end = len(elements)
+            still_open[elements[k].tag] -= 1
         del open_[position:]
 
-    for token in TOKEN.finditer(source):
+    # no tag ends after the last '>'
+    for token in TOKEN.finditer(source, 0, source.rfind(">") + 1):
         if token.start() > at:
             piece = source[at : token.start()]
             parts.append(piece)
@@ -108,23 +112,38 @@ def read_page(source: str) -> Page:
             continue
         flush()
         if token[2]:
-            found = next((k for k in range(len(open_) - 1, 0, -1) if elements[open_[k]].tag == tag), 0)
-            if found:
-                close(found)
+            if still_open[tag] > 0:
+                close(next(k for k in range(len(open_) - 1, 0, -1) if elements[open_[k]].tag == tag))
             continue
         if elements[open_[-1]].tag == "p" or elements[open_[-1]].tag in ENDS.get(tag, ()):
             close(len(open_) - 1)
         if tag not in EMPTY and tag not in ("html", "body", "head"):
-            names = " ".join(re.findall(r"(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", token[4], re.I)) if token[4] else ""
-            elements.append(Element(tag, open_[-1], len(open_), names))
+            names = " ".join(map("".join, NAMES.findall(token[4]))).lower().split() if token[4] else ()
+            elements.append(Element(tag, open_[-1], len(open_), tuple(names)))
             open_.append(len(elements) - 1)
+            still_open[tag] += 1
     parts.append(source[at:])
     flush()
     close(0)
     return page
 
 
-def page_features(page: Page) -> np.ndarray:
+def learn_names(pages: list[Page]) -> dict[str, float]:
+    """How much each whole attribute token speaks for main text: the log of main text to other text inside.
+
+    A name on an element around a whole page thus says little.
+    """
+    seen: dict[str, np.ndarray] = {}
+    for page in pages:
+        text = np.cumsum([[0, 0], *([x.chars * (not x.marked), x.chars * x.marked] for x in page.elements)], axis=0)
+        for k, element in enumerate(page.elements):
+            inside = text[element.end] - text[k]
+            for name in element.names if inside.any() else ():
+                seen[name] = seen.get(name, 0) + np.array([*inside / inside.sum(), 1])
+    return {name: float(np.log((good + 1) / (bad + 1))) for name, (bad, good, elements) in seen.items() if elements >= LEAST_ELEMENTS}
+
+
+def page_features(page: Page, weights: dict[str, float]) -> np.ndarray:
     """A row for each element."""
     e = page.elements
     n = len(e)
@@ -134,7 +153,8 @@ def page_features(page: Page) -> np.ndarray:
     total = np.vstack([np.zeros(4), own.cumsum(0)])
     chars, linked, stops, texts = (total[end] - total[:-1]).T
     tag = np.array([[x.tag == t for t in TAGS] for x in e], float)
-    names = np.array([(bool(GOOD_NAME.search(x.names)), bool(BAD_NAME.search(x.names))) if x.names else (0, 0) for x in e], float)
+    known = [[weights.get(name, 0.0) for name in x.names] or [0.0] for x in e]
+    names = np.array([(max(0.0, max(own)), max(0.0, -min(own))) for own in known])
     up = np.maximum(parent, 0)
     children = np.bincount(up[1:], minlength=n)
     alike = np.bincount(up[1:], weights=chars[1:] > 80, minlength=n)
@@ -146,13 +166,13 @@ def page_features(page: Page) -> np.ndarray:
         [x.depth for x in e], np.log1p(chars), np.log1p(own[:, 0]), linked / size, stops / size * 100, chars / np.maximum(1, texts), chars / max(1, chars[0]),
         end - np.arange(n), children, children[up], alike[up], chars / np.maximum(1, chars[up]), np.arange(n) / n, linked[up] / np.maximum(1, chars[up]),
     ]
-    return np.hstack([tag, names, above, np.array(rest, float).T])
+    return np.hstack([tag, tag[up], names, names[up], above, np.array(rest, float).T])
 
 
 def kept_elements(page: Page, p: np.ndarray) -> np.ndarray:
     """The likeliest choice in which everything inside a dropped element is dropped."""
     p = np.clip(p, 1e-4, 1 - 1e-4)
-    keep, drop = np.log(p).tolist(), np.log(1 - p).tolist()
+    keep, drop = np.log(p / KEEP_FROM).tolist(), np.log((1 - p) / (1 - KEEP_FROM)).tolist()
     parents = [x.parent for x in page.elements]
     wanted = [True] * len(parents)
     best = keep
@@ -170,6 +190,8 @@ class TreeModel:
     """Boosted trees as arrays: for each tree its weight, and its nodes' feature, threshold, children and value."""
 
     trees: list[tuple[float, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
+    #: What each known attribute token speaks for.
+    names: dict[str, float]
 
     def probability(self, x: np.ndarray) -> np.ndarray:
         margin, rows = np.zeros(len(x)), np.arange(len(x))
@@ -181,7 +203,7 @@ class TreeModel:
         return 1 / (1 + np.exp(-2 * margin))
 
 
-def read_trees(model) -> TreeModel:
+def read_trees(model, names: dict[str, float]) -> TreeModel:
     """Take the splits from the fitted model's printed trees."""
     trees = []
     for tree, weight in zip(model.trees, model.treeWeights, strict=True):
@@ -200,22 +222,23 @@ def read_trees(model) -> TreeModel:
             elif found := re.search(r"Predict: (\S+)", line):
                 value[node] = float(found[1])
         trees.append((weight, *map(np.array, (feature, threshold, children, value))))
-    return TreeModel(trees)
+    return TreeModel(trees, names)
 
 
 def fit_elements(spark: SparkSession, pages: int = TRAINING_PAGES) -> TreeModel:
     """Learn from invented pages which elements hold main text."""
     rng = random.Random(11)
-    rows, kept = [], []
-    for _ in range(pages):
+    read, kept = [], []
+    for _ in range(2 * pages):
         page = read_page(made_page(rng))
         marked = np.cumsum([0, *(x.marked for x in page.elements)])
-        rows.append(page_features(page))
-        kept.append([marked[x.end] > marked[k] for k, x in enumerate(page.elements)])
-    x, y = np.vstack(rows), np.concatenate(kept).astype(float)
+        read.append(page)
+        kept.append([bool(marked[x.end] > marked[k]) for k, x in enumerate(page.elements)])
+    names = learn_names(read[pages:])  # from other pages than the trees, which would trust them too much
+    x, y = np.vstack([page_features(page, names) for page in read[:pages]]), np.concatenate(kept[:pages]).astype(float)
     table = pa.table({"x": pa.FixedSizeListArray.from_arrays(pa.array(x.ravel()), x.shape[1]).cast(pa.list_(pa.float64())), "label": y})
     nodes = spark.createDataFrame(table).select(array_to_vector("x").alias("features"), "label").coalesce(2)
-    return read_trees(GBTClassifier(maxIter=TREES, maxDepth=DEPTH, stepSize=0.3, maxBins=32, seed=1).fit(nodes))
+    return read_trees(GBTClassifier(maxIter=TREES, maxDepth=DEPTH, stepSize=0.3, maxBins=32, seed=1).fit(nodes), names)
 
 
 def main_text(page: Page, p: np.ndarray) -> str:
@@ -235,7 +258,7 @@ def extract_main_text(pages: DataFrame, model: TreeModel, keep: list[str], html:
             for start in range(0, len(batch), 200):
                 part = batch.slice(start, 200)
                 read = [read_page(x or "") for x in part.column(len(keep)).to_pylist()]
-                p = model.probability(np.vstack([page_features(x) for x in read]))
+                p = model.probability(np.vstack([page_features(x, model.names) for x in read]))
                 ends = np.cumsum([len(x.elements) for x in read])[:-1]
                 texts = [main_text(x, own) for x, own in zip(read, np.split(p, ends), strict=True)]
                 yield pa.RecordBatch.from_arrays([*part.columns[: len(keep)], pa.array(texts, pa.string())], [*keep, "text"])

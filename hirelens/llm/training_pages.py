@@ -12,15 +12,28 @@ SYLLABLES = "an be con der en for ge hin is jo ka lor mi nu os per qui ra ste to
 
 WRAPPERS = [
     ("article", ""), ("main", ""), ("article", "post"), ("div", "content"), ("div", "article-body"), ("section", "story"),
-    ("div", "entry-content"), ("td", "text"), ("div", ""), ("div", "main"),
+    ("div", "entry-content"), ("td", "text"), ("div", ""), ("div", "main"), ("article", "post hentry"), ("div", "artikel"), ("div", "contenido"), ("div", "contenu"),
+]
+MENUS = [
+    ("nav", ""), ("ul", "menu"), ("div", "navigation"), ("div", "breadcrumbs"), ("header", ""), ("div", "topbar"), ("div", "related"), ("div", "tags"),
+    ("ul", "nav"), ("div", "navbar"), ("div", "share"), ("div", "social"), ("div", "pagination"), ("div", "navigazione"), ("div", "menue"),
 ]
-MENUS = [("nav", ""), ("ul", "menu"), ("div", "navigation"), ("div", "breadcrumbs"), ("header", ""), ("div", "topbar"), ("div", "related"), ("div", "tags")]
 NOTES = [
     ("div", "ad"), ("div", "advert"), ("div", "banner"), ("aside", ""), ("div", "sidebar"), ("div", "cookie-notice"), ("div", "promo"),
     ("div", "newsletter"), ("aside", "widget"), ("div", "sponsored"), ("header", "site-header"), ("div", "notice"), ("p", "disclaimer"),
+    ("div", "ads"), ("div", "advertisement"), ("div", "cookie"), ("div", "consent"), ("div", "login"), ("div", "search"), ("div", "subscribe"),
+    ("div", "werbung"), ("div", "anzeige"), ("div", "publicite"), ("div", "publicidad"), ("div", "cookie-hinweis"), ("div", "aviso"),
+]
+ENDS = [*[("footer", "")] * 5, ("div", "footer"), ("div", "copyright"), ("footer", "site-footer"), ("div", "impressum"), ("div", "fusszeile"), ("div", "pie")]
+#: Sections of reader comments, with their names in English, German, French and Spanish.
+COMMENTS = [
+    ("section", "comments"), ("div", "comment-list"), ("ol", "responses"), ("div", "discussion"), ("section", "kommentare"),
+    ("section", "commentaires"), ("section", "comentarios"), ("div", "respond"), ("div", "reactions"), ("section", "disqus_thread"),
 ]
-ENDS = [("footer", ""), ("div", "footer"), ("div", "copyright"), ("footer", "site-footer")]
-COMMENTS = [("section", "comments"), ("div", "comment-list"), ("ol", "responses"), ("div", "discussion")]
+#: Names that describe a whole page or post, and so stand around or on main text although they mention other parts.
+STATES = ["has", "no", "with", "without", "hide", "show"]
+PARTS = ["sidebar", "menu", "ads", "comments", "footer", "login", "banner", "nav"]
+PLAIN = ["wrap", "wrapper", "container", "page", "site", "layout", "row", "content-area", "hfeed", "login-off", "category-news", "tag-news", "single"]
 
 
 def made_page(rng: random.Random) -> str:
@@ -35,9 +48,15 @@ def made_page(rng: random.Random) -> str:
 
     def element(kind: tuple[str, str], inside: str) -> str:
         tag, name = kind
+        if name and rng.random() < 0.08:  # names that nobody has met before
+            name = "".join(rng.choices(SYLLABLES, k=3))
         said = f' {rng.choice(["class", "id"])}="{name}"' if name else ""
         return f"<{tag}{said}>{inside}</{tag}>"
 
+    def around() -> str:
+        """Class names of an element with main text in it."""
+        return " ".join(rng.choice([rng.choice(PLAIN), f"{rng.choice(STATES)}-{rng.choice(PARTS)}"]) for _ in range(rng.randint(1, 3)))
+
     def menu() -> str:
         links = [f'<a href="/{sentence(1, 1)}">{sentence(1, 3)}</a>' for _ in range(rng.randint(2, 9))]
         return element(rng.choice(MENUS), rng.choice(["<ul>" + "".join(f"<li>{x}</li>" for x in links) + "</ul>", " | ".join(links)]))
@@ -53,7 +72,7 @@ def made_page(rng: random.Random) -> str:
         return element(rng.choice(COMMENTS), f"<h3>{sentence(1, 2)}</h3>" + "".join(each))
 
     def paragraph() -> str:
-        kept = MARK + text(6)
+        kept = MARK + (text(6) if rng.random() < 0.9 else sentence(5, 80).rstrip(".,!?"))
         return rng.choices(
             [
                 f"<p>{kept}</p>", f"<p>{kept}", f"<p><b>{kept}<br>", f'<p>{kept} <a href="/x">{sentence(1, 3)}</a> {sentence()}</p>', f"<h2>{MARK}{sentence(1, 6)}</h2>",
@@ -71,8 +90,13 @@ def made_page(rng: random.Random) -> str:
     article = element(rng.choice(WRAPPERS), rng.choice([headline, headline, f"<header>{headline}</header>", ""]) + "".join(body))
     if rng.random() < 0.3:
         article = element(rng.choice([("div", "wrapper"), ("main", ""), ("div", "container")]), article + rng.choice([note, comments, menu])())
+    if rng.random() < 0.2:
+        article = article.replace('class="', f'class="{around()} ', 1) if article.split(">")[0].count('class="') else f'<div class="{around()}">{article}</div>'
     before = [x() for x in (menu, note, note, form) if rng.random() < 0.5]
     after = [x() for x in (comments, note, menu, form) if rng.random() < 0.4]
     if rng.random() < 0.8:
-        after.append(element(rng.choice(ENDS), f"&copy; {text(2)}"))
-    return f"<html><head><title>{sentence()}</title></head><body>{''.join(before)}{article}{''.join(after)}</body></html>"
+        after.append(element(rng.choice(ENDS), f"&copy; {text(rng.choice([1, 2, 6]))}"))
+    inside = "".join([*before, article, *after])
+    for _ in range(rng.choice([0, 0, 1, 2])):
+        inside = f'<div class="{around()}">{inside}</div>'
+    return f"<html><head><title>{sentence()}</title></head><body>{inside}</body></html>"

@@ -1,6 +1,7 @@
 import os
 import random
 import re
+import time
 
 import pytest
 
@@ -39,3 +40,37 @@ def test_sample_pages_give_their_articles(spark, model):
     rows = extract_main_text(pages, model, ["page_id", "html"]).collect()
     wanted = ["\n".join(t for _, t in read_page(re.search("(?s)<article>.*</article>", r.html)[0]).blocks) for r in rows]
     assert [r.text for r in rows] == wanted
+
+
+ARTICLE = "<h1>The old bridge</h1>" + "<p>The town built its stone bridge long ago, and people still cross it each day.</p>" * 3
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<div class="has-sidebar"><article>{}</article></div>',
+        '<div class="site no-sidebar"><article>{}</article></div>',
+        '<div class="wrap login-off"><article>{}</article></div>',
+        '<div class="wrap"><article>{}</article></div>',
+        '<article class="post category-news tag-bridges">{}</article>',
+        '<body class="home nav-open"><div id="page" class="hide-comments"><main>{}</main></div>',
+    ],
+)
+def test_names_that_mention_other_parts_drop_nothing(spark, model, page):
+    menu = '<nav><a href="/">Home</a> <a href="/n">News</a></nav>'
+    wanted = "\n".join(t for _, t in read_page(ARTICLE).blocks)
+    assert texts(spark, model, [menu + page.format(ARTICLE)]) == [wanted]
+
+
+@pytest.mark.parametrize("name", ["comments", "kommentare", "commentaires", "comentarios"])
+def test_reader_comments_go_in_four_languages(spark, model, name):
+    said = "<div><b>Kim</b><p>I walked over it last week, and it was lovely.</p></div>" * 2
+    wanted = "\n".join(t for _, t in read_page(ARTICLE).blocks)
+    assert texts(spark, model, [f'<article>{ARTICLE}<section id="{name}"><h3>4</h3>{said}</section></article>']) == [wanted]
+
+
+def test_broken_pages_take_little_time():
+    begin = time.process_time()
+    for page in ("<a " * 1_000_000, "<div>" * 200_000 + "</p>" * 200_000, "</p>" * 500_000 + "<b"):
+        read_page(page)
+    assert time.process_time() - begin < 60
