@@ -129,10 +129,11 @@ SHORT_TEXTS = (
     r"(?is)(permission is hereby granted, free.*?(?:dealings in the software|\z))",
     r"(?is)(permission to use, copy, modify.*?(?:performance of this software|\z))",
 )
-SPDX_TAG = r"(?i)SPDX-License-Identifier:[ \t(]*([\w.+-]+(?:[ \t]+(?:AND|OR|WITH)[ \t]+[\w.+-]+)*)"
+SPDX_TAG = r"(?i)SPDX-License-Identifier:[ \t(]*([\w.+-]+(?:[ \t]+(?:AND|OR|WITH)[ \t]+[\w.+-]+)*+)"
 COMMENT_MARK = r"[ \t]*(?:#|//|/?\*|;|--|%|<!--)"
 LEAST_COSINE = 0.7
-TERM = "[a-z0-9]+(?:[.][0-9]+)*"
+# repeated groups are possessive, as Java's expressions otherwise recurse for each repetition
+TERM = "[a-z0-9]++(?:[.][0-9]++)*+"
 
 
 def best_licence(passage: Column) -> Column:
@@ -168,7 +169,7 @@ def passages(text: Column) -> Column:
     ended = F.regexp_replace(text, r"\*/|-->", "\n\n")
     # a comment ends a paragraph
     ended = F.regexp_replace(ended, f"(?m)^({COMMENT_MARK}.*)\n(?!{COMMENT_MARK})", "$1\n\n")
-    plain = F.regexp_replace(ended, f"(?m)^{COMMENT_MARK}+", "")
+    plain = F.regexp_replace(ended, f"(?m)^{COMMENT_MARK}++", "")
     parts = F.concat(F.split(text, "\n|(?<=[.;]) "), F.split(plain, r"\n[ \t\r]*\n"), F.array(*(F.regexp_extract(plain, x, 1) for x in SHORT_TEXTS)))
     return F.array_distinct(F.filter(parts, lambda x: x.rlike(LICENCE_LINE)))
 

@@ -74,13 +74,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, keep: list[str], default: str
     ]
     digests = F.filter(F.array(*expressions), lambda d: d.isNotNull()) if shapes else F.array().cast("array<string>")
     expanded = rows.withColumn("digest", F.explode_outer(digests))
-    found = expanded.join(
-        named,
-        (F.substring("digest", 1, SHORT_DIGITS) == F.col("short")) & (F.col("digest") == F.col("rule_digest")),
-        "left",
-    )
+    found = expanded.join(named, F.substring("digest", 1, SHORT_DIGITS) == F.col("short"), "left")
+    confirmed = F.when(F.col("digest") == F.col("rule_digest"), F.col("fits"))
     judged = found.groupBy("row").agg(
-        *(F.first(c).alias(c) for c in [*keep, "host", "path"]), F.max("fits").alias("fits")
+        *(F.first(c).alias(c) for c in [*keep, "host", "path"]), F.max(confirmed).alias("fits")
     )
     return judged.select(
         *keep, "host", "path", F.col("fits.rule").alias("rule"), F.coalesce("fits.verdict", F.lit(default)).alias("verdict")

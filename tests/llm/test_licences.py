@@ -1,3 +1,5 @@
+import pytest
+
 from hirelens.llm.licences import TEMPLATES, scan_licences
 
 FILES = [
@@ -60,3 +62,10 @@ def test_whole_texts_of_close_licences(spark):
     wrapped = [(i, "Copyright (c) 2020, A. Person\n\n" + text.replace(". ", ".\n\n").replace("copyright holder", "Example Company"), f"{i}/LICENSE") for i, (_, text) in enumerate(texts)]
     found = scan_licences(spark.createDataFrame(wrapped, "id int, text string, path string"), ["id"]).orderBy("id").collect()
     assert [r.licence for r in found] == [name for name, _ in texts]
+
+
+@pytest.mark.parametrize("ruler", ["#", "--", "1.1", "/*", ";", " OR MIT"])
+def test_endless_rulers_stop_no_task(spark, ruler):
+    text = f"SPDX-License-Identifier: MIT\n// MIT License\n{ruler * 300_000}\nSPDX-License-Identifier: MIT{ruler * 300_000}\n"
+    files = spark.createDataFrame([("a/x.py", text)], "path string, text string")
+    assert scan_licences(files, ["path"]).first().licence is not None

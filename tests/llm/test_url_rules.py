@@ -1,3 +1,4 @@
+from hirelens.llm import url_rules
 from hirelens.llm.url_rules import PAGE_RULES, judge_urls
 
 URLS = [
@@ -45,3 +46,11 @@ def test_no_rules_and_no_pages(spark):
     pages = spark.createDataFrame([(1, "http://a.org/")], "page_id long, url string")
     assert [tuple(r) for r in judge_urls(pages, rules, ["page_id"]).collect()] == [(1, "a.org", "/", None, "allow")]
     assert judge_urls(pages.limit(0), rules, ["page_id"]).count() == 0
+
+
+def test_addresses_that_share_the_short_prefix_only_match_nothing(spark, monkeypatch):
+    monkeypatch.setattr(url_rules, "SHORT_DIGITS", 1)
+    rules = [*PAGE_RULES, ("block", "org", "/"), ("block", "h.org", "/p/p/")]
+    rows = list(enumerate(URLS))
+    got = judge_urls(spark.createDataFrame(rows, "page_id long, url string"), spark.createDataFrame(rules, "verdict string, host string, path string"), ["page_id"])
+    assert {tuple(r) for r in got.collect()} == {(i, *brute(u, rules)) for i, u in rows}
