@@ -155,7 +155,8 @@ def hub_members(shared: DataFrame) -> DataFrame:
     rest = F.least(F.col("size") - F.col("place"), F.col("hub_size") - F.col("hub_place"))
     enough = PERCENT * F.greatest("size", "hub_size") <= 100 * F.least("size", "hub_size")
     enough &= (100 + PERCENT) * (rest + F.least("place", "hub_place")) >= PERCENT * (F.col("size") + F.col("hub_size"))
-    pairs = pairs.where((F.col("texts") > 2) | enough).select("hub", "id").distinct().checkpoint()
+    pairs = pairs.where((F.col("texts") > 2) | enough).select("hub", "id").distinct()
+    pairs = stored(pairs)  # takes less room than a checkpoint, which is not compressed
     return pairs.join(pairs.groupBy("hub").agg(F.count("*").alias("members")).checkpoint(), "hub")
 
 
@@ -270,7 +271,7 @@ def group_similar_texts(docs: DataFrame) -> DataFrame:
     prefixes, same = find_prefixes(docs), ["size", "a", "b"]
     described = prefixes.select("doc_id", *same).checkpoint()
     texts = described.where("size > 0 and doc_id is not null").groupBy(same).agg(F.min("doc_id").alias("id"), F.count("*").alias("copies")).checkpoint()
-    members = hub_members(shared_shingles(prefixes, texts)).checkpoint()
+    members = stored(hub_members(shared_shingles(prefixes, texts)))
     few, many = members.where(F.col("members") <= FEW), members.where(F.col("members") > FEW)
     links = with_sets(docs, few).groupBy("hub").applyInArrow(link_few, "a long, b long").union(link_many(with_sets(docs, many)))
     components = texts.join(connect(links), "id", "left").select(*same, F.coalesce("component", "id").alias("component")).checkpoint()
