@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 CHARS_PER_ERROR = 20
 #: Items are searched for in blocks of about so many characters, one pass over the documents each.
-BLOCK_CHARS = 8_000_000
+BLOCK_CHARS = 2_000_000
 
 
 def plain(text: str | None) -> str:
@@ -53,6 +53,11 @@ def closest_place(item: str, text: str) -> tuple[int, int]:
     return best
 
 
+def cuts_word(text: str, begin: int, end: int) -> bool:
+    """Whether the part of the text begins or ends between two letters or digits."""
+    return any(0 < at < len(text) and text[at - 1].isalnum() and text[at].isalnum() for at in (begin, end))
+
+
 class ItemFinder:
     def __init__(self, items: list[tuple[object, str]]):
         self.items = items
@@ -75,6 +80,10 @@ class ItemFinder:
                 item = self.items[k][1]
                 errors = len(item) // CHARS_PER_ERROR
                 begin = last + 1 - size - start
+                if not errors:  # the piece is the whole item
+                    if k not in best and not cuts_word(text, begin, last + 1):
+                        best[k] = (0, last + 1)
+                    continue
                 # a place is read with room for twice the errors, so hits that near the last one's are covered
                 if best.get(k, (1,))[0] == 0 or k in checked and abs(begin - checked[k]) <= errors:
                     continue
@@ -100,7 +109,8 @@ def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
 
     `end` is where the closest place ends in the text in lower case with single
     spaces. Items without text are in no document, and null or empty texts hold none.
-    An item of fewer than CHARS_PER_ERROR characters must occur unchanged. Repeated
+    An item of fewer than CHARS_PER_ERROR characters must occur unchanged and as whole
+    words, so that "no" is not found in "know". Repeated
     documents are searched one by one; repeated items count once.
     """
     kinds = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, item_id {items.schema['item_id'].dataType.simpleString()}"
@@ -125,7 +135,10 @@ def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def without_items(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The rows of `docs`, with all their columns, that hold none of the items."""
+    """The rows of `docs`, with all their columns, that hold none of the items (see find_items).
+
+    Rows with null or empty texts hold none and stay.
+    """
 
     def drop(docs: DataFrame, block: list[tuple[object, str]]) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

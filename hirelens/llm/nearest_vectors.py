@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 SCALE = 256
-LARGEST = 2**27
+#: Sums of whole numbers below this are exact in doubles.
+EXACT = 2.0**53
+LARGEST_SCORE = 2**63 - 1
 SEGMENTS = (4, 16)
 TILE_ROWS, TILE_QUERIES = 8192, 2048
 PAIRS_AT_ONCE = 1 << 18
@@ -31,51 +33,68 @@ def segment_statistics(x: np.ndarray, segments: int) -> np.ndarray:
     return np.hstack([np.stack([p.mean(1) for p in parts], 1) * root, np.stack([p.std(1) for p in parts], 1) * root])
 
 
+def lengths(x: np.ndarray) -> np.ndarray:
+    return np.sqrt((x**2).sum(1))
+
+
 def exact_scores(queries: np.ndarray, rows: np.ndarray, q: np.ndarray, r: np.ndarray) -> np.ndarray:
-    """Inner products of the pairs (q[i], r[i])."""
-    out = np.empty(len(q), np.int64)
+    """Inner products of the pairs (q[i], r[i]) of vectors of whole numbers; those beyond EXACT as the nearest double."""
+    out = np.empty(len(q))
     for k in range(0, len(q), PAIRS_AT_ONCE):
         part = slice(k, k + PAIRS_AT_ONCE)
         out[part] = np.einsum("ij,ij->i", queries[q[part]], rows[r[part]])
+    for i in np.flatnonzero(lengths(queries)[q] * lengths(rows)[r] >= EXACT):
+        out[i] = whole_score(queries[q[i]], rows[r[i]])
     return out
 
 
+def whole_score(x: np.ndarray, y: np.ndarray) -> int:
+    return sum(int(a) * int(b) for a, b in zip(x.tolist(), y.tolist(), strict=True))
+
+
 def best_pairs(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, row_ids: np.ndarray, k: int):
     """(query number, row id, score) of each query's k best rows with another id than its own."""
     order = np.argsort(row_ids, kind="stable")
     rows, row_ids = rows[order], row_ids[order]
     own = query_ids[:, None] == row_ids[None]
-    squares = np.sqrt((queries.astype(np.float64) ** 2).sum(1).max() * (rows.astype(np.float64) ** 2).sum(1).max())
-    slack = 1e-9 * squares + 1e-6  # of rounding
+    # room for rounding, by the size of both vectors
+    query_slack, row_slack = 1e-9 * lengths(queries), lengths(rows)
     bounds = segment_statistics(queries, SEGMENTS[0]) @ segment_statistics(rows, SEGMENTS[0]).T
+    bounds += query_slack[:, None] * row_slack + 1e-6
     bounds[own] = -np.inf
     # the exact scores of the rows with the best bounds give each query a score to beat
     first = np.argpartition(-bounds, min(k, len(rows)) - 1, axis=1)[:, :k]
     q = np.repeat(np.arange(len(queries)), first.shape[1])
-    scores = exact_scores(queries, rows, q, first.ravel()).reshape(first.shape).astype(np.float64)
+    scores = exact_scores(queries, rows, q, first.ravel()).reshape(first.shape)
     scores[np.take_along_axis(own, first, 1)] = -np.inf
     least = scores.min(1) if first.shape[1] == k else np.full(len(queries), -np.inf)
-    q, r = np.nonzero((bounds >= least[:, None] - slack) & ~own)
+    q, r = np.nonzero((bounds >= least[:, None]) & ~own)
     for segments in SEGMENTS[1:]:
         a, b, kept = segment_statistics(queries, segments), segment_statistics(rows, segments), []
         for at in range(0, len(q), PAIRS_AT_ONCE):
-            part = slice(at, at + PAIRS_AT_ONCE)
-            kept.append(np.einsum("ij,ij->i", a[q[part]], b[r[part]]) >= least[q[part]] - slack)
+            i, j = q[at : at + PAIRS_AT_ONCE], r[at : at + PAIRS_AT_ONCE]
+            kept.append(np.einsum("ij,ij->i", a[i], b[j]) + query_slack[i] * row_slack[j] + 1e-6 >= least[i])
         alive = np.concatenate([np.empty(0, bool), *kept])
         q, r = q[alive], r[alive]
     scores = exact_scores(queries, rows, q, r)
-    order = np.lexsort((r, -scores, q))
-    q, r, scores = q[order], r[order], scores[order]
-    rank = np.arange(len(q)) - np.searchsorted(q, q)
-    best = rank < k
-    return q[best], row_ids[r[best]], scores[best]
+    whole = scores.tolist()
+    for i in np.flatnonzero(np.abs(scores) >= EXACT):
+        whole[i] = whole_score(queries[q[i]], rows[r[i]])
+    if len(whole) and np.abs(scores).max() >= EXACT:
+        order = np.array(sorted(range(len(q)), key=lambda i: (q[i], -whole[i], r[i])))
+    else:
+        order = np.lexsort((r, -scores, q))
+    q, r = q[order], r[order]
+    best = np.flatnonzero(np.arange(len(q)) - np.searchsorted(q, q) < k)
+    return q[best], row_ids[r[best]], [int(whole[i]) for i in order[best]]
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """query_id, rank, vec_id and score of the k rows of `vectors` that score highest for each of `queries`.
 
-    A component x counts as floor(256 * x), taken as 2**27 in size at most; the score
-    is the inner product. Ties go to the smaller id. Rows with a query's own id are no
+    A component x counts as floor(256 * x); the score is the exact inner product. One that
+    is too large for a long is given as the largest long of its sign, and ranks among others
+    like it by its double value. Ties go to the smaller id. Rows with a query's own id are no
     candidates for it; repeated queries are merged. Vectors that are null, empty or
     hold null or non-finite components take no part, and vectors of different lengths
     don't meet. A query without candidates has no rows.
@@ -83,8 +102,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int, key: str = "vec_id",
 
     def usable(df: DataFrame) -> DataFrame:
         values = F.col(vector).cast("array<double>")
-        size = F.lit(float(LARGEST))
-        whole = F.transform(values, lambda x: F.greatest(-size, F.least(size, F.floor(F.least(x, size) * SCALE))).cast("long"))
+        # the whole part of a double, as a double: floor() gives a long, which large ones don't fit
+        whole = F.transform(values, lambda x: F.when(F.abs(x) < EXACT / SCALE, F.floor(x * SCALE).cast("double")).otherwise(x * SCALE))
         finite = F.forall(values, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
         return df.where(F.col(key).isNotNull() & (F.size(vector) > 0) & finite).select(F.col(key).alias("id"), whole.alias("x"))
 
@@ -98,18 +117,20 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int, key: str = "vec_id",
     right = tiled(rows, "r", row_tiles, "q", query_tiles).withColumn("size", F.size("x"))
 
     def search(asked: pa.Table, rows: pa.Table) -> pa.Table:
-        found = np.empty((3, 0), np.int64)
+        found = [[], [], []]
         if len(asked) and len(rows):
             (a, x), (b, y) = (
                 (t["id"].to_numpy(), t["x"].combine_chunks().flatten().to_numpy().reshape(len(t), -1)) for t in (asked, rows)
             )
             q, ids, scores = best_pairs(x, a, y, b, k)
-            found = np.stack([a[q], ids, scores])
-        return pa.table({"query_id": found[0], "vec_id": found[1], "score": found[2]})
+            found = [a[q], ids, scores]
+        near = [max(-LARGEST_SCORE, min(LARGEST_SCORE, x)) for x in found[2]]
+        columns = [pa.array(x, pa.int64()) for x in (*found[:2], near)] + [pa.array(map(float, found[2]), pa.float64())]
+        return pa.table(columns, ["query_id", "vec_id", "score", "size"])
 
     keys = ["q", "r", "size"]
-    found = left.groupBy(keys).cogroup(right.groupBy(keys)).applyInArrow(search, "query_id long, vec_id long, score long")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    found = left.groupBy(keys).cogroup(right.groupBy(keys)).applyInArrow(search, "query_id long, vec_id long, score long, size double")
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), F.desc("size"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 

@@ -1,6 +1,6 @@
 import random
 
-from hirelens.llm.contamination import closest_place, find_items, plain
+from hirelens.llm.contamination import CHARS_PER_ERROR, ItemFinder, closest_place, find_items, plain, without_items
 
 ITEM = "The committee will meet on the second Tuesday of the month, unless the chair has asked for another day in writing."
 
@@ -38,3 +38,29 @@ def test_planted_items_are_found(spark):
         if r.item_id == 1:
             assert r.distance == edit_distance(plain(ITEM), plain(texts[doc]))
     assert find_items(docs, items.limit(0)).count() == find_items(docs.limit(0), items).count() == 0
+
+
+def test_search_matches_comparing_every_item_with_every_text():
+    rng = random.Random(3)
+    words = lambda n: " ".join("".join(rng.choice("ab") for _ in range(rng.randrange(1, 5))) for _ in range(n))
+    for _ in range(300):
+        text = words(rng.randrange(0, 40))
+        at, item = rng.randrange(len(text) + 1), words(rng.randrange(5, 20))
+        planted = "".join(c for c in item if rng.random() > 0.03)
+        text = text[:at] + planted + text[at:]
+        found = {k: distance for k, distance, _ in ItemFinder([(0, item)]).find(text)}
+        least = edit_distance(item, text)
+        if len(item) < CHARS_PER_ERROR:
+            assert bool(found) == (f" {item} " in f" {text} ")
+        else:
+            assert found == ({0: least} if least <= len(item) // CHARS_PER_ERROR else {})
+
+
+def test_short_items_count_as_whole_words_only(spark):
+    texts = ["I know", "Know? No.", "no", "NO way", "nobody", "casino", "", None, "so (no)"]
+    docs = spark.createDataFrame([(i, t, i) for i, t in enumerate(texts)], "doc_id long, text string, item_id int")
+    items = spark.createDataFrame([(1, "no")], "item_id long, text string")
+    assert {r.doc_id for r in find_items(docs, items).collect()} == {1, 2, 3, 8}
+    kept = without_items(docs, items)
+    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {0, 4, 5, 6, 7}
+    assert without_items(docs.limit(0), items).count() == 0 and without_items(docs, items.limit(0)).count() == len(texts)

@@ -25,3 +25,14 @@ def test_neighbours_match_brute_force(spark):
     got = nearest(vectors, vectors.where("vec_id % 3 = 0"), 5)
     assert {tuple(r) for r in got.collect()} == brute(rows, 5)
     assert nearest(vectors.limit(0), vectors.limit(0), 5).count() == 0
+
+
+def test_large_components_keep_their_order(spark):
+    rng = random.Random(5)
+    sizes = (1.0, 600_000.0, 900_000.0, 3e6)
+    rows = [(i, [rng.choice((-1, 1)) * rng.choice(sizes) + rng.randrange(8) for _ in range(6)], "a", 1) for i in range(200)]
+    vectors = spark.createDataFrame(rows, SCHEMA.replace("float", "double"))
+    assert {tuple(r) for r in nearest(vectors, vectors.where("vec_id % 3 = 0"), 5).collect()} == brute(rows, 5)
+    huge = spark.createDataFrame([(0, [1e30, 1.0]), (1, [1e20, 0.0]), (2, [1e30, 0.0]), (3, [-1e30, 0.0])], "vec_id long, embedding array<double>")
+    got = nearest(huge, huge.where("vec_id = 0"), 5).orderBy("rank").collect()
+    assert [(r.vec_id, r.score) for r in got] == [(2, 2**63 - 1), (1, 2**63 - 1), (3, 1 - 2**63)]
