@@ -175,8 +175,11 @@ versions AS (SELECT {_ALL}, CAST(row_number() OVER w AS INTEGER) AS version, exp
 
 POSTING_HISTORY_SQL = f"WITH {_states()} SELECT * FROM versions"
 
-ANALYSIS_POSTINGS_SQL = f"""WITH {_states(_WELL_FORMED)},
-newest AS (SELECT * FROM versions WHERE valid_to IS NULL),
+#: Common tables up to ``newest``: each listing's newest well-formed version.
+NEWEST_LISTINGS_CTES = f"""WITH {_states(_WELL_FORMED)},
+newest AS (SELECT * FROM versions WHERE valid_to IS NULL)"""
+
+ANALYSIS_POSTINGS_SQL = f"""{NEWEST_LISTINGS_CTES},
 hits AS (SELECT t.title, min(r.rule_order) AS first_order FROM (SELECT DISTINCT title FROM newest) t JOIN title_rules r
          ON (r.match_kind = 'contains' AND {q.whole_word_match('lower(t.title)', 'r.pattern')})
             OR (r.match_kind = 'equals' AND lower(t.title) = r.pattern) GROUP BY t.title),

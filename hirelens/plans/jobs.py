@@ -18,11 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hirelens.operators.cleaning import drop_malformed as _clean
 from hirelens.operators.cleaning import key_violations as _key_violations
-from hirelens.plans import adverts, employer_names, employers, enrichment, history, ingest, models, pay, quality, reports, similarity, sketches, suite, trends, updates
+from hirelens.plans import adverts, employer_names, employers, enrichment, history, ingest, models, pay, quality, reports, similarity, sketches, skill_premium, suite, trends, updates, volume_breaks as breaks
 from hirelens.schema import UPDATES_SCHEMA
 from hirelens.sources.store import store_path, write_table
 from hirelens.sources.tables import (
     EDITED_REPOSTS,
+    POSTINGS,
     UPDATES,
     conform_postings,
     read_export_csv,
@@ -33,6 +34,7 @@ from hirelens.sources.tables import (
     read_updates,
     table_path,
 )
+from hirelens.streaming import live_counts
 from hirelens.streaming import updates as streams
 
 
@@ -228,6 +230,10 @@ def skills_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trends.skills_by_month(cleaned(spark, tables_dir))
 
 
+def volume_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return breaks.volume_breaks(cleaned(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- quality
 
 
@@ -266,6 +272,10 @@ def skill_pay_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pay.skill_pay_stats(cleaned(spark, tables_dir))
 
 
+def skill_pay_premium(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return skill_premium.skill_pay_premium(cleaned(spark, tables_dir), read_title_rules(spark, tables_dir))
+
+
 def title_class_pay_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pay.title_class_pay_stats(cleaned(spark, tables_dir), read_title_rules(spark, tables_dir))
 
@@ -395,13 +405,13 @@ def _feed_table(spark: SparkSession, name: str, feed: str, store_root: str | Non
     return store_path(spark, f"{name}_{digest}", store_root)
 
 
-def _feed(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
-    """The folder to stream and the names of its files: the feed is either one
+def _feed(spark: SparkSession, tables_dir: str, table: str = UPDATES) -> tuple[str, str]:
+    """The folder to stream and the names of its files: a table is either one
     file among the tables or a folder of part files."""
-    path = table_path(tables_dir, UPDATES)
+    path = table_path(tables_dir, table)
     files = spark.read.schema(UPDATES_SCHEMA).parquet(path).inputFiles()
-    if len(files) == 1 and files[0].endswith(f"/{UPDATES}.parquet"):
-        return tables_dir.rstrip("/"), f"{UPDATES}.parquet"
+    if len(files) == 1 and files[0].endswith(f"/{table}.parquet"):
+        return tables_dir.rstrip("/"), f"{table}.parquet"
     return path, "*"
 
 
@@ -424,6 +434,15 @@ def streaming_platform_counts(spark: SparkSession, tables_dir: str, store_root:
     return streams.stream_platform_counts(spark, feed_dir, table, glob)
 
 
+def live_report_counts(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """Stream the export and then its updates into the counts table ``report_counts_*``."""
+    folder, files = _feed(spark, tables_dir, POSTINGS)
+    export = spark.readStream.schema(read_table(spark, tables_dir, POSTINGS).schema).option("pathGlobFilter", files).parquet(folder)
+    feed = streams.read_update_stream(spark, *_feed(spark, tables_dir))
+    table = _feed_table(spark, "report_counts", table_path(tables_dir, UPDATES), store_root)
+    return live_counts.stream_report_counts(spark, updates.as_versions(conform_postings(export)).unionByName(feed), table)
+
+
 # ---------------------------------------------------------------- reposts, estimates, models, suite
 
 

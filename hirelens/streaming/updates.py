@@ -23,14 +23,17 @@ whole result, so a replay has no extra effect.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from hirelens.functions.text import listing_day, without_via_prefix
 from hirelens.operators.upsert import newest_versions
 from hirelens.plans.updates import KEY, VERSION_ORDER, as_versions
 from hirelens.schema import UPDATES_SCHEMA
-from hirelens.sources.store import is_stored, write_table
+from hirelens.sources.store import add_version, is_stored, newest_version, remove_version, write_table
 
 PROGRESS = "_progress"
 
@@ -48,7 +51,25 @@ def read_update_stream(
     return reader.parquet(feed_dir)
 
 
-def _run_to_end(query) -> None:
+def publisher(path: str, kept: int = 2) -> Callable[[DataFrame, int], None]:
+    """Stores each micro-batch as a version of the table at ``path``.
+
+    A replayed batch adds nothing. Of the versions written in this run, the last ``kept``
+    stay, so that those who still read the one before can finish.
+    """
+    written: list[str] = []
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        folder = add_version(batch, path, batch_id)
+        if folder:
+            written.append(folder)
+        while len(written) > kept:
+            remove_version(batch.sparkSession, written.pop(0))
+
+    return publish
+
+
+def run_to_end(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -92,7 +113,7 @@ def stream_posting_updates(
         .trigger(availableNow=True)
         .start()
     )
-    _run_to_end(query)
+    run_to_end(query)
     return current_postings(table_path, spark)
 
 
@@ -113,10 +134,7 @@ def _stream_distinct_counts(
     pairs = feed.select(group.alias(group_name), F.col(KEY)).dropDuplicates([group_name, KEY])
     counts = pairs.groupBy(group_name).agg(F.count(F.lit(1)).alias(count_name))
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        # complete mode: each batch carries the whole result, so replacing
-        # the published table is idempotent
-        batch.write.mode("overwrite").parquet(f"{table_path}/current")
+    publish = publisher(f"{table_path}/counts")  # complete mode: each batch carries the whole result
 
     query = (
         counts.writeStream.outputMode("complete")
@@ -125,8 +143,9 @@ def _stream_distinct_counts(
         .trigger(availableNow=True)
         .start()
     )
-    _run_to_end(query)
-    return spark.read.parquet(f"{table_path}/current").select(group_name, count_name)
+    run_to_end(query)
+    kinds = dict(counts.dtypes)
+    return newest_version(spark, f"{table_path}/counts", f"{group_name} {kinds[group_name]}, {count_name} long")
 
 
 def stream_daily_listings(
