@@ -16,40 +16,19 @@ from hirelens.functions.text import (
 )
 from hirelens.operators.cleaning import well_formed_position
 from hirelens.operators.labels import with_rule_labels
-from hirelens.operators.versions import fetch_rows, greatest_rows, version_spans, with_places
+from hirelens.operators.versions import fetch_rows, greatest_rows, newest_rows, version_spans
 from hirelens.plans import duckdb_sql as q
-from hirelens.plans.updates import KEY, as_versions
+from hirelens.plans.updates import KEY, SINCE, TIE_ORDER, as_versions, located_versions
 from hirelens.schema import POSTING_COLUMNS
 
-SINCE = "exported_at"
-#: What decides between listings with one id and export time: the scraper token, then all columns in table order.
-TIE_ORDER = ("job_id", *(c for c in POSTING_COLUMNS if c != "job_id"))
 FIRST_REVIEW, LAST_REVIEW = date(2022, 11, 30), date(2024, 3, 31)
 
 
-def located_versions(postings: DataFrame, updates: DataFrame) -> DataFrame:
-    """The rows of the export (without an export time) and of the update feed, each with its place.
-
-    Both tables are read from Parquet files.
-    """
-    return as_versions_with_places(postings).unionByName(with_places(updates))
-
-
-def as_versions_with_places(postings: DataFrame) -> DataFrame:
-    located = with_places(postings)
-    return located.select(*POSTING_COLUMNS, F.lit(None).cast("timestamp_ntz").alias(SINCE), "place")
-
-
 def listing_states(rows: DataFrame) -> DataFrame:
     """One state for each id and export time, as digest and place (see :data:`TIE_ORDER`)."""
     return greatest_rows(rows.where(F.col(KEY).isNotNull()), [KEY, SINCE], ["job_id"], TIE_ORDER)
 
 
-def newest_listings(rows: DataFrame) -> DataFrame:
-    """The place of each id's newest row."""
-    return greatest_rows(rows.where(F.col(KEY).isNotNull()), [KEY], [SINCE, "job_id"], TIE_ORDER).select("place")
-
-
 def posting_history(postings: DataFrame, updates: DataFrame) -> DataFrame:
     """Every version of each listing, with the time span for which it was valid.
 
@@ -94,7 +73,7 @@ def analysis_postings(postings: DataFrame, updates: DataFrame, title_rules: Data
     """
     rows = located_versions(postings, updates).where(well_formed_position())
     wanted = ("title", "company_name", "job_location", "via", "schedule_type", "work_from_home", "salary_standardized", "date", "description_tokens")
-    newest = fetch_rows(rows, newest_listings(rows), KEY, *wanted)
+    newest = newest_rows(rows.where(F.col(KEY).isNotNull()), [KEY], [SINCE, "job_id"], TIE_ORDER, [KEY, *wanted])
     titles = with_rule_labels(newest.select("title").distinct(), "title", title_rules, "title_class", case_blind=True)
     groups = schedule_groups.select("schedule_type", "schedule_group")
     labelled = newest.join(titles.where("title is not null"), "title", "left").join(groups, "schedule_type", "left")

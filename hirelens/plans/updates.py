@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 
 from hirelens.functions.numbers import percent
 from hirelens.functions.text import listing_day
-from hirelens.operators.upsert import newest_versions
+from hirelens.operators.versions import newest_rows, with_places
 from hirelens.plans import duckdb_sql as q
 from hirelens.schema import POSTING_COLUMNS, TEXT_COLUMNS
 
 KEY = "data_job_id"
+SINCE = "exported_at"
 # Versions of a listing are ordered by export time, then by scraper token.
-VERSION_ORDER = ("exported_at", "job_id")
+VERSION_ORDER = (SINCE, "job_id")
+#: What decides between listings with one id and export time: the scraper token, then all columns in table order.
+TIE_ORDER = ("job_id", *(c for c in POSTING_COLUMNS if c != "job_id"))
 LATE_AFTER_DAYS = 14
 
 
@@ -23,16 +26,34 @@ def as_versions(postings: DataFrame) -> DataFrame:
     return postings.select(*POSTING_COLUMNS, F.lit(None).cast("timestamp_ntz").alias("exported_at"))
 
 
+def located_versions(postings: DataFrame, updates: DataFrame) -> DataFrame:
+    """The rows of the export (without an export time) and of its updates, each with its place.
+
+    Both tables are read from Parquet files.
+    """
+    return as_versions_with_places(postings).unionByName(with_places(updates))
+
+
+def as_versions_with_places(postings: DataFrame) -> DataFrame:
+    located = with_places(postings)
+    return located.select(*POSTING_COLUMNS, F.lit(None).cast("timestamp_ntz").alias(SINCE), "place")
+
+
+def newest_listings(rows: DataFrame) -> DataFrame:
+    """Each id's newest row among ``rows`` with places, unchanged; rows without an id are left out."""
+    return newest_rows(rows.where(F.col(KEY).isNotNull()), [KEY], list(VERSION_ORDER), TIE_ORDER, [*POSTING_COLUMNS, SINCE])
+
+
 def merge_posting_updates(postings: DataFrame, updates: DataFrame) -> DataFrame:
     """One row per non-NULL id: its newest update (greatest ``exported_at``,
     then greatest ``job_id``), or its export row when it has no update.
 
     The result depends only on the set of rows, not on arrival order or
     batching, so applying the updates in any split gives the same table and
-    re-applying them changes nothing.
+    re-applying them changes nothing. Both tables are read from Parquet files; their advert
+    texts are neither sorted nor moved to find the newest rows.
     """
-    versions = as_versions(postings).unionByName(updates.select(*POSTING_COLUMNS, "exported_at"))
-    return newest_versions(versions, KEY, VERSION_ORDER)
+    return newest_listings(located_versions(postings, updates))
 
 
 def _single_row_ids(postings: DataFrame) -> DataFrame:

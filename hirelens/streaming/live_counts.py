@@ -18,8 +18,8 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from hirelens.functions.text import without_via_prefix
 from hirelens.operators.cleaning import well_formed_position
-from hirelens.plans.history import NEWEST_LISTINGS_CTES, SINCE, TIE_ORDER, posting_day
-from hirelens.plans.updates import KEY
+from hirelens.plans.history import NEWEST_LISTINGS_CTES, posting_day
+from hirelens.plans.updates import KEY, SINCE, TIE_ORDER
 from hirelens.sources.store import newest_version
 from hirelens.streaming.updates import PROGRESS, publisher, run_to_end
 

@@ -31,7 +31,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hirelens.functions.text import listing_day, without_via_prefix
 from hirelens.operators.upsert import newest_versions
-from hirelens.plans.updates import KEY, VERSION_ORDER, as_versions
+from hirelens.operators.versions import with_places
+from hirelens.plans.updates import KEY, VERSION_ORDER, as_versions, newest_listings
 from hirelens.schema import UPDATES_SCHEMA
 from hirelens.sources.store import add_version, is_stored, newest_version, remove_version, write_table
 
@@ -80,7 +81,7 @@ def current_postings(table_path: str, spark: SparkSession) -> DataFrame:
     export and every applied micro-batch."""
     base = spark.read.parquet(f"{table_path}/base")
     applied = spark.read.parquet(f"{table_path}/updates").select(*base.columns)
-    return newest_versions(base.unionByName(applied), KEY, VERSION_ORDER)
+    return newest_listings(with_places(base).unionByName(with_places(applied)))
 
 
 def stream_posting_updates(
