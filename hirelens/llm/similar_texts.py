@@ -21,18 +21,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelens.llm.shingles import mix, shingle_sets, small_batches
+from hirelens.operators.membership import may_pass, passing_values
 from hirelens.session import checkpoint_dir, scratch_path
 
 WORDS = 5
 PERCENT = 75
 #: Cells of the table of counts. It only decides the order of shingles; any order gives the same groups.
 COUNT_CELLS, BLOCK_CELLS = 1 << 24, 1 << 14
-#: Bits of a filter that lets all wanted values pass and others by chance; exact joins follow it.
-FILTER_BITS = 1 << 27
 #: Differences are counted in so many hash ranges to bound how far they overlap (suffix filter).
 RANGES = 16
 #: Up to so many members of one hub are compared in one task; more are joined on what they changed.
@@ -71,42 +71,28 @@ def count_shingles(docs: DataFrame) -> np.ndarray:
     return out.ravel()
 
 
-def passing_values(rows: DataFrame, column: str) -> np.ndarray:
-    """A bit for each possible hash of FILTER_BITS, set for those of the column's values."""
-    place = F.pmod(F.col(column), F.lit(FILTER_BITS)) + 1  # these functions count from 1
-    parts = rows.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
-    out = np.zeros((FILTER_BITS // 32768, 4096), np.uint8)
-    for part, bits in parts.collect():
-        out[part - 1] = np.frombuffer(bits, np.uint8)
-    return out.ravel()
-
-
-def may_pass(bits: np.ndarray, values: np.ndarray) -> np.ndarray:
-    place = np.mod(values, FILTER_BITS)
-    return (bits[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1
-
-
 def lists(parts: list[np.ndarray]) -> pa.Array:
     ends = np.cumsum([0, *map(len, parts)]).astype(np.int32)
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int64), *parts])))
 
 
-def find_prefixes(docs: DataFrame) -> DataFrame:
+def rarest(own: np.ndarray, levels: np.ndarray) -> np.ndarray:
+    """The part of a shingle set that a similar set must meet, rarest shingles first."""
+    order = np.argsort(levels[cells(own)], kind="stable")
+    return own[order[: len(own) + 1 + -PERCENT * len(own) // 100] if len(own) else order].view(np.int64)
+
+
+def find_prefixes(docs: DataFrame, counts: Broadcast[np.ndarray]) -> DataFrame:
     """doc_id, size and digests of each text's shingle set, and the part of it that a similar set must meet."""
-    spark = docs.sparkSession
-    counts = spark.sparkContext.broadcast(count_shingles(docs))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, 1):
             sizes, prints, others, prefixes = [], [], [], []
             for own in shingle_sets(batch.column(1), WORDS):
-                n = len(own)
-                needed = -(-PERCENT * n // 100)
-                order = np.argsort(counts.value[cells(own)], kind="stable")
-                prefixes.append(own[order[: n - needed + 1] if n else order].view(np.int64))
-                sizes.append(n)
+                prefixes.append(rarest(own, counts.value))
+                sizes.append(len(own))
                 prints.append(own.sum(dtype=np.uint64))
-                others.append(mix(own ^ np.uint64(n)).sum(dtype=np.uint64))
+                others.append(mix(own ^ np.uint64(len(own))).sum(dtype=np.uint64))
             as_long = lambda x: pa.array(np.array(x, np.uint64).view(np.int64))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), as_long(prints), as_long(others), lists(prefixes)], ["doc_id", "size", "a", "b", "prefix"])
 
@@ -114,26 +100,34 @@ def find_prefixes(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, schema)
 
 
-def shared_shingles(prefixes: DataFrame, texts: DataFrame) -> DataFrame:
-    """shingle, id, copies, size and place of every prefix shingle that several texts have, and of a few others."""
-    spark = prefixes.sparkSession
-    # half a hash is enough to tell most shingles apart, and takes less room
-    halves = prefixes.select(F.explode("prefix").alias("shingle")).select(F.shiftright("shingle", 32).alias("half"))
-    repeated = halves.groupBy("half").count().where("count > 1")
-    bits = spark.sparkContext.broadcast(passing_values(repeated, "half"))
+def unfold_prefixes(docs: DataFrame, counts: Broadcast[np.ndarray], bits: Broadcast[np.ndarray]) -> DataFrame:
+    """shingle, id, size and place of every prefix shingle whose first half passes the filter.
+
+    Prefixes are cut and unfolded by one function: with a second one behind the first, each
+    task would hold two Python processes, which stay in memory for the steps that follow.
+    """
 
     def unfold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            prefix = batch.column(2)
-            values, ends = prefix.flatten().to_numpy(), prefix.offsets.to_numpy()
-            row = np.repeat(np.arange(len(batch)), np.diff(ends))
-            place = np.arange(ends[0], ends[-1]) - ends[row]
-            kept = np.flatnonzero(may_pass(bits.value, values >> 32))
-            ids, sizes = batch.column(0).take(pa.array(row[kept])), batch.column(1).take(pa.array(row[kept]))
-            yield pa.RecordBatch.from_arrays([pa.array(values[kept]), ids, sizes, pa.array(place[kept])], ["shingle", "id", "size", "place"])
+        for batch in small_batches(batches, 1):
+            sizes, places, shingles = [], [], []
+            for own in shingle_sets(batch.column(1), WORDS):
+                prefix = rarest(own, counts.value)
+                place = np.flatnonzero(may_pass(bits.value, prefix >> 32))
+                sizes.append(len(own)), places.append(place), shingles.append(prefix[place])
+            row = np.repeat(np.arange(len(batch)), [len(x) for x in places])
+            columns = [pa.array(np.concatenate(shingles)), batch.column(0).take(pa.array(row)), pa.array(np.array(sizes, np.int64)[row]), pa.array(np.concatenate(places))]
+            yield pa.RecordBatch.from_arrays(columns, ["shingle", "id", "size", "place"])
 
-    unfolded = prefixes.where("size > 0").select("doc_id", "size", "prefix").mapInArrow(unfold, "shingle long, id long, size long, place long")
-    return stored(unfolded.join(texts.select("id", "copies"), "id"))
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(unfold, "shingle long, id long, size long, place long")
+
+
+def shared_shingles(docs: DataFrame, counts: Broadcast[np.ndarray], texts: DataFrame) -> DataFrame:
+    """shingle, id, copies, size and place of every prefix shingle that several texts have, and of a few others."""
+    # half a hash is enough to tell most shingles apart, and takes less room
+    halves = find_prefixes(docs, counts).select(F.explode("prefix").alias("shingle")).select(F.shiftright("shingle", 32).alias("half"))
+    repeated = halves.groupBy("half").count().where("count > 1")
+    bits = docs.sparkSession.sparkContext.broadcast(passing_values(repeated, "half"))
+    return stored(unfold_prefixes(docs, counts, bits).join(texts.select("id", "copies"), "id"))
 
 
 def stored(rows: DataFrame) -> DataFrame:
@@ -268,10 +262,10 @@ def group_similar_texts(docs: DataFrame) -> DataFrame:
     """
     checkpoint_dir(docs.sparkSession)
     # the prefixes themselves are made anew when they are needed, and take no room
-    prefixes, same = find_prefixes(docs), ["size", "a", "b"]
-    described = prefixes.select("doc_id", *same).checkpoint()
+    counts, same = docs.sparkSession.sparkContext.broadcast(count_shingles(docs)), ["size", "a", "b"]
+    described = find_prefixes(docs, counts).select("doc_id", *same).checkpoint()
     texts = described.where("size > 0 and doc_id is not null").groupBy(same).agg(F.min("doc_id").alias("id"), F.count("*").alias("copies")).checkpoint()
-    members = stored(hub_members(shared_shingles(prefixes, texts)))
+    members = stored(hub_members(shared_shingles(docs, counts, texts)))
     few, many = members.where(F.col("members") <= FEW), members.where(F.col("members") > FEW)
     links = with_sets(docs, few).groupBy("hub").applyInArrow(link_few, "a long, b long").union(link_many(with_sets(docs, many)))
     components = texts.join(connect(links), "id", "left").select(*same, F.coalesce("component", "id").alias("component")).checkpoint()

@@ -57,3 +57,16 @@ def test_empty_table_and_repeated_rows(spark):
     assert group_similar_texts(docs.limit(0)).count() == 0
     rows = [tuple(r) for r in group_similar_texts(docs).collect()]
     assert sorted(rows, key=str) == [(0, 1, 0), (1, 1, 0), (1, 1, 0), (2, 0, 2), (None, 1, 0)]
+
+
+def test_shared_shingles_are_found_by_one_python_process_a_task(spark, monkeypatch):
+    plans, store = {}, similar_texts.stored
+
+    def seen(rows):
+        plans[tuple(sorted(rows.columns))] = rows._jdf.queryExecution().optimizedPlan().toString()
+        return store(rows)
+
+    monkeypatch.setattr(similar_texts, "stored", seen)
+    docs = spark.createDataFrame([(1, "a b c d e f g"), (2, "a b c d e f g h"), (3, None)], "doc_id long, text string")
+    assert group_similar_texts(docs).count() == 3
+    assert plans["copies", "id", "place", "shingle", "size"].count("MapInArrow") == 1
