@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelens.operators.components import connected_components
+from hirelens.operators.membership import rows_that_may_pass
+from hirelens.operators.versions import stored_once
 from hirelens.session import checkpoint_dir
 
 KEY = "data_job_id"
@@ -77,6 +79,13 @@ def _texts_of_ids(jobs: DataFrame) -> DataFrame:
     return rows.select(KEY, F.sha2("description", 256).alias("_text"))
 
 
+def _shingled_texts(adverts: DataFrame) -> DataFrame:
+    """(_text, _key, _sh) of every distinct text: its digest, a short hash of it and its shingles."""
+    texts = adverts.groupBy(F.sha2("description", 256).alias("_text")).agg(F.any_value("description").alias("_desc"))
+    texts = texts.select("_text", F.xxhash64("_desc").alias("_key"), words(F.col("_desc")).alias("_words"))
+    return with_shingles(texts, "_words", "_sh").select("_text", "_key", "_sh")
+
+
 def near_duplicate_texts(
     jobs: DataFrame, threshold: float = 0.7, bands: int = 16, rows_per_band: int = 8, seed: int = 17
 ) -> DataFrame:
@@ -87,54 +96,42 @@ def near_duplicate_texts(
     distinct text gets ``bands * rows_per_band`` MinHash values (Spark ML);
     two texts become candidates when all values of some band agree, which
     for 16 bands of 8 finds a pair of similarity 0.9 with probability
-    0.9999. Candidates are found by an equi-join on (band, band digest),
-    each pair kept at the first band its two texts share. Pairs whose sets
-    differ too much in size are dropped before the sets are fetched, and the
-    others are verified with their exact Jaccard similarity, computed on
-    64-bit hashes of the shingles.
+    0.9999. Candidates are found by an equi-join on a hash of the band and its
+    values, which moves only numbers. Pairs whose sets differ too much in size are
+    dropped. The shingles of the texts in the others are made anew, since most texts
+    are in no pair, and give the exact Jaccard similarity, computed on their 64-bit hashes.
     """
     checkpoint_dir(jobs.sparkSession)
-    texts = (
-        jobs.where(F.col(KEY).isNotNull() & F.col("description").isNotNull())
-        .groupBy(F.sha2("description", 256).alias("_text"))
-        .agg(F.any_value("description").alias("_desc"))
-        .select("_text", words(F.col("_desc")).alias("_words"))
-    )
-    texts = with_shingles(texts, "_words", "_sh").select("_text", "_sh")
+    adverts = jobs.where(F.col(KEY).isNotNull() & F.col("description").isNotNull()).select("description")
+    texts = _shingled_texts(adverts)
     featured = HashingTF(inputCol="_sh", outputCol="_tf", numFeatures=1 << 22, binary=True).transform(texts)
     lsh = MinHashLSH(inputCol="_tf", outputCol="_mh", numHashTables=bands * rows_per_band, seed=seed).fit(featured)
     signed = lsh.transform(featured).select(
-        "_text",
-        F.transform("_sh", lambda s: F.xxhash64(s)).alias("_set"),
-        F.transform("_mh", lambda v: vector_to_array(v)[0]).alias("_sig"),
-    ).checkpoint()
-
-    digests = signed.select(
-        "_text",
-        F.size("_set").alias("_size"),
-        F.transform(
-            F.sequence(F.lit(0), F.lit(bands - 1)),
-            lambda b: F.xxhash64(F.slice("_sig", b * rows_per_band + 1, rows_per_band)),
-        ).alias("_digests"),
+        "_key", F.size("_sh").alias("_size"), F.transform("_mh", lambda v: vector_to_array(v)[0]).alias("_sig")
     )
-    band_keys = digests.select("_text", "_size", "_digests", F.posexplode("_digests").alias("_band", "_bucket"))
-    left = band_keys.select(F.col("_text").alias("_a"), F.col("_size").alias("_na"), F.col("_digests").alias("_da"), "_band", "_bucket")
-    right = band_keys.select(F.col("_text").alias("_b"), F.col("_size").alias("_nb"), F.col("_digests").alias("_db"), "_band", "_bucket")
-    # a pair agreeing on several bands is kept only at the first of them,
-    # so every candidate pair appears once without a de-duplicating shuffle
-    earlier = F.zip_with(F.slice("_da", 1, F.col("_band")), F.slice("_db", 1, F.col("_band")), lambda x, y: x == y)
+    # one column for each band: a lambda over the bands would compute the MinHash values anew for each
+    buckets = F.array(*[F.xxhash64(F.lit(b), F.slice("_sig", b * rows_per_band + 1, rows_per_band)) for b in range(bands)])
+    signed = stored_once(signed.select("_key", "_size", buckets.alias("_buckets")), "text-buckets")
+
+    placed = signed.select(F.explode("_buckets").alias("_bucket"), "_key", "_size")
+    left = placed.select("_bucket", F.col("_key").alias("_ka"), F.col("_size").alias("_na"))
+    right = placed.select("_bucket", F.col("_key").alias("_kb"), F.col("_size").alias("_nb"))
     candidates = (
-        left.join(right, ["_band", "_bucket"])
-        .where(F.least("_na", "_nb") >= threshold * F.greatest("_na", "_nb"))
-        .where((F.col("_a") < F.col("_b")) & ~F.exists(earlier, lambda same: same))
-        .select("_a", "_b")
+        left.join(right, "_bucket")
+        .where((F.col("_ka") < F.col("_kb")) & (F.least("_na", "_nb") >= threshold * F.greatest("_na", "_nb")))
+        .select("_ka", "_kb")
+        .distinct()
     )
+    candidates = stored_once(candidates, "text-pairs")
 
-    sets = signed.select("_text", "_set")
+    paired = candidates.select(F.explode(F.array("_ka", "_kb")).alias("_key"))
+    wanted = rows_that_may_pass(adverts.withColumn("_key", F.xxhash64("description")), "_key", paired)
+    sets = _shingled_texts(wanted).select("_text", "_key", F.transform("_sh", lambda s: F.xxhash64(s)).alias("_set"))
+    sets = stored_once(sets, "text-shingles")
     return (
-        candidates.join(sets.select(F.col("_text").alias("_a"), F.col("_set").alias("_sa")), "_a")
-        .join(sets.select(F.col("_text").alias("_b"), F.col("_set").alias("_sb")), "_b")
-        .select("_a", "_b", jaccard(F.col("_sa"), F.col("_sb")).alias("similarity"))
+        candidates.join(sets.select(F.col("_key").alias("_ka"), F.col("_text").alias("_ta"), F.col("_set").alias("_sa")), "_ka")
+        .join(sets.select(F.col("_key").alias("_kb"), F.col("_text").alias("_tb"), F.col("_set").alias("_sb")), "_kb")
+        .select(F.least("_ta", "_tb").alias("_a"), F.greatest("_ta", "_tb").alias("_b"), jaccard(F.col("_sa"), F.col("_sb")).alias("similarity"))
         .where(F.col("similarity") >= threshold)
     )
 
