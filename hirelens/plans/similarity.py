@@ -160,21 +160,27 @@ def near_duplicate_clusters(jobs: DataFrame) -> DataFrame:
 
     Ids are linked, over any number of steps, by identical texts and by pairs
     of :func:`near_duplicate_texts`. Clusters of identical texts only are left
-    out. A pair of texts links one id of each, since the others share theirs.
+    out. A pair of texts links one id of each, since the others share theirs; listings
+    whose text is in no pair stay out of the search for clusters.
     """
-    docs = _texts_of_ids(jobs).distinct()
-    ids = docs.groupBy("_text").agg(F.min(KEY).alias("node"), F.max(KEY).alias("last"))
-    pairs = near_duplicate_texts(jobs).select(F.explode(F.array("_a", "_b")).alias("_text"), F.concat("_a", "_b").alias("key"))
-    ends = pairs.join(ids, "_text").select("node", "key", "last").checkpoint()
-    components = connected_components(
-        docs.select(F.col(KEY).alias("node"), F.col("_text").alias("key")).union(ends.select("node", "key"))
-    )
+    docs = stored_once(_texts_of_ids(jobs).distinct(), "advert-texts")
+    # the ids of a text are all linked, so that its least one stands for the text
+    texts = stored_once(docs.groupBy("_text").agg(F.min(KEY).alias("node"), F.max(KEY).alias("last")), "text-ids")
+    nodes = stored_once(docs.join(texts, "_text").select(KEY, "node"), "advert-nodes")
+    first = nodes.groupBy(KEY).agg(F.min("node").alias("key"), F.max("node").alias("other"))
+
+    side = lambda x: texts.select(F.col("_text").alias(f"_{x}"), F.col("node").alias(f"node_{x}"), F.col("last").alias(f"last_{x}"))
+    pairs = near_duplicate_texts(jobs).select("_a", "_b").join(side("a"), "_a").join(side("b"), "_b")
+    pairs = stored_once(pairs.drop("_a", "_b").distinct(), "edited-texts")
+    # only texts in a pair and those of ids with several texts take part; each key is a node itself
+    several = nodes.join(first.where("key < other"), KEY).select("node", "key")
+    links = pairs.select(F.explode(F.array("node_a", "node_b")).alias("node"), F.col("node_a").alias("key")).union(several)
+    components = connected_components(links)
+
     # two texts of one and the same id are no link
-    edited = ends.groupBy("key").agg(F.min("node").alias("node"), F.max("last").alias("last")).where("node < last")
+    edited = pairs.where(F.least("node_a", "node_b") < F.greatest("last_a", "last_b")).select(F.col("node_a").alias("node"))
     kept = components.join(edited, "node", "left_semi").select("component").distinct()
-    sizes = components.join(kept, "component", "left_semi").groupBy("component").agg(
-        F.max("node").alias("max_job_id"), F.count(F.lit(1)).alias("cluster_size")
-    )
-    return components.join(sizes, "component").select(
-        F.col("node").alias(KEY), F.col("component").alias("cluster_id"), "max_job_id", "cluster_size"
-    )
+    components = components.join(kept, "component", "left_semi")
+    members = first.join(components.withColumnRenamed("node", "key"), "key").select(KEY, "component")
+    sizes = members.groupBy("component").agg(F.max(KEY).alias("max_job_id"), F.count(F.lit(1)).alias("cluster_size"))
+    return members.join(sizes, "component").select(KEY, F.col("component").alias("cluster_id"), "max_job_id", "cluster_size")

@@ -17,6 +17,18 @@ def adverts(spark):
     return spark.createDataFrame(rows + rows[:33], "data_job_id long, description string")
 
 
+def test_clusters_follow_ids_with_several_texts(adverts):
+    found = similarity.near_duplicate_clusters(adverts).collect()
+    assert sorted(map(tuple, found)) == [(3, 3, 6, 3), (5, 3, 6, 3), (6, 3, 6, 3)]
+
+
+def test_only_linked_texts_take_part_in_the_search_for_clusters(adverts, monkeypatch):
+    seen, search = [], similarity.connected_components
+    monkeypatch.setattr(similarity, "connected_components", lambda links: seen.extend(links.collect()) or search(links))
+    similarity.near_duplicate_clusters(adverts).collect()
+    assert {r.node for r in seen} == {3, 5, 9}
+
+
 def test_shingles_are_kept_for_texts_in_pairs_only(adverts, monkeypatch):
     kept, store = {}, similarity.stored_once
     monkeypatch.setattr(similarity, "stored_once", lambda rows, name: kept.setdefault(name, store(rows, name)))
