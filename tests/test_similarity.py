@@ -26,7 +26,7 @@ def test_only_linked_texts_take_part_in_the_search_for_clusters(adverts, monkeyp
     seen, search = [], similarity.connected_components
     monkeypatch.setattr(similarity, "connected_components", lambda links: seen.extend(links.collect()) or search(links))
     similarity.near_duplicate_clusters(adverts).collect()
-    assert {r.node for r in seen} == {3, 5, 9}
+    assert {r.node for r in seen} == {3, 5, 6, 9}
 
 
 def test_shingles_are_kept_for_texts_in_pairs_only(adverts, monkeypatch):
