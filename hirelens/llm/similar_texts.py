@@ -4,7 +4,9 @@
 2. Shingles are ordered rarest first, by a fixed-size table of counts over all texts.
    Two similar sets must share one of the first few in that order (prefix filter).
 3. Every shingle that several prefixes share has a hub: the set with the most copies
-   among them. Each of the others is compared to it exactly.
+   among them. The others are its members. Short sketches show which members differ too
+   much from the hub and from all other members; these are left out. Each of the others is
+   compared to the hub exactly.
 4. Sets that are not similar to their hub may still be similar to each other. They are
    then described by what they lack and add against the hub. Two of them can only be
    similar if these differences overlap by a known amount. A few members are compared
@@ -37,6 +39,8 @@ COUNT_CELLS, BLOCK_CELLS = 1 << 24, 1 << 14
 RANGES = 16
 #: Up to so many members of one hub are compared in one task; more are joined on what they changed.
 FEW = 64
+#: Up to so many members of one hub are told apart by their sketches in one task.
+SKETCHED = 4096
 
 
 def cells(values: np.ndarray) -> np.ndarray:
@@ -47,10 +51,11 @@ def count_shingles(docs: DataFrame) -> np.ndarray:
     """For each cell, how often its shingles occur in all texts, as a byte on a logarithmic scale."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(COUNT_CELLS, np.uint32)
+        total = np.zeros(COUNT_CELLS, np.uint8)  # one task counts to 255, which is frequent enough
         for batch in batches:
             for own in shingle_sets(batch.column(0), WORDS):
-                total[cells(own)] += 1  # two shingles of one text in one cell count once
+                at = cells(own)
+                total[at] = np.maximum(total[at], total[at] + np.uint8(1))  # two shingles of one text in one cell count once
         blocks = total.reshape(-1, BLOCK_CELLS)
         used = np.flatnonzero(blocks.any(1))
         yield pa.record_batch({"block": pa.array(used, pa.int32()), "counts": pa.array([zlib.compress(blocks[k].tobytes(), 1) for k in used], pa.binary())})
@@ -59,7 +64,7 @@ def count_shingles(docs: DataFrame) -> np.ndarray:
         total: dict[int, np.ndarray] = {}
         for batch in batches:
             for block, counts in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                part = np.frombuffer(zlib.decompress(counts.as_py()), np.uint32)
+                part = np.frombuffer(zlib.decompress(counts.as_py()), np.uint8)
                 total[block] = total.get(block, 0) + part.astype(np.float64)
         levels = [np.minimum(255, 6 * np.log2(1 + x)).astype(np.uint8).tobytes() for x in total.values()]
         yield pa.record_batch({"block": pa.array(total, pa.int32()), "counts": pa.array(levels, pa.binary())})
@@ -82,33 +87,61 @@ def rarest(own: np.ndarray, levels: np.ndarray) -> np.ndarray:
     return own[order[: len(own) + 1 + -PERCENT * len(own) // 100] if len(own) else order].view(np.int64)
 
 
-def find_prefixes(docs: DataFrame, counts: Broadcast[np.ndarray]) -> DataFrame:
-    """doc_id, size and digests of each text's shingle set, and the part of it that a similar set must meet."""
+def sketch(own: np.ndarray) -> bytes:
+    """For each of some hash ranges, whether the set has an odd number of shingles there, as a bit.
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Two sets differ by at least as many shingles as their sketches by bits. There are about
+    as many bits as shingles, and always a power of two.
+    """
+    bits = 1 << max(6, (len(own) - 1).bit_length())
+    return np.packbits(np.bincount((own & np.uint64(bits - 1)).view(np.int64), minlength=bits).astype(np.uint8) & 1).tobytes()
+
+
+def describe(docs: DataFrame) -> DataFrame:
+    """doc_id, size, digests and sketch of each text's shingle set."""
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, 1):
-            sizes, prints, others, prefixes = [], [], [], []
+            sizes, prints, others, sketches = [], [], [], []
             for own in shingle_sets(batch.column(1), WORDS):
-                prefixes.append(rarest(own, counts.value))
                 sizes.append(len(own))
                 prints.append(own.sum(dtype=np.uint64))
                 others.append(mix(own ^ np.uint64(len(own))).sum(dtype=np.uint64))
+                sketches.append(sketch(own))
             as_long = lambda x: pa.array(np.array(x, np.uint64).view(np.int64))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), as_long(prints), as_long(others), lists(prefixes)], ["doc_id", "size", "a", "b", "prefix"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), as_long(prints), as_long(others), pa.array(sketches, pa.binary())], ["doc_id", "size", "a", "b", "sketch"])
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(measure, "doc_id long, size long, a long, b long, sketch binary")
+
 
-    schema = "doc_id long, size long, a long, b long, prefix array<long>"
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, schema)
+def with_ids(batches: Iterator[pa.RecordBatch], bits: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Small batches of the rows (doc_id, text) whose id passes the filter."""
+    for batch in small_batches(batches, 1):
+        batch = batch.filter(pa.array(may_pass(bits, batch.column(0).fill_null(0).to_numpy())))
+        if len(batch):
+            yield batch
 
 
-def unfold_prefixes(docs: DataFrame, counts: Broadcast[np.ndarray], bits: Broadcast[np.ndarray]) -> DataFrame:
-    """shingle, id, size and place of every prefix shingle whose first half passes the filter.
+def halves_of_prefixes(docs: DataFrame, counts: Broadcast[np.ndarray], ids: Broadcast[np.ndarray]) -> DataFrame:
+    """The first half of each shingle that a text similar to one of the documents in `ids` must meet."""
+
+    def halve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in with_ids(batches, ids.value):
+            halves = [(rarest(own, counts.value) >> 32).astype(np.int32) for own in shingle_sets(batch.column(1), WORDS)]
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(halves))], ["half"])
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(halve, "half int")
+
+
+def unfold_prefixes(docs: DataFrame, counts: Broadcast[np.ndarray], ids: Broadcast[np.ndarray], bits: Broadcast[np.ndarray]) -> DataFrame:
+    """shingle, id, size and place of every prefix shingle whose first half passes the filter, for the documents in `ids`.
 
     Prefixes are cut and unfolded by one function: with a second one behind the first, each
     task would hold two Python processes, which stay in memory for the steps that follow.
     """
 
     def unfold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, 1):
+        for batch in with_ids(batches, ids.value):
             sizes, places, shingles = [], [], []
             for own in shingle_sets(batch.column(1), WORDS):
                 prefix = rarest(own, counts.value)
@@ -122,12 +155,13 @@ def unfold_prefixes(docs: DataFrame, counts: Broadcast[np.ndarray], bits: Broadc
 
 
 def shared_shingles(docs: DataFrame, counts: Broadcast[np.ndarray], texts: DataFrame) -> DataFrame:
-    """shingle, id, copies, size and place of every prefix shingle that several texts have, and of a few others."""
+    """shingle, id, copies, size and place of every prefix shingle that several of `texts` have, and of a few others."""
+    context = docs.sparkSession.sparkContext
+    ids = context.broadcast(passing_values(texts, "id"))  # copies of a text would make all of its shingles shared
     # half a hash is enough to tell most shingles apart, and takes less room
-    halves = find_prefixes(docs, counts).select(F.explode("prefix").alias("shingle")).select(F.shiftright("shingle", 32).alias("half"))
-    repeated = halves.groupBy("half").count().where("count > 1")
-    bits = docs.sparkSession.sparkContext.broadcast(passing_values(repeated, "half"))
-    return stored(unfold_prefixes(docs, counts, bits).join(texts.select("id", "copies"), "id"))
+    repeated = halves_of_prefixes(docs, counts, ids).groupBy("half").count().where("count > 1")
+    bits = context.broadcast(passing_values(repeated, "half"))
+    return stored(unfold_prefixes(docs, counts, ids, bits).join(texts.select("id", "copies"), "id"))
 
 
 def stored(rows: DataFrame) -> DataFrame:
@@ -138,7 +172,7 @@ def stored(rows: DataFrame) -> DataFrame:
 
 
 def hub_members(shared: DataFrame) -> DataFrame:
-    """(hub, id) for every text that shares a prefix shingle with a hub, and the hub's number of `members`.
+    """(hub, id) for every text that shares a prefix shingle with a hub.
 
     Where no third text has the shingle, pairs that fail the length or the positional
     filter are left out.
@@ -150,10 +184,55 @@ def hub_members(shared: DataFrame) -> DataFrame:
     enough = PERCENT * F.greatest("size", "hub_size") <= 100 * F.least("size", "hub_size")
     enough &= (100 + PERCENT) * (rest + F.least("place", "hub_place")) >= PERCENT * (F.col("size") + F.col("hub_size"))
     pairs = pairs.where((F.col("texts") > 2) | enough).select("hub", "id").distinct()
-    pairs = stored(pairs)  # takes less room than a checkpoint, which is not compressed
+    return stored(pairs)  # takes less room than a checkpoint, which is not compressed
+
+
+def counted(pairs: DataFrame) -> DataFrame:
+    """(hub, id) with the hub's number of `members`."""
     return pairs.join(pairs.groupBy("hub").agg(F.count("*").alias("members")).checkpoint(), "hub")
 
 
+def has_near(sizes: np.ndarray, sketches: list[bytes]) -> np.ndarray:
+    """For each set, whether it may be similar to another one, as far as sizes and sketches tell."""
+    found, widths = np.zeros(len(sizes), bool), np.array([len(x) for x in sketches])
+    for width in np.unique(widths).tolist():
+        # a similar set has no more than 4/3 of the shingles, so its sketch is at most twice as wide
+        own, wider = np.flatnonzero(widths == width), np.flatnonzero(widths == 2 * width)
+        near = np.concatenate([own, wider])
+        read = lambda rows: np.frombuffer(b"".join(sketches[k] for k in rows), np.uint64)
+        words = np.concatenate([read(own).reshape(-1, width // 8), np.bitwise_xor.reduce(read(wider).reshape(-1, 2, width // 8), 1)])
+        for k, row in enumerate(own):
+            differ = np.bitwise_count(words[k + 1 :] ^ words[k]).sum(1, dtype=np.int64)
+            other = near[k + 1 :]
+            fits = other[(100 + PERCENT) * differ <= (100 - PERCENT) * (sizes[row] + sizes[other])]
+            found[fits] = True
+            found[row] |= len(fits) > 0
+    return found
+
+
+def near_members(members: DataFrame, described: DataFrame) -> DataFrame:
+    """The pairs (hub, id) of `members` without those that can be similar neither to their hub nor to another member of it.
+
+    Hubs with more than SKETCHED members keep them all.
+    """
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hubs, chosen = [], []
+            for hub, sets in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                ids, sizes, sketches = (sets.values.field(k) for k in range(3))
+                ids = ids.to_numpy()
+                ids = ids[has_near(sizes.to_numpy(), sketches.to_pylist()) & (ids != hub)]
+                hubs.append(np.full(len(ids), hub, np.int64)), chosen.append(ids)
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in (hubs, chosen)], ["hub", "id"])
+
+    crowds, others = members.where(F.col("members") > SKETCHED), members.where(F.col("members") <= SKETCHED).select("hub", "id")
+    sets = others.union(others.select("hub", F.col("hub").alias("id")).distinct())
+    sets = sets.join(described.select(F.col("doc_id").alias("id"), "size", "sketch"), "id")
+    sets = sets.groupBy("hub").agg(F.collect_list(F.struct("id", "size", "sketch")).alias("sets"))
+    return stored(sets.mapInArrow(choose, "hub long, id long").distinct().union(crowds.select("hub", "id")))
+
+
 def with_sets(docs: DataFrame, members: DataFrame) -> DataFrame:
     """hub, id and the shingle sets of both for every member.
 
@@ -164,8 +243,7 @@ def with_sets(docs: DataFrame, members: DataFrame) -> DataFrame:
         bits = docs.sparkSession.sparkContext.broadcast(passing_values(members, column))
 
         def collect_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in small_batches(batches, 1):
-                batch = batch.filter(pa.array(may_pass(bits.value, batch.column(0).fill_null(0).to_numpy())))
+            for batch in with_ids(batches, bits.value):
                 found = [x.view(np.int64) for x in shingle_sets(batch.column(1), WORDS)]
                 yield pa.RecordBatch.from_arrays([batch.column(0), lists(found)], [column, "shingles"])
 
@@ -261,11 +339,12 @@ def group_similar_texts(docs: DataFrame) -> DataFrame:
     none and are linked with nothing. Rows with equal doc_id count as one document.
     """
     checkpoint_dir(docs.sparkSession)
-    # the prefixes themselves are made anew when they are needed, and take no room
-    counts, same = docs.sparkSession.sparkContext.broadcast(count_shingles(docs)), ["size", "a", "b"]
-    described = find_prefixes(docs, counts).select("doc_id", *same).checkpoint()
+    same = ["size", "a", "b"]
+    described = stored(describe(docs))
     texts = described.where("size > 0 and doc_id is not null").groupBy(same).agg(F.min("doc_id").alias("id"), F.count("*").alias("copies")).checkpoint()
-    members = stored(hub_members(shared_shingles(docs, counts, texts)))
+    # the prefixes themselves are made anew when they are needed, and take no room
+    counts = docs.sparkSession.sparkContext.broadcast(count_shingles(docs))
+    members = counted(near_members(counted(hub_members(shared_shingles(docs, counts, texts))), described))
     few, many = members.where(F.col("members") <= FEW), members.where(F.col("members") > FEW)
     links = with_sets(docs, few).groupBy("hub").applyInArrow(link_few, "a long, b long").union(link_many(with_sets(docs, many)))
     components = texts.join(connect(links), "id", "left").select(*same, F.coalesce("component", "id").alias("component")).checkpoint()

@@ -70,3 +70,21 @@ def test_shared_shingles_are_found_by_one_python_process_a_task(spark, monkeypat
     docs = spark.createDataFrame([(1, "a b c d e f g"), (2, "a b c d e f g h"), (3, None)], "doc_id long, text string")
     assert group_similar_texts(docs).count() == 3
     assert plans["copies", "id", "place", "shingle", "size"].count("MapInArrow") == 1
+
+
+def test_texts_that_share_a_few_words_only_are_not_compared(spark, monkeypatch):
+    """Sketches tell unrelated texts apart, so their shingle sets are not moved between tasks."""
+    rng = random.Random(3)
+    words = lambda n: " ".join(f"w{rng.randrange(10**9)}" for _ in range(n))
+    line, base = words(5), words(200)
+    texts = [f"{line} {words(200)}" for _ in range(20)] + [f"{base} {words(10)}" for _ in range(3)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    compared, with_sets = set(), similar_texts.with_sets
+
+    def seen(docs, members):
+        compared.update(x for row in members.select("hub", "id").collect() for x in row)
+        return with_sets(docs, members)
+
+    monkeypatch.setattr(similar_texts, "with_sets", seen)
+    assert {tuple(r) for r in group_similar_texts(docs).collect()} == brute(enumerate(texts))
+    assert compared == {20, 21, 22}
