@@ -1,75 +1,35 @@
 """Report counts that follow the update feed, each listing counted once by its newest version.
 
-The stream keeps every listing's newest version in its state. When a newer one arrives,
-it takes the listing out of the counts it was in and adds it to its new ones. Only these
-changes leave the stream; each micro-batch adds them to the last published counts.
+Each micro-batch is stored as it arrives. For the listings in it, the newest versions before
+and after the batch are found among all stored rows: the old ones are taken out of the
+last published counts and the new ones are added.
 """
 
 from __future__ import annotations
 
-import json
-import zlib
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from hirelens.functions.text import without_via_prefix
 from hirelens.operators.cleaning import well_formed_position
+from hirelens.operators.versions import newest_rows, with_places
 from hirelens.plans.history import NEWEST_LISTINGS_CTES, posting_day
-from hirelens.plans.updates import KEY, SINCE, TIE_ORDER
-from hirelens.sources.store import newest_version
-from hirelens.streaming.updates import PROGRESS, publisher, run_to_end
+from hirelens.plans.updates import KEY, TIE_ORDER, VERSION_ORDER
+from hirelens.schema import UPDATES_SCHEMA
+from hirelens.sources.store import add_version, complete_versions, newest_version
+from hirelens.streaming.updates import publisher, run_to_end
 
 GROUPS = ["platform", "month_start"]
 COUNTS = ["listings", "remote_listings", "paid_listings"]
 COUNTS_SCHEMA = "platform string, month_start date, listings long, remote_listings long, paid_listings long"
-CHANGES_SCHEMA = COUNTS_SCHEMA.replace("date", "string")
-
-
-def listing_versions(rows: DataFrame) -> DataFrame:
-    """The well-formed rows with an id, as ``since`` and ``texts``, which decide between versions, and what each adds to the counts."""
-    ties = F.array(*[F.col(c) for c in TIE_ORDER if c != KEY])
-    return rows.where(well_formed_position() & F.col(KEY).isNotNull()).select(
-        KEY,
-        F.coalesce(F.col(SINCE).cast("string"), F.lit("")).alias("since"),  # such texts sort like the times
-        ties.alias("texts"),
-        without_via_prefix("via").alias("platform"),
-        F.trunc(posting_day(), "month").cast("string").alias("month_start"),
-        F.coalesce(F.col("work_from_home") == "True", F.lit(False)).cast("long").alias("remote"),
-        F.col("salary_standardized").isNotNull().cast("long").alias("paid"),
-    )
-
-
-def _comparable(texts: list[str | None]) -> list[tuple[bool, str]]:
-    return [(t is not None, t or "") for t in texts]
 
 
-def replace_version(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep a listing's newest version in ``state`` and return how that changes the counts."""
-    held = state.get if state.exists else None
-    since, texts, adds = (held[0], None, tuple(held[2:])) if held else (None, None, None)
-    newer = False
-    for batch in batches:
-        for at, own, *rest in zip(*(batch[c] for c in batch.columns if c != KEY), strict=True):
-            if since is not None and at == since:
-                if texts is None:
-                    texts = json.loads(zlib.decompress(held[1]))
-                if _comparable(own) <= _comparable(texts):
-                    continue
-            elif since is not None and at < since:
-                continue
-            since, texts, adds, newer = at, list(own), tuple(rest), True
-    if newer:
-        platform, month, remote, paid = adds
-        adds = platform, month, int(remote), int(paid)
-        state.update((since, zlib.compress(json.dumps(texts).encode(), 1), *adds))
-        changes = [(platform, month, 1, *adds[2:])]
-        if held:
-            changes.append((held[2], held[3], -1, -held[4], -held[5]))
-        yield pd.DataFrame(changes, columns=GROUPS + COUNTS)
+def count_newest(rows: DataFrame, sign: int) -> DataFrame:
+    """What the newest versions among ``rows`` with places add to the counts, times ``sign``."""
+    newest = newest_rows(rows, [KEY], VERSION_ORDER, TIE_ORDER, ["via", "date", "work_from_home", "salary_standardized"])
+    groups = newest.groupBy(without_via_prefix("via").alias("platform"), F.trunc(posting_day(), "month").alias("month_start"))
+    counts = F.count("*"), F.count_if(F.col("work_from_home") == "True"), F.count("salary_standardized")
+    return groups.agg(*[(sign * n).alias(c) for n, c in zip(counts, COUNTS, strict=True)])
 
 
 def stream_report_counts(spark: SparkSession, listings: DataFrame, table_path: str) -> DataFrame:
@@ -77,27 +37,30 @@ def stream_report_counts(spark: SparkSession, listings: DataFrame, table_path: s
 
     ``listings`` are export rows (without an export time) and update rows in any order. Each
     id counts by its newest version; ties fall as in the history of listings. NULL boards and months are
-    groups of their own. Progress and counts are kept at ``table_path``: a later run goes on
+    groups of their own. Rows, progress and counts are kept at ``table_path``: a later run goes on
     from there, and a batch that is run again after a crash counts once.
     """
-    path = f"{table_path}/counts"
+    seen, path = f"{table_path}/listings", f"{table_path}/listing_counts"
     publish = publisher(path)
 
-    def add_changes(changes: DataFrame, batch_id: int) -> None:
-        changes = changes.withColumn("month_start", F.col("month_start").cast("date"))
-        counts = newest_version(changes.sparkSession, path, COUNTS_SCHEMA).unionByName(changes)
+    def add_changes(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        add_version(batch, seen, batch_id)
+        folders = complete_versions(session, seen)
+        read = lambda *numbers: with_places(session.read.schema(UPDATES_SCHEMA).parquet(*[folders[n] for n in numbers]))
+        new, earlier = read(batch_id), sorted(n for n in folders if n < batch_id)
+        counts = newest_version(session, path, COUNTS_SCHEMA)
+        if earlier:
+            known = read(*earlier).join(new.select(KEY).distinct(), KEY, "left_semi").select(*new.columns)
+            counts = counts.unionByName(count_newest(known, -1)).unionByName(count_newest(known.unionByName(new), 1))
+        else:
+            counts = counts.unionByName(count_newest(new, 1))
         totals = counts.groupBy(*GROUPS).agg(*[F.sum(c).alias(c) for c in COUNTS])
         publish(totals.where("listings > 0"), batch_id)
 
-    changes = listing_versions(listings).groupBy(KEY).applyInPandasWithState(
-        replace_version,
-        CHANGES_SCHEMA,
-        "since string, texts binary, platform string, month_start string, remote long, paid long",
-        "update",
-        GroupStateTimeout.NoTimeout,
-    )
-    writer = changes.writeStream.outputMode("update").foreachBatch(add_changes)
-    run_to_end(writer.option("checkpointLocation", f"{table_path}/{PROGRESS}").trigger(availableNow=True).start())
+    rows = listings.where(well_formed_position() & F.col(KEY).isNotNull()).select(*UPDATES_SCHEMA.names)
+    writer = rows.writeStream.foreachBatch(add_changes)
+    run_to_end(writer.option("checkpointLocation", f"{table_path}/_listings_progress").trigger(availableNow=True).start())
     return newest_version(spark, path, COUNTS_SCHEMA)
 
 

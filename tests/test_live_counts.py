@@ -70,6 +70,14 @@ def test_counts_equal_the_batch_report(spark, scratch, folder):
     assert got.columns == columns and as_bag(got.collect()) == as_bag(expected)
 
 
+def test_listings_pass_no_keyed_state(spark, scratch, monkeypatch):
+    """A call for each listing made long feeds slow; batches are now compared as tables."""
+    queries, run_to_end = [], live_counts.run_to_end
+    monkeypatch.setattr(live_counts, "run_to_end", lambda query: (queries.append(query), run_to_end(query)))
+    assert jobs.live_report_counts(spark, data_dir("sf0.001"), os.path.join(scratch, "live-stateless")).count() > 0
+    assert [q.lastProgress["stateOperators"] for q in queries] == [[]]
+
+
 def test_streams_over_an_empty_feed_have_no_rows(spark, scratch):
     folder = os.path.join(scratch, "nothing")
     empty = spark.createDataFrame([], POSTINGS_SCHEMA)
