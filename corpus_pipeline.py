@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelens.llm import contamination, languages, pieces, similar_texts, toxicity
-from hirelens.session import scratch_path
+from hirelens.session import scratch_path, take_texts_in_small_batches
 
 
 def numbered(docs: DataFrame) -> DataFrame:
@@ -37,6 +37,7 @@ def without_rows(rows: DataFrame, dropped: DataFrame) -> DataFrame:
 
 def in_known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop documents without text in a known language."""
+    take_texts_in_small_batches(spark)
     rows = numbered(docs)
     judged = languages.languages_of_documents(rows.select(F.col("row").alias("doc_id"), "doc.text", "doc.lang", "doc.source"))
     return without_rows(rows, judged.where(judged.language == languages.UNKNOWN).withColumnRenamed("doc_id", "row"))
@@ -44,11 +45,13 @@ def in_known_language(spark: SparkSession, docs: DataFrame, tables: str) -> Data
 
 def not_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop documents that are judged toxic, as learned from the labelled ones."""
+    take_texts_in_small_batches(spark)
     return toxicity.without_toxic(docs, toxicity.fit_toxicity(docs, spark.read.parquet(f"{tables}/labels.parquet")))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Of every group of similar documents, keep one row: the first of those with the least id."""
+    take_texts_in_small_batches(spark)
     rows = numbered(docs)
     groups = similar_texts.group_similar_texts(rows.select(F.col("row").alias("doc_id"), "doc.text"))
     groups = groups.select(F.col("doc_id").alias("row"), F.col("component_id").alias("group"))
@@ -60,11 +63,13 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, tables: str) -> Data
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
+    take_texts_in_small_batches(spark)
     return contamination.without_items(docs, spark.read.parquet(f"{tables}/benchmark.parquet"))
 
 
 def tokens(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """doc_id, token ids and the text that they decode to."""
+    take_texts_in_small_batches(spark)
     return pieces.encode_texts(docs, pieces.read_model())
 
 

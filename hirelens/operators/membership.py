@@ -10,15 +10,16 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: One bit for each possible remainder of a value.
-FILTER_BITS = 1 << 27
+#: One bit for each possible remainder of a value. The divisor is a prime, so that values which
+#: differ in their high bits only, like numbers made of a file's and a row's, have remainders of their own.
+FILTER_BITS = (1 << 27) - 39
 
 
 def passing_values(rows: DataFrame, column: str) -> np.ndarray:
     """A bit for each possible remainder by FILTER_BITS, set for those of the column's values."""
     place = F.pmod(F.col(column), F.lit(FILTER_BITS)) + 1  # these functions count from 1
     parts = rows.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
-    out = np.zeros((FILTER_BITS // 32768, 4096), np.uint8)
+    out = np.zeros((FILTER_BITS // 32768 + 1, 4096), np.uint8)
     for part, bits in parts.collect():
         out[part - 1] = np.frombuffer(bits, np.uint8)
     return out.ravel()

@@ -1,6 +1,9 @@
 import os
 
+import pyarrow as pa
+
 import corpus_pipeline
+from hirelens.session import take_texts_in_small_batches
 
 WORDS = "the house is near a river and we walk there with our friends every morning"
 
@@ -52,3 +55,18 @@ def test_empty_tables(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_python_functions_get_few_whole_texts_at_a_time(spark):
+    session, rows = spark.newSession(), "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+    def most_rows():
+        count = lambda batches: (pa.record_batch({"n": pa.array([len(b)], pa.int64())}) for b in batches)
+        return max(r.n for r in session.range(0, 5000, 1, 1).mapInArrow(count, "n long").collect())
+
+    session.conf.unset(rows)
+    take_texts_in_small_batches(session)
+    assert most_rows() == 1000
+    session.conf.set(rows, "3000")  # a number of the session's own stays
+    take_texts_in_small_batches(session)
+    assert most_rows() == 3000
